@@ -37,6 +37,21 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def exact_sum(c: Column) -> Column:
+    """Sum of integral values without overflow (a 38-digit decimal)."""
+    return F.sum(c.cast("decimal(38,0)"))
+
+
+def sum_micros_to(unit_micros: int, micros: Column, count: Column | None = None) -> Column:
+    """An exact sum of microseconds in minutes or hours as a double, optionally divided
+    by a count (a mean). Summing exactly first keeps the result independent of the
+    order in which partial sums are combined."""
+    total = exact_sum(micros).cast("double")
+    if count is not None:
+        total = total / count.cast("double")
+    return total / F.lit(float(unit_micros))
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """end - start in minutes, with fractions."""
     return micros_between(start, end) / F.lit(float(MICROS_PER_MINUTE))

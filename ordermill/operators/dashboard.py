@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.exprs import hours_between
+from ordermill.functions.exprs import MICROS_PER_HOUR, micros_between, sum_micros_to
 from ordermill.sources import fs
 from ordermill.sources.schemas import DASHBOARD_STATUSES, SCHEMAS
 
@@ -33,14 +33,18 @@ def user_count(users: DataFrame) -> DataFrame:
     return users.agg(F.count(F.lit(1)).cast("long").alias("total_users"))
 
 
-def _completion_hours():
+def _completion_micros():
     done = (F.col("status") == "DONE") & F.col("updated_at").isNotNull()
-    return F.when(done, hours_between(F.col("created_at"), F.col("updated_at")))
+    return F.when(done, micros_between(F.col("created_at"), F.col("updated_at")))
+
+
+def _avg_completion_hours(micros):
+    return sum_micros_to(MICROS_PER_HOUR, micros, F.count(micros))
 
 
 def avg_completion_hours(orders: DataFrame) -> DataFrame:
     """One row: mean hours from creation to last update over finished orders (or NULL)."""
-    return orders.agg(F.avg(_completion_hours()).alias("avg_completion_hours"))
+    return orders.agg(_avg_completion_hours(_completion_micros()).alias("avg_completion_hours"))
 
 
 def dashboard_stats(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def dashboard_stats(orders: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(is_order).alias("total"),
         *_status_counts(status),
         F.count_if(~is_order).alias("users"),
-        F.avg(F.when(is_order, _completion_hours())).alias("avg_hours"),
+        _avg_completion_hours(F.when(is_order, _completion_micros())).alias("avg_hours"),
     )
     return row.select(
         F.col("total").cast("long").alias("totalOrders"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.exprs import (
+    exact_sum,
     hours_one_decimal,
     micros_between,
     minutes_cost,
@@ -197,7 +198,7 @@ def timed_logs_per_step(t) -> DataFrame:
         t.operation_logs.where(F.col("started_at").isNotNull() & F.col("finished_at").isNotNull())
         .groupBy("route_step_id")
         .agg(
-            F.sum(micros_between(F.col("started_at"), F.col("finished_at"))).alias("micros"),
+            exact_sum(micros_between(F.col("started_at"), F.col("finished_at"))).alias("micros"),
             F.count(F.lit(1)).alias("n"),
         )
     )
@@ -215,7 +216,7 @@ def operation_durations(t) -> DataFrame:
         .agg(F.sum("micros").alias("micros"), F.sum("n").alias("done_count"))
         .select(
             "operation",
-            (F.col("micros") / F.col("done_count") / F.lit(60_000_000.0)).alias("avg_minutes"),
+            (F.col("micros").cast("double") / F.col("done_count").cast("double") / F.lit(60_000_000.0)).alias("avg_minutes"),
             F.col("done_count").cast("long"),
         )
         .orderBy(F.col("avg_minutes").desc(), F.col("operation").asc_nulls_last())
