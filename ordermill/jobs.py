@@ -215,3 +215,67 @@ def workshop_daily_planned_minutes(spark, root): return P.workshop_daily_planned
 def overdue_steps_by_workshop(spark, root): return P.overdue_steps_by_workshop(_t(spark, root), AS_OF)
 def referential_integrity_report(spark, root): return P.referential_integrity_report(_t(spark, root))
 def step_duration_estimate(spark, root): return P.step_duration_estimate(_t(spark, root))
+
+
+# --- streams (run over the available rows with an available-now trigger) ----------------
+
+def _stream_dirs(spark, name):
+    out = fs.shared_work_dir(spark, name)
+    return out, f"{out}/_checkpoint"
+
+
+def _requests_stream(spark, root):
+    from ordermill.sources.tables import table_path
+    from ordermill.streaming.common import read_stream
+
+    return read_stream(spark, table_path(spark, root, "api_requests"), "api_requests")
+
+
+def order_intake_stream(spark, root):
+    from ordermill.streaming import intake as SI
+    from ordermill.streaming.common import run
+
+    t = _t(spark, root)
+    out, ckpt = _stream_dirs(spark, "intake-stream")
+    run(SI.start_order_intake(_requests_stream(spark, root), t.shop_orders, t.api_requests, out, ckpt))
+    return SI.intake_outcomes(spark, out)
+
+
+def status_update_stream(spark, root):
+    from ordermill.streaming import intake as SI
+
+    t = _t(spark, root)
+    out, ckpt = _stream_dirs(spark, "status-stream")
+    SI.run_all(*SI.start_status_updates(_requests_stream(spark, root), t.shop_orders, out, ckpt))
+    return SI.status_outcomes(spark, out)
+
+
+def stream_dashboard_stats(spark, root):
+    from ordermill.streaming import figures as SF2
+    from ordermill.streaming.common import run
+
+    t = _t(spark, root)
+    out, ckpt = _stream_dirs(spark, "dashboard-stream")
+    run(SF2.start_dashboard(_requests_stream(spark, root), t.shop_orders, t.users, out, ckpt))
+    return SF2.dashboard_now(spark, t.shop_orders, t.users, out)
+
+
+def stream_equipment_load(spark, root):
+    from ordermill.sources.tables import table_path
+    from ordermill.streaming import figures as SF2
+    from ordermill.streaming.common import read_stream, run
+
+    t = _t(spark, root)
+    out, ckpt = _stream_dirs(spark, "machine-stream")
+    logs = read_stream(spark, table_path(spark, root, "operation_logs"), "operation_logs")
+    run(SF2.start_equipment_load(logs, out, ckpt))
+    return SF2.equipment_load_now(spark, t.equipment, t.workshops, out)
+
+
+def stream_intake_daily_counts(spark, root):
+    from ordermill.streaming import figures as SF2
+    from ordermill.streaming.common import run
+
+    out, ckpt = _stream_dirs(spark, "daily-intake-stream")
+    run(SF2.start_intake_daily_counts(_requests_stream(spark, root), out, ckpt))
+    return SF2.intake_daily_counts_now(spark, out)

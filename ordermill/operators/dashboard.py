@@ -74,6 +74,32 @@ def dashboard_stats(orders: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_stats_weighted(order_rows: DataFrame, user_rows: DataFrame) -> DataFrame:
+    """The dashboard record from rows that each stand for `n` orders or users
+    (order rows: status, created_at, updated_at, n; user rows: n)."""
+    tagged = order_rows.select(
+        F.lit(True).alias("is_order"), "status", "created_at", "updated_at", "n"
+    ).unionByName(user_rows.select(F.lit(False).alias("is_order"), "n"), allowMissingColumns=True)
+    is_order = F.col("is_order")
+    n = F.col("n")
+    status = F.when(is_order, F.col("status"))
+    micros = F.when(is_order, _completion_micros())
+    row = tagged.agg(
+        F.sum(F.when(is_order, n)).alias("total"),
+        *[F.sum(F.when(status == s, n)).alias(c) for s, c in zip(DASHBOARD_STATUSES, _COUNT_NAMES)],
+        F.sum(F.when(~is_order, n)).alias("users"),
+        _avg_completion_hours(micros).alias("avg_hours"),
+    )
+    return row.select(
+        F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("totalOrders"),
+        F.struct(
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(s) for s, c in zip(DASHBOARD_STATUSES, _COUNT_NAMES)]
+        ).alias("statusCounts"),
+        F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("totalUsers"),
+        F.col("avg_hours").alias("avgCompletionHours"),
+    )
+
+
 def status_distribution(orders: DataFrame) -> DataFrame:
     """Four rows, one per dashboard status in display order, zeros included."""
     counts = order_status_counts(orders)

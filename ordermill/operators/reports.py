@@ -162,27 +162,27 @@ def overdue_orders_by_priority(t, as_of) -> DataFrame:
     )
 
 
-def equipment_load(t) -> DataFrame:
-    """Per machine: running operations and all operation records.
-
-    Logs are aggregated per machine before the join (partial aggregation absorbs a
-    machine that carries a large share of the logs). A machine without logs reports
-    one record, as a row-counting left join would.
-    """
-    per_machine = (
-        t.operation_logs.where(F.col("equipment_id").isNotNull())
+def machine_log_counts(logs: DataFrame) -> DataFrame:
+    """Per machine id: running records and all records (logs without a machine skipped)."""
+    return (
+        logs.where(F.col("equipment_id").isNotNull())
         .groupBy("equipment_id")
         .agg(
             F.count_if(F.col("status") == "IN_PROGRESS").alias("active_ops"),
             F.count(F.lit(1)).alias("total_logs"),
         )
     )
+
+
+def equipment_load_from_counts(equipment: DataFrame, workshops: DataFrame, counts: DataFrame) -> DataFrame:
+    """The machine-load report from per-machine counts (see `machine_log_counts`).
+
+    A machine without records reports one record, as a row-counting left join would.
+    """
     return (
-        t.equipment.select(
-            "id", F.col("name").alias("equipment"), "workshop_id"
-        )
-        .join(_names(t.workshops, "workshop"), "workshop_id", "left")
-        .join(per_machine, F.col("id") == F.col("equipment_id"), "left")
+        equipment.select("id", F.col("name").alias("equipment"), "workshop_id")
+        .join(_names(workshops, "workshop"), "workshop_id", "left")
+        .join(counts, F.col("id") == F.col("equipment_id"), "left")
         .select(
             "id", "equipment", "workshop",
             F.coalesce("active_ops", F.lit(0)).cast("long").alias("active_ops"),
@@ -192,6 +192,15 @@ def equipment_load(t) -> DataFrame:
     )
 
 
+def equipment_load(t) -> DataFrame:
+    """Per machine: running operations and all operation records.
+
+    Logs are aggregated per machine before the join (partial aggregation absorbs a
+    machine that carries a large share of the logs).
+    """
+    return equipment_load_from_counts(t.equipment, t.workshops, machine_log_counts(t.operation_logs))
+
+
 def timed_logs_per_step(t) -> DataFrame:
     """Logs with both times, summed per step: (route_step_id, micros, n)."""
     return (
