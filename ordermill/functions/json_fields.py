@@ -1,42 +1,58 @@
 """Field rules for JSON request bodies of the web service.
 
-A body is parsed once into a VARIANT. A field counts as *absent* when it is missing,
-JSON null, false, numeric zero or the empty string, matching the server's truthiness
-test; present values are kept as text without trimming or case folding.
+A body is parsed once per row into a VARIANT and each field's raw value and JSON type
+are projected once (`with_body_fields`); the rules below then read those columns.
+Keeping the projections separate stops Catalyst from re-evaluating the parse for
+every rule that mentions a field.
+
+A field counts as *absent* when it is missing, JSON null, false, numeric zero or the
+empty string, matching the service's truthiness test; present values are kept as
+text without trimming or case folding.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+PREFIX = "_body"
+
+
+def with_body_fields(df: DataFrame, keys, body: str = "body") -> DataFrame:
+    """Add the parsed body, an is-object flag, and each key's raw value and type."""
+    v = F.col(f"{PREFIX}_v")
+    df = df.withColumn(f"{PREFIX}_v", F.try_parse_json(F.col(body)))
+    df = df.select(
+        "*",
+        F.coalesce(
+            v.isNotNull() & F.regexp_like(F.col(body), F.lit(r"^[ \t\n\r]*\{")), F.lit(False)
+        ).alias(f"{PREFIX}_obj"),
+        *[F.try_variant_get(v, f"$.{k}", "variant").alias(f"{PREFIX}_{k}") for k in keys],
+    )
+    return df.select("*", *[F.schema_of_variant(F.col(f"{PREFIX}_{k}")).alias(f"{PREFIX}_{k}_t") for k in keys])
 
 
-def parse_body(body: Column) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+def drop_body_fields(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(PREFIX)])
 
 
-def is_object(body: Column, parsed: Column) -> Column:
+def is_object() -> Column:
     """True when the body is valid JSON whose top-level value is an object."""
-    return F.coalesce(
-        parsed.isNotNull() & F.regexp_like(body, F.lit(r"^[ \t\n\r]*\{")), F.lit(False)
-    )
+    return F.col(f"{PREFIX}_obj")
 
 
-def _raw(parsed: Column, key: str) -> Column:
-    return F.try_variant_get(parsed, f"$.{key}", "variant")
+def _raw(key: str) -> Column:
+    return F.col(f"{PREFIX}_{key}")
 
 
-def field_type(parsed: Column, key: str) -> Column:
-    return F.schema_of_variant(_raw(parsed, key))
+def field_type(key: str) -> Column:
+    return F.col(f"{PREFIX}_{key}_t")
 
 
-def field_absent(parsed: Column, key: str) -> Column:
+def field_absent(key: str) -> Column:
     """Missing, null, false, 0 or "" (never NULL itself)."""
-    raw = _raw(parsed, key)
-    t = F.schema_of_variant(raw)
+    raw, t = _raw(key), field_type(key)
     numeric = t.isin(*_NUMERIC) | t.startswith("DECIMAL")
     return F.coalesce(
         raw.isNull()
@@ -48,43 +64,47 @@ def field_absent(parsed: Column, key: str) -> Column:
     )
 
 
-def field_text(parsed: Column, key: str) -> Column:
-    """A present field as text: strings as is, numbers and true as their JSON text,
-    objects and arrays as JSON; NULL when absent."""
-    raw = _raw(parsed, key)
-    t = F.schema_of_variant(raw)
-    text = (
+def _as_text(key: str) -> Column:
+    raw, t = _raw(key), field_type(key)
+    return (
         F.when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(raw))
         .otherwise(F.try_variant_get(raw, "$", "string"))
     )
-    return F.when(~field_absent(parsed, key), text)
 
 
-def field_string(parsed: Column, key: str) -> Column:
-    """The field as stored text: a string as is, another scalar as its JSON text,
-    NULL only when missing or null (used where "" and 0 are kept)."""
-    raw = _raw(parsed, key)
-    t = F.schema_of_variant(raw)
-    return (
-        F.when(raw.isNull() | (t == "VOID"), F.lit(None).cast("string"))
-        .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(raw))
-        .otherwise(F.try_variant_get(raw, "$", "string"))
-    )
+def field_text(key: str) -> Column:
+    """A present field as text: strings as is, numbers and true as their JSON text,
+    objects and arrays as JSON; NULL when absent."""
+    return F.when(~field_absent(key), _as_text(key))
+
+
+def field_string(key: str) -> Column:
+    """The field as stored text: NULL only when missing or null ("" and 0 are kept)."""
+    t = field_type(key)
+    return F.when(_raw(key).isNotNull() & (t != "VOID"), _as_text(key))
 
 
-def field_string_exact(parsed: Column, key: str) -> Column:
+def field_string_exact(key: str) -> Column:
     """The field only when it is a JSON string, else NULL."""
-    raw = _raw(parsed, key)
-    return F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(raw, "$", "string"))
+    return F.when(field_type(key) == "STRING", F.try_variant_get(_raw(key), "$", "string"))
 
 
-def services_array(parsed: Column) -> Column:
+def services_array() -> Column:
     """services as array<string>: an array keeps its elements (null elements as NULL,
     [] as empty array); a present scalar gives a one-element array; absent gives NULL."""
-    raw = _raw(parsed, "services")
-    t = F.schema_of_variant(raw)
-    as_array = F.try_variant_get(raw, "$", "array<string>")
+    t = field_type("services")
+    return (
+        F.when(t.startswith("ARRAY"), F.try_variant_get(_raw("services"), "$", "array<string>"))
+        .when(~field_absent("services"), F.array(field_text("services")))
+    )
+
+
+def services_joined() -> Column:
+    """services as stored on an order: array elements joined by ', ' (a null element
+    as ''), another present value as its text, '' when absent."""
+    t = field_type("services")
     return (
-        F.when(t.startswith("ARRAY"), as_array)
-        .when(~field_absent(parsed, "services"), F.array(field_text(parsed, "services")))
+        F.when(t.startswith("ARRAY"), F.array_join(F.try_variant_get(_raw("services"), "$", "array<string>"), ", ", ""))
+        .when(~field_absent("services"), field_text("services"))
+        .otherwise(F.lit(""))
     )

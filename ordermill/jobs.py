@@ -99,12 +99,8 @@ def dashboard_stats(spark, root):
 
 def requested_usernames(api: DataFrame) -> DataFrame:
     """Usernames named by account requests whose body is an object with a string username."""
-    parsed = J.parse_body(F.col("body"))
-    return (
-        api.where(F.col("route") == ROUTE_USER_CREATE)
-        .where(J.is_object(F.col("body"), parsed))
-        .select(J.field_string_exact(parsed, "username").alias("username"))
-    )
+    b = J.with_body_fields(api.where(F.col("route") == ROUTE_USER_CREATE), ("username",))
+    return b.where(J.is_object()).select(J.field_string_exact("username").alias("username"))
 
 
 def lookup_users(spark, root):

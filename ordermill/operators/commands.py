@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
-from ordermill.operators.intake import normalized_columns
+from ordermill.operators.intake import FORM_KEYS, lenient_outcome, normalized_columns
 from ordermill.sources.schemas import (
     ORDER_COLUMNS,
     ROUTE_ORDER_DELETE,
@@ -26,6 +26,40 @@ from ordermill.sources.schemas import (
 )
 
 
+REQUEST_KEYS = ("name", "tel", "email", "services", "message", "status", "username", "password",
+                "full_name", "role")
+
+
+def parse_request_log(api: DataFrame) -> DataFrame:
+    """Every request with the fields of its body as typed columns, parsed once.
+
+    Jobs that derive several outputs from the same requests (outcomes and new rows)
+    should materialise this table (e.g. `checkpoint()`) and pass it instead of the
+    raw log, so bodies are never parsed twice.
+    """
+    b = J.with_body_fields(api, REQUEST_KEYS)
+    username = J.field_text("username")
+    return b.select(
+        "seq", "received_at", "route", "actor_id", "order_id", "user_id",
+        J.is_object().alias("is_object"),
+        lenient_outcome().alias("form_outcome"),
+        *normalized_columns(),
+        J.field_text("status").alias("new_status"),
+        J.field_absent("status").alias("status_absent"),
+        username.alias("username"),
+        (J.field_absent("username") | J.field_absent("password")).alias("account_incomplete"),
+        J.field_text("full_name").alias("full_name"),
+        F.when(J.field_text("role") == "ADMIN", "ADMIN").otherwise("MANAGER").alias("role"),
+        _hash_password(username, J.field_text("password")).alias("password_hash"),
+    )
+
+
+def _requests(api: DataFrame, route: str) -> DataFrame:
+    """Requests of one route, parsed (unless `api` is already a parsed log)."""
+    api = api.where(F.col("route") == route)
+    return api if "is_object" in api.columns else parse_request_log(api)
+
+
 def _route(api: DataFrame, route: str) -> DataFrame:
     return api.where(F.col("route") == route)
 
@@ -59,12 +93,9 @@ def status_update_requests(api: DataFrame, orders: DataFrame) -> DataFrame:
     """Status-change requests with the body rule applied and the target checked:
     seq, received_at, order_id, new_status, body_outcome (NULL when the body is valid),
     found."""
-    parsed = J.parse_body(F.col("body"))
-    obj = J.is_object(F.col("body"), parsed)
-    req = _route(api, ROUTE_STATUS_UPDATE).select(
-        "seq", "received_at", "order_id",
-        J.field_text(parsed, "status").alias("new_status"),
-        F.when(~obj, "malformed").when(J.field_absent(parsed, "status"), "missing_field").alias("body_outcome"),
+    req = _requests(api, ROUTE_STATUS_UPDATE).select(
+        "seq", "received_at", "order_id", "new_status",
+        F.when(~F.col("is_object"), "malformed").when(F.col("status_absent"), "missing_field").alias("body_outcome"),
     )
     return _flag_existing(req, "order_id", orders, "found")
 
@@ -116,19 +147,19 @@ def order_delete_batch(api: DataFrame, orders: DataFrame):
     return outcomes, orders.join(deleted, "id", "left_anti")
 
 
-def order_intake(api: DataFrame, base: Column):
-    """Order-form requests with outcome and, for ok ones, the new order row."""
-    parsed = J.parse_body(F.col("body"))
-    outcome = (
-        F.when(~J.is_object(F.col("body"), parsed), "malformed")
-        .when(J.field_absent(parsed, "name") | J.field_absent(parsed, "tel"), "missing_field")
-        .otherwise("ok")
-    )
-    rows = _route(api, ROUTE_ORDER_FORM).select(
-        "seq", "received_at", *normalized_columns(parsed), outcome.alias("outcome")
+def order_intake_rows(api: DataFrame, base: Column) -> DataFrame:
+    """Order-form requests with outcome, new id (ok only) and the order columns."""
+    ok = F.col("form_outcome") == "ok"
+    return _requests(api, ROUTE_ORDER_FORM).select(
+        "seq", "received_at", F.col("form_outcome").alias("outcome"),
+        F.when(ok, base + F.col("seq")).alias("new_order_id"),
+        "customer_name", "customer_phone", "customer_email", "services", "message",
     )
+
+
+def order_intake_outputs(rows: DataFrame):
+    """(outcomes, new order rows) from `order_intake_rows`."""
     ok = F.col("outcome") == "ok"
-    rows = rows.withColumn("new_order_id", F.when(ok, base + F.col("seq")))
     outcomes = rows.select(
         "seq", "outcome", "new_order_id", F.when(ok, F.col("received_at")).alias("created_at")
     )
@@ -145,6 +176,11 @@ def order_intake(api: DataFrame, base: Column):
     return outcomes, new_orders
 
 
+def order_intake(api: DataFrame, base: Column):
+    """Order-form requests with outcome and, for ok ones, the new order row."""
+    return order_intake_outputs(order_intake_rows(api, base))
+
+
 def order_id_base(api: DataFrame, orders: DataFrame) -> Column:
     return id_base((orders, "id"), (api, "order_id"))
 
@@ -164,19 +200,13 @@ def _hash_password(username: Column, password: Column) -> Column:
 
 
 def user_create_requests(api: DataFrame) -> DataFrame:
-    parsed = J.parse_body(F.col("body"))
-    obj = J.is_object(F.col("body"), parsed)
-    username = J.field_text(parsed, "username")
-    password = J.field_text(parsed, "password")
-    return _route(api, ROUTE_USER_CREATE).select(
+    obj = F.col("is_object")
+    return _requests(api, ROUTE_USER_CREATE).select(
         "seq", "received_at",
-        F.when(obj, username).alias("username"),
-        F.when(obj, J.field_text(parsed, "full_name")).alias("full_name"),
-        F.when(J.field_text(parsed, "role") == "ADMIN", "ADMIN").otherwise("MANAGER").alias("role"),
-        F.when(obj, _hash_password(username, password)).alias("password_hash"),
-        F.when(~obj, "malformed")
-        .when(J.field_absent(parsed, "username") | J.field_absent(parsed, "password"), "missing_field")
-        .alias("body_outcome"),
+        *[F.when(obj, F.col(c)).alias(c) for c in ("username", "full_name")],
+        "role",
+        F.when(obj, F.col("password_hash")).alias("password_hash"),
+        F.when(~obj, "malformed").when(F.col("account_incomplete"), "missing_field").alias("body_outcome"),
     )
 
 

@@ -19,7 +19,7 @@ EMAIL_PATTERN = (
     r"(?:\.[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?)*$"
 )
 
-FORM_FIELDS = ("name", "tel", "email", "message")
+FORM_KEYS = ("name", "tel", "email", "services", "message")
 
 
 def order_form_requests(api_requests: DataFrame) -> DataFrame:
@@ -34,35 +34,38 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     fields. Absent fields (missing, null, false, 0, "") are NULL; other scalars keep
     their text untouched; services becomes an array (a scalar gives one element).
     """
-    parsed = J.parse_body(F.col("body"))
-    ok = J.is_object(F.col("body"), parsed)
-    fields = [F.when(ok, J.field_text(parsed, k)).alias(k) for k in ("name", "tel", "email")]
-    return requests.select(
-        "seq", "received_at", *fields,
-        F.when(ok, J.services_array(parsed)).alias("services"),
-        F.when(ok, J.field_text(parsed, "message")).alias("message"),
+    b = J.with_body_fields(requests, FORM_KEYS)
+    ok = J.is_object()
+    return b.select(
+        "seq", "received_at",
+        *[F.when(ok, J.field_text(k)).alias(k) for k in ("name", "tel", "email")],
+        F.when(ok, J.services_array()).alias("services"),
+        F.when(ok, J.field_text("message")).alias("message"),
         (~ok).alias("malformed"),
     )
 
 
 def lenient_outcome() -> "F.Column":
-    """The server's rule: malformed, else missing_field without name or tel, else ok."""
+    """The service's rule over body columns from `with_body_fields`: malformed, else
+    missing_field without name or tel, else ok."""
     return (
-        F.when(F.col("malformed"), "malformed")
-        .when(F.col("name").isNull() | F.col("tel").isNull(), "missing_field")
+        F.when(~J.is_object(), "malformed")
+        .when(J.field_absent("name") | J.field_absent("tel"), "missing_field")
         .otherwise("ok")
     )
 
 
 def validate_order_requests(requests: DataFrame) -> DataFrame:
-    """Outcome of the server's lenient check for each order-form request."""
-    return parse_order_requests(requests).select("seq", lenient_outcome().alias("outcome"))
+    """Outcome of the service's lenient check for each order-form request."""
+    b = J.with_body_fields(requests, ("name", "tel"))
+    return b.select("seq", lenient_outcome().alias("outcome"))
 
 
 def validate_order_forms(requests: DataFrame) -> DataFrame:
     """The first rule of the public form that each request breaks, or ok."""
     p = parse_order_requests(requests)
     name, tel, email = F.col("name"), F.col("tel"), F.col("email")
+
     def empty(c):
         return c.isNull() | (c == "")
 
@@ -79,31 +82,21 @@ def validate_order_forms(requests: DataFrame) -> DataFrame:
     return p.select("seq", outcome.alias("outcome"))
 
 
-def normalized_columns(parsed_body: "F.Column") -> list:
-    """Order columns a request would be stored as (for bodies that are objects)."""
-    services = (
-        F.when(
-            J.field_type(parsed_body, "services").startswith("ARRAY"),
-            F.array_join(F.try_variant_get(parsed_body, "$.services", "array<string>"), ", ", ""),
-        )
-        .when(~J.field_absent(parsed_body, "services"), J.field_text(parsed_body, "services"))
-        .otherwise(F.lit(""))
-    )
+def normalized_columns() -> list:
+    """Order columns a request would be stored as, over `with_body_fields` columns."""
     return [
-        J.field_string(parsed_body, "name").alias("customer_name"),
-        J.field_string(parsed_body, "tel").alias("customer_phone"),
-        J.field_text(parsed_body, "email").alias("customer_email"),
-        services.alias("services"),
-        J.field_text(parsed_body, "message").alias("message"),
+        J.field_string("name").alias("customer_name"),
+        J.field_string("tel").alias("customer_phone"),
+        J.field_text("email").alias("customer_email"),
+        J.services_joined().alias("services"),
+        J.field_text("message").alias("message"),
     ]
 
 
 def normalize_order_requests(requests: DataFrame) -> DataFrame:
     """Order columns for every request whose body is a JSON object."""
-    parsed = J.parse_body(F.col("body"))
-    return requests.where(J.is_object(F.col("body"), parsed)).select(
-        "seq", *normalized_columns(parsed)
-    )
+    b = J.with_body_fields(requests, FORM_KEYS)
+    return b.where(J.is_object()).select("seq", *normalized_columns())
 
 
 def duplicate_order_requests(requests: DataFrame) -> DataFrame:
@@ -140,10 +133,10 @@ def duplicate_order_requests(requests: DataFrame) -> DataFrame:
 def request_route_summary(api_requests: DataFrame) -> DataFrame:
     """Per route: requests, unparseable bodies, bodiless requests and time range."""
     body = F.col("body")
-    parsed = J.parse_body(body)
-    return api_requests.groupBy("route").agg(
+    b = J.with_body_fields(api_requests, ())
+    return b.groupBy("route").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count_if(body.isNotNull() & ~J.is_object(body, parsed)).alias("malformed"),
+        F.count_if(body.isNotNull() & ~J.is_object()).alias("malformed"),
         F.count_if(body.isNull()).alias("no_body"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),

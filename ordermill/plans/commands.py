@@ -9,10 +9,24 @@ Results are returned read back from the written files, which also cuts the linea
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.operators import commands as C
 from ordermill.sources import fs
-from ordermill.sources.schemas import SCHEMAS
+from ordermill.sources.schemas import (
+    ROUTE_ORDER_FORM,
+    ROUTE_USER_CREATE,
+    SCHEMAS,
+)
+
+
+def parsed_log(api: DataFrame, *routes: str) -> DataFrame:
+    """The requests of `routes` (all when none given) parsed once and materialised in
+    the shared checkpoint folder, so each output of a job reads typed rows instead of
+    parsing bodies again; the checkpoint also cuts the lineage back to the raw log."""
+    if routes:
+        api = api.where(F.col("route").isin(*routes))
+    return C.parse_request_log(api).checkpoint(eager=True)
 
 
 def _commit(df: DataFrame, path: str) -> DataFrame:
@@ -26,6 +40,8 @@ def _commit_snapshot(df: DataFrame, path: str, table: str) -> DataFrame:
 
 
 def run_status_update_batch(api: DataFrame, orders: DataFrame, out_root: str):
+    # A status change carries a one-field body: parsing it again for the second
+    # output is cheaper than materialising the parsed requests.
     outcomes, snapshot = C.status_update_batch(api, orders)
     new_orders = _commit_snapshot(snapshot, f"{out_root}/orders", "shop_orders")
     return _commit(outcomes, f"{out_root}/outcomes"), new_orders
@@ -38,13 +54,13 @@ def run_order_delete_batch(api: DataFrame, orders: DataFrame, out_root: str):
 
 
 def run_order_intake_batch(api: DataFrame, orders: DataFrame, out_root: str):
-    outcomes, snapshot = C.order_intake_batch(api, orders)
+    outcomes, snapshot = C.order_intake_batch(parsed_log(api, ROUTE_ORDER_FORM), orders)
     new_orders = _commit_snapshot(snapshot, f"{out_root}/orders", "shop_orders")
     return _commit(outcomes, f"{out_root}/outcomes"), new_orders
 
 
 def run_user_create_batch(api: DataFrame, users: DataFrame, out_root: str):
-    outcomes, snapshot = C.user_create_batch(api, users)
+    outcomes, snapshot = C.user_create_batch(parsed_log(api, ROUTE_USER_CREATE), users)
     new_users = _commit_snapshot(snapshot, f"{out_root}/users", "users")
     return _commit(outcomes, f"{out_root}/outcomes"), new_users
 
@@ -56,7 +72,7 @@ def run_user_delete_batch(api: DataFrame, users: DataFrame, out_root: str):
 
 
 def run_command_log_replay(api: DataFrame, orders: DataFrame, users: DataFrame, out_root: str):
-    outcomes, final_orders, final_users = C.command_log_replay(api, orders, users)
+    outcomes, final_orders, final_users = C.command_log_replay(parsed_log(api), orders, users)
     o = _commit_snapshot(final_orders, f"{out_root}/orders", "shop_orders")
     u = _commit_snapshot(final_users, f"{out_root}/users", "users")
     return _commit(outcomes, f"{out_root}/outcomes"), o, u

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,22 @@ def report_frames(t, as_of, rate: int, summary_path: str) -> dict[str, DataFrame
     }
 
 
-def report_bundle_export(t, as_of, out_root: str, rate: int = R.DEFAULT_RATE) -> DataFrame:
+def report_bundle_export(t, as_of, out_root: str, rate: int = R.DEFAULT_RATE,
+                         parallel: int = 4) -> DataFrame:
     """Write every report to `out_root/<report>` (sorted Parquet) and return
-    (report, rows), the row count of each written folder."""
+    (report, rows), the row count of each written folder.
+
+    The reports are independent, so up to `parallel` of them are written as
+    concurrent Spark jobs; small reports then share the cluster instead of queueing.
+    """
     spark = t.spark
     frames = report_frames(t, as_of, rate, f"{out_root}/_order_stats")
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda name: fs.write_once(frames[name], f"{out_root}/{name}"), REPORTS))
     counts = None
     for name in REPORTS:
-        path = f"{out_root}/{name}"
-        fs.write_once(frames[name], path)
-        c = spark.read.parquet(path).agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
+        c = spark.read.parquet(f"{out_root}/{name}").agg(
+            F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")
+        )
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ordermill.functions import json_fields as J
 from ordermill.operators import commands as C
 from ordermill.operators import dashboard as D
+from ordermill.operators.intake import lenient_outcome
 from ordermill.operators.reports import equipment_load_from_counts, machine_log_counts
 from ordermill.sources.schemas import (
     ROUTE_ORDER_DELETE,
@@ -78,14 +79,10 @@ def start_intake_daily_counts(requests: DataFrame, out_root: str, checkpoint: st
                               available_now: bool = True, interval: str | None = None):
     """Order-form requests and accepted ones per UTC day of arrival; late rows count
     toward their own day (no watermark, so no day is ever closed)."""
-    body = F.col("body")
-    parsed = J.parse_body(body)
-    accepted = (
-        J.is_object(body, parsed) & ~J.field_absent(parsed, "name") & ~J.field_absent(parsed, "tel")
-    )
+    forms = J.with_body_fields(requests.where(F.col("route") == ROUTE_ORDER_FORM), ("name", "tel"))
+    accepted = lenient_outcome() == "ok"
     daily = (
-        requests.where(F.col("route") == ROUTE_ORDER_FORM)
-        .groupBy(F.to_date("received_at").alias("day"))
+        forms.groupBy(F.to_date("received_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(accepted).alias("accepted"))
     )
     return _start(daily, f"{out_root}/daily", ["day"], checkpoint, available_now, interval)

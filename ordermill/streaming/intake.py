@@ -60,11 +60,11 @@ def start_order_intake(requests: DataFrame, orders: DataFrame, request_log: Data
     forms = requests.where(F.col("route") == ROUTE_ORDER_FORM)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        outcomes, new_orders = C.order_intake(batch, F.lit(base).cast("long"))
+        rows = C.order_intake_rows(batch, F.lit(base).cast("long")).persist()
+        outcomes, new_orders = C.order_intake_outputs(rows)
         fs.write_once(outcomes, batch_path(f"{out_root}/outcomes", batch_id))
         fs.write_once(new_orders, batch_path(f"{out_root}/orders", batch_id))
-        batch.unpersist()
+        rows.unpersist()
 
     q = (
         forms.writeStream.foreachBatch(apply)
