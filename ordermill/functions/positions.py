@@ -1,11 +1,13 @@
 """1-based global positions in a sort order, computed without a single-partition window.
 
 The rows are range-partitioned on the sort keys (a fixed partition count, so adaptive
-execution cannot re-cut them between the two passes) and sorted within partitions. Each
-row's index inside its partition comes from `monotonically_increasing_id`; the offset of
-every partition is the running total of the partition sizes before it. That offsets table
-has one row per partition, so broadcasting it is bounded by the partition count, not by
-the data.
+execution does not merge partitions) and sorted within partitions. Each row's index
+inside its partition comes from `monotonically_increasing_id`. The tagged rows are
+checkpointed to the shared checkpoint folder, so the two passes over them (partition
+sizes, then offsets) see the same partitions even if a task is recomputed after an
+executor loss. The offset of every partition is the running total of the partition
+sizes before it; that table has one row per partition, so broadcasting it is bounded
+by the partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", partiti
         "*",
         part.alias("_pos_part"),
         (F.monotonically_increasing_id() - F.shiftleft(part, 33)).alias("_pos_local"),
-    )
+    ).checkpoint(eager=True)
     sizes = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     # One row per partition: a window over it is tiny by construction.
     before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
