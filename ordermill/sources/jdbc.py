@@ -52,19 +52,36 @@ def snapshot_import(spark: SparkSession, url: str, out_root: str, properties: di
     return counts
 
 
-def append_orders(new_orders: DataFrame, url: str, table: str = "shop_orders",
-                  properties: dict | None = None) -> DataFrame:
-    """Append new orders to the database table and return them as read back.
+def append_rows(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Append rows to a database table and return them as read back.
 
-    Fails when any new id already exists in the target; existing rows are untouched.
+    Fails before writing when any new id already exists in the target; existing rows
+    are untouched (the insert is an append, never an overwrite).
     """
-    spark = new_orders.sparkSession
+    spark = rows.sparkSession
     props = dict(properties or {})
     existing = read_table(spark, url, table, props).select("id")
-    clash = new_orders.select("id").join(existing, "id", "left_semi").limit(1).collect()
+    clash = rows.select("id").join(existing, "id", "left_semi").limit(1).collect()
     if clash:
-        raise ValueError(f"order id {clash[0]['id']} already exists in {table}")
-    new_orders.select(*[f.name for f in SCHEMAS["shop_orders"].fields]).write.jdbc(
-        url, table, mode="append", properties=props
-    )
-    return read_table(spark, url, table, props).join(new_orders.select("id"), "id", "left_semi")
+        raise ValueError(f"id {clash[0]['id']} already exists in {table}")
+    rows.select(*[f.name for f in SCHEMAS[table].fields]).write.jdbc(url, table, mode="append", properties=props)
+    return read_table(spark, url, table, props).join(rows.select("id"), "id", "left_semi")
+
+
+def append_orders(new_orders: DataFrame, url: str, table: str = "shop_orders",
+                  properties: dict | None = None) -> DataFrame:
+    """Append newly accepted orders (e.g. from order intake) to the orders table."""
+    return append_rows(new_orders, url, table, properties)
+
+
+class JdbcTable:
+    """One table of the operational database: typed parallel reads and checked appends."""
+
+    def __init__(self, spark: SparkSession, url: str, name: str, properties: dict | None = None):
+        self.spark, self.url, self.name, self.properties = spark, url, name, dict(properties or {})
+
+    def read(self, partitions: int | None = None) -> DataFrame:
+        return read_table(self.spark, self.url, self.name, self.properties, partitions)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        return append_rows(rows, self.url, self.name, self.properties)
