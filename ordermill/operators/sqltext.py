@@ -1,4 +1,4 @@
-"""Reference SQL statements (DuckDB dialect) stating what several queries return.
+"""SQL statements (DuckDB dialect) stating what several queries return.
 
 They are used to check the Spark jobs against an independent formulation over the
 same tables; each file in `sql/` is named after the query it describes.
@@ -11,7 +11,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str, **params) -> str:
+def expected_sql(name: str, **params) -> str:
     """The statement for query `name`, with its parameters filled in."""
     return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").format(**params)
 

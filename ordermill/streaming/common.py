@@ -84,9 +84,3 @@ def trigger_kwargs(available_now: bool, interval: str | None) -> dict:
     if available_now:
         return {"availableNow": True}
     return {"processingTime": interval or "10 seconds"}
-
-
-def one_long(df: DataFrame, column: str) -> int:
-    """A single scalar read on the driver (one aggregated row)."""
-    row = df.agg(F.max(column).alias("v")).first()
-    return int(row["v"]) if row and row["v"] is not None else 0
