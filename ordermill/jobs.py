@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
-from ordermill.operators import commands as C
 from ordermill.operators import dashboard as D
 from ordermill.operators import history as H
 from ordermill.operators import intake as I

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
-from ordermill.operators.intake import FORM_KEYS, lenient_outcome, normalized_columns
+from ordermill.operators.intake import lenient_outcome, normalized_columns
 from ordermill.sources.schemas import (
     ORDER_COLUMNS,
     ROUTE_ORDER_DELETE,

@@ -4,7 +4,6 @@ and keyed tables merged batch by batch."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.sources import fs
 from ordermill.sources.schemas import SCHEMAS

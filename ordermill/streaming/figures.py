@@ -22,8 +22,6 @@ from ordermill.operators.reports import equipment_load_from_counts, machine_log_
 from ordermill.sources.schemas import (
     ROUTE_ORDER_DELETE,
     ROUTE_ORDER_FORM,
-    ROUTE_STATUS_UPDATE,
-    ROUTE_USER_CREATE,
     ROUTE_USER_DELETE,
 )
 from ordermill.streaming.common import merge_by_key, read_table_version, trigger_kwargs
