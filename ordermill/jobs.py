@@ -202,6 +202,16 @@ def operation_duration_percentiles(spark, root):
     return SF.operation_duration_percentiles(t.operation_logs, t.route_steps, t.operations)
 
 
+def rework_rate_by_operation(spark, root):
+    t = _t(spark, root)
+    return SF.rework_rate_by_operation(t.operation_logs, t.route_steps, t.operations)
+
+
+def delivery_promise_accuracy(spark, root):
+    t = _t(spark, root)
+    return H.delivery_promise_accuracy(t.shop_orders, t.customers, t.order_status_history)
+
+
 def order_current_step(spark, root): return P.order_current_step(_t(spark, root))
 def order_route_progress(spark, root): return P.order_route_progress(_t(spark, root))
 def customer_order_summary(spark, root): return P.customer_order_summary(_t(spark, root), AS_OF)

@@ -89,3 +89,39 @@ def order_lead_times(orders: DataFrame, history: DataFrame) -> DataFrame:
             hours_between(F.col("created_at"), F.col("done_at")).alias("lead_hours"),
         )
     )
+
+
+def delivery_promise_accuracy(orders: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Per registered customer: how often finished orders met their due date.
+
+    An order counts when it has a due date and at least one DONE in its history; it
+    is on time when the UTC date of its first DONE is on or before the due date.
+    days_late sums the days past the due date over late orders.
+    """
+    done = (
+        history.where(F.col("status") == "DONE")
+        .groupBy("order_id")
+        .agg(F.min("changed_at").alias("done_at"))
+    )
+    late_days = F.datediff(F.to_date("done_at"), F.col("due_date"))
+    per_customer = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("due_date").isNotNull())
+        .select(F.col("id").alias("order_id"), "customer_id", "due_date")
+        .join(done, "order_id")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("finished_orders"),
+            F.count_if(late_days <= 0).alias("on_time_orders"),
+            F.sum(F.when(late_days > 0, late_days)).alias("days_late"),
+        )
+    )
+    return (
+        customers.select(F.col("id").alias("customer_id"), "name")
+        .join(per_customer, "customer_id")
+        .select(
+            "customer_id", "name", F.col("finished_orders").cast("long"),
+            F.col("on_time_orders").cast("long"),
+            F.coalesce(F.col("days_late"), F.lit(0)).cast("long").alias("days_late"),
+            (F.col("on_time_orders") / F.col("finished_orders")).alias("on_time_share"),
+        )
+    )

@@ -173,3 +173,20 @@ def operation_duration_percentiles(logs: DataFrame, steps: DataFrame, operations
         .agg(F.count(F.lit(1)).alias("done_count"), q.alias("q"))
         .select("operation", "done_count", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"))
     )
+
+
+def rework_rate_by_operation(logs: DataFrame, steps: DataFrame, operations: DataFrame) -> DataFrame:
+    """Per operation name: operation records, reworked ones and the reworked share,
+    to find unstable processes. Records are counted per step first, so only one row
+    per step meets the join with the steps table."""
+    per_step = logs.groupBy("route_step_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "REWORK").alias("r")
+    )
+    st = steps.select(F.col("id").alias("route_step_id"), "operation_id")
+    ops = operations.select(F.col("id").alias("operation_id"), F.col("name").alias("operation"))
+    return (
+        per_step.join(st, "route_step_id").join(ops, "operation_id")
+        .groupBy("operation")
+        .agg(F.sum("n").cast("long").alias("logs"), F.sum("r").cast("long").alias("rework_logs"))
+        .withColumn("rework_share", F.col("rework_logs") / F.col("logs"))
+    )
