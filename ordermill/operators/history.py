@@ -29,9 +29,11 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
     history over many tasks.
     """
     rows = history.select(*HISTORY_COLUMNS).distinct()
+    # Rows tied on (order_id, changed_at, status) yield the same transitions in any
+    # order; a hash of the remaining columns keeps long comments out of the sort key.
     order = [
         F.col("order_id"), F.col("changed_at"), F.col("status"),
-        F.col("changed_by").asc_nulls_first(), F.col("comment").asc_nulls_first(),
+        F.xxhash64(F.col("changed_by"), F.col("comment")),
     ]
     ranked = with_position(rows, order).select("pos", "order_id", "status")
     prev = ranked.select(

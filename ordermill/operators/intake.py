@@ -3,7 +3,7 @@ retried submissions and a per-route summary of the request log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
@@ -99,30 +99,48 @@ def normalize_order_requests(requests: DataFrame) -> DataFrame:
     return b.where(J.is_object()).select("seq", *normalized_columns())
 
 
-def duplicate_order_requests(requests: DataFrame) -> DataFrame:
+def body_digest(body: "F.Column") -> "F.Column":
+    return F.sha2(body, 256)
+
+
+def duplicate_order_requests(requests: DataFrame, digest=body_digest) -> DataFrame:
     """Retried submissions: requests whose exact body appeared at a smaller seq.
 
-    Bodies are keyed by their SHA-256 digest (and compared in full), so long bodies
-    are hashed once and never become join keys. The previous copy comes from a global
-    sort by (digest, body, seq): it is the row one position earlier, found by an
-    equi-join on the position, which keeps a body repeated very many times from
-    landing in a single task. The first copy is a per-body minimum (partial aggregate).
+    Bodies are keyed by their SHA-256 digest, so long bodies are hashed once and only
+    32-byte digests enter sort keys (a range sort samples its keys on the driver).
+    The previous copy of a body is the row one position earlier in a global sort by
+    (digest, seq), found by an equi-join on the position; a body repeated very many
+    times is thus spread over many tasks instead of one window partition. Bodies are
+    still compared in full: a digest shared by different bodies (a hash collision)
+    sends its rows to an exact per-body window instead.
     """
     rows = requests.where(F.col("body").isNotNull()).select(
-        "seq", "received_at", "body", F.sha2(F.col("body"), 256).alias("digest")
+        "seq", "received_at", "body", digest(F.col("body")).alias("digest")
     )
-    ordered = with_position(rows, [F.col("digest"), F.col("body"), F.col("seq")])
+    firsts = rows.groupBy("digest", "body").agg(F.min("seq").alias("first_seq"))
+    shared = firsts.groupBy("digest").agg(F.count(F.lit(1)).alias("bodies")).where(F.col("bodies") > 1)
+
+    plain = rows.join(shared.select("digest"), "digest", "left_anti")
+    ordered = with_position(plain, [F.col("digest"), F.col("seq")])
     prev = ordered.select(
-        (F.col("pos") + 1).alias("pos"),
-        F.col("digest").alias("p_digest"), F.col("body").alias("p_body"),
+        (F.col("pos") + 1).alias("pos"), F.col("digest").alias("p_digest"),
         F.col("seq").alias("prev_seq"), F.col("received_at").alias("p_received_at"),
     )
-    firsts = rows.groupBy("digest", "body").agg(F.min("seq").alias("first_seq"))
-    repeats = (
-        ordered.join(prev, "pos")
-        .where((F.col("digest") == F.col("p_digest")) & (F.col("body") == F.col("p_body")))
+    repeats = ordered.join(prev, "pos").where(F.col("digest") == F.col("p_digest")).select(
+        "seq", "received_at", "digest", "body", "prev_seq", "p_received_at"
+    )
+
+    by_body = Window.partitionBy("digest", "body").orderBy("seq")
+    collided = (
+        rows.join(shared.select("digest"), "digest", "left_semi")
+        .select(
+            "seq", "received_at", "digest", "body",
+            F.lag("seq").over(by_body).alias("prev_seq"),
+            F.lag("received_at").over(by_body).alias("p_received_at"),
+        )
+        .where(F.col("prev_seq").isNotNull())
     )
-    return repeats.join(firsts, ["digest", "body"]).select(
+    return repeats.unionByName(collided).join(firsts, ["digest", "body"]).select(
         "seq", "first_seq", "prev_seq",
         F.call_function(
             "div", micros_between(F.col("p_received_at"), F.col("received_at")), F.lit(1_000_000)

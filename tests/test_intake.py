@@ -89,3 +89,29 @@ def test_duplicates_and_route_summary(spark):
     assert dups == {2: (1, 1, 90), 5: (1, 2, -60), 9: (8, 8, 0)}
     summary = I.request_route_summary(df).first()
     assert (summary.requests, summary.malformed, summary.no_body) == (8, 2, 2)
+
+
+def test_duplicates_exact_when_digests_collide(spark):
+    """A deliberately weak digest (the body length) makes different bodies collide;
+    the result must still equal a brute-force scan."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from ordermill.sources.schemas import SCHEMAS
+
+    rnd = random.Random(3)
+    t0 = dt.datetime(2025, 1, 1)
+    bodies = ['{"a": 1}', '{"b": 2}', '{"a":11}', '{"x": "yy"}', '{"c": 3}']
+    rows = [request(seq, ORDER_FORM, rnd.choice(bodies), at=t0 + dt.timedelta(seconds=rnd.randrange(10**5)))
+            for seq in rnd.sample(range(1, 1000), 150)]
+    df = spark.createDataFrame(rows, SCHEMAS["api_requests"])
+    expect = {}
+    for r in sorted(rows):
+        earlier = [e for e in sorted(rows) if e[6] == r[6] and e[0] < r[0]]
+        if earlier:
+            gap = int((r[1] - earlier[-1][1]).total_seconds())
+            expect[r[0]] = (earlier[0][0], earlier[-1][0], gap)
+    for digest in (I.body_digest, lambda b: F.length(b).cast("string")):
+        got = {r.seq: tuple(r)[1:] for r in I.duplicate_order_requests(df, digest).collect()}
+        assert got == expect
