@@ -174,69 +174,71 @@ def referential_integrity_report(t) -> DataFrame:
 
 
 def step_duration_model(t) -> DataFrame:
-    """Learned minutes per operation from finished steps with timed records.
+    """Learned duration per operation from finished steps with timed records.
 
     For every finished step the actual minutes are the sum of its valid record
-    intervals. Per operation the model keeps the approximate median of minutes per
-    unit of the line's quantity (used when the open step's line has a positive
-    quantity) and the median minutes per step, with the number of samples.
+    intervals. Per operation the model keeps the approximate median ratio of actual
+    to planned minutes (steps with a positive plan) and the median actual minutes,
+    with their sample counts. Medians are mergeable quantile summaries, so the
+    model is a partial aggregate over any number of steps.
     """
     actual = actual_per_step(t.operation_logs).where(F.col("timed") > 0)
-    items = t.order_items.select(F.col("id").alias("order_item_id"), "quantity")
     done = (
         t.route_steps.where(F.col("status") == "DONE")
-        .select(F.col("id").alias("route_step_id"), "order_item_id", "operation_id")
+        .select(F.col("id").alias("route_step_id"), "operation_id", "planned_minutes")
         .join(actual, "route_step_id")
-        .join(items, "order_item_id", "left")
         .select(
             "operation_id",
             (F.col("micros").cast("double") / F.lit(60_000_000.0)).alias("minutes"),
-            F.when(
-                F.col("quantity") > 0, F.col("micros").cast("double") / F.lit(60_000_000.0) / F.col("quantity")
-            ).alias("per_unit"),
+            F.when(F.col("planned_minutes") > 0,
+                   F.col("micros").cast("double") / F.lit(60_000_000.0) / F.col("planned_minutes")).alias("ratio"),
         )
     )
     return done.groupBy("operation_id").agg(
         F.count(F.lit(1)).alias("samples"),
         F.percentile_approx("minutes", 0.5, 10_000).alias("median_minutes"),
-        F.percentile_approx("per_unit", 0.5, 10_000).alias("median_per_unit"),
-        F.count("per_unit").alias("unit_samples"),
+        F.count("ratio").alias("ratio_samples"),
+        F.percentile_approx("ratio", 0.5, 10_000).alias("median_ratio"),
     )
 
 
-def step_duration_estimate(t, min_samples: int = 5) -> DataFrame:
-    """Estimated minutes for every open step, to replace planned or default minutes.
+def estimate_step_minutes(steps: DataFrame, operations: DataFrame, model: DataFrame,
+                          min_samples: int = 5) -> DataFrame:
+    """Estimated minutes for the given steps.
 
-    An operation with at least `min_samples` finished samples is estimated from the
-    learned per-unit median times the line's quantity, else its per-step median;
-    otherwise the step falls back to its planned minutes, then the operation's default.
-    `basis` says which rule gave the estimate.
+    A step with a positive plan and an operation with at least `min_samples` learned
+    ratios gets plan x median ratio; otherwise an operation with at least
+    `min_samples` finished steps gives its median minutes; otherwise the plan, then
+    the operation's default. `basis` names the rule used.
     """
-    model = step_duration_model(t)
-    ops = t.operations.select(F.col("id").alias("operation_id"), "default_minutes")
-    items = t.order_items.select(F.col("id").alias("order_item_id"), "quantity")
-    open_ = (
-        t.route_steps.where(F.col("status").isNotNull() & (F.col("status") != "DONE"))
-        .select(F.col("id").alias("route_step_id"), "order_item_id", "operation_id", "planned_minutes")
-        .join(items, "order_item_id", "left")
+    ops = operations.select(F.col("id").alias("operation_id"), "default_minutes")
+    rows = (
+        steps.select(F.col("id").alias("route_step_id"), "order_item_id", "operation_id", "planned_minutes")
         .join(ops, "operation_id", "left")
         .join(model, "operation_id", "left")
     )
-    learned = F.coalesce(F.col("samples"), F.lit(0)) >= min_samples
-    per_unit = learned & (F.col("unit_samples") >= min_samples) & (F.col("quantity") > 0)
+    by_ratio = (F.col("planned_minutes") > 0) & (F.coalesce(F.col("ratio_samples"), F.lit(0)) >= min_samples)
+    by_median = F.coalesce(F.col("samples"), F.lit(0)) >= min_samples
     estimate = (
-        F.when(per_unit, F.col("median_per_unit") * F.col("quantity"))
-        .when(learned, F.col("median_minutes"))
+        F.when(by_ratio, F.col("planned_minutes") * F.col("median_ratio"))
+        .when(by_median, F.col("median_minutes"))
         .when(F.col("planned_minutes").isNotNull(), F.col("planned_minutes").cast("double"))
         .when(F.col("default_minutes").isNotNull(), F.col("default_minutes").cast("double"))
     )
     basis = (
-        F.when(per_unit, "learned_per_unit").when(learned, "learned_per_step")
+        F.when(by_ratio, "learned_ratio").when(by_median, "learned_median")
         .when(F.col("planned_minutes").isNotNull(), "planned")
         .when(F.col("default_minutes").isNotNull(), "default").otherwise("none")
     )
-    return open_.select(
+    return rows.select(
         "route_step_id", "order_item_id", "operation_id", "planned_minutes", "default_minutes",
         estimate.alias("estimated_minutes"), basis.alias("basis"),
         F.coalesce(F.col("samples"), F.lit(0)).cast("long").alias("samples"),
     )
+
+
+def step_duration_estimate(t, min_samples: int = 5) -> DataFrame:
+    """Estimated minutes for every open step (status set and not DONE), learned from
+    finished steps, to replace planned or default minutes in costing."""
+    open_ = t.route_steps.where(F.col("status").isNotNull() & (F.col("status") != "DONE"))
+    return estimate_step_minutes(open_, t.operations, step_duration_model(t), min_samples)
