@@ -78,10 +78,10 @@ def minutes_cost(minutes: Column, rate: int) -> Column:
 
 
 def ts_literal(value) -> Column:
-    """A timestamp_ntz literal from a datetime or ISO text."""
+    """A timestamp_ntz literal (wall-clock time, no zone) from a datetime or ISO text."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def js_trim(c: Column) -> Column:

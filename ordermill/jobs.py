@@ -1,7 +1,8 @@
 """Runnable jobs: each takes (spark, root), reads the shop's tables under `root` and
 returns the job's result as a DataFrame.
 
-Parameters take the defaults below. Jobs that write (snapshots, exports, summaries)
+Parameters take the defaults below. Each job first applies the session settings the
+jobs rely on (`ordermill.session.JOB_SETTINGS`, all runtime SQL settings). Jobs that write (snapshots, exports, summaries)
 write to a fresh folder under the session's shared checkpoint folder
 (`spark.checkpoint.dir`) and return what they wrote, read back.
 """
@@ -24,6 +25,7 @@ from ordermill.plans.report_bundle import report_bundle_export as _bundle
 from ordermill.sources import fs
 from ordermill.sources.export import orders_json_export as _json_export
 from ordermill.sources.schemas import ROUTE_USER_CREATE
+from ordermill.session import configure
 from ordermill.sources.tables import load_tables, read_table
 
 # Default parameters of the jobs.
@@ -36,6 +38,7 @@ SEARCH = {"q": "ов", "status": "DONE", "sort": "status", "direction": "DESC"}
 
 
 def _t(spark: SparkSession, root: str):
+    configure(spark)
     return load_tables(spark, root)
 
 
@@ -233,6 +236,7 @@ def _requests_stream(spark, root):
     from ordermill.sources.tables import table_path
     from ordermill.streaming.common import read_stream
 
+    configure(spark)
     return read_stream(spark, table_path(spark, root, "api_requests"), "api_requests")
 
 

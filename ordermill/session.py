@@ -12,6 +12,9 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # A JSON object repeating a key is valid JSON; its last value wins, as in the
+    # browser's and the service's JSON parser.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -23,6 +23,7 @@ BODIES = {
     10: '{"name": "😀", "tel": "  12345 ", "email": "", "services": ["a"]}',
     11: '{"name": "Bo", "tel": "12345", "email": "UP@EXAMPLE.COM", "services": null}',
     12: '  {"name": true, "tel": 1.5, "services": [1, true]}',
+    13: '{"name": "first", "tel": "12345", "name": "Last", "services": ["a"]}',
 }
 
 
@@ -40,7 +41,8 @@ def by_seq(df):
 
 def test_parse(spark):
     p = by_seq(I.parse_order_requests(requests_df(spark)))
-    assert len(p) == 12
+    assert len(p) == 13
+    assert (p[13].name, p[13].malformed) == ("Last", False)
     assert (p[1].name, p[1].services, p[1].message, p[1].malformed) == ("Анна", ["a", None, "b"], "hi", False)
     assert p[2].name == " "
     assert (p[3].name, p[3].tel, p[3].services) == ("Ан", "89001234567", ["single"])
@@ -55,16 +57,16 @@ def test_lenient_and_strict_outcomes(spark):
     req = requests_df(spark)
     lenient = {s: r.outcome for s, r in by_seq(I.validate_order_requests(req)).items()}
     assert lenient == {1: "ok", 2: "ok", 3: "ok", 4: "missing_field", 5: "malformed", 6: "malformed",
-                       7: "malformed", 8: "ok", 9: "ok", 10: "ok", 11: "ok", 12: "ok"}
+                       7: "malformed", 8: "ok", 9: "ok", 10: "ok", 11: "ok", 12: "ok", 13: "ok"}
     strict = {s: r.outcome for s, r in by_seq(I.validate_order_forms(req)).items()}
     assert strict == {1: "ok", 2: "bad_name", 3: "ok", 4: "bad_name", 5: "malformed", 6: "malformed",
                       7: "malformed", 8: "bad_email", 9: "bad_name", 10: "ok", 11: "no_service",
-                      12: "bad_tel"}
+                      12: "bad_tel", 13: "ok"}
 
 
 def test_normalize(spark):
     n = by_seq(I.normalize_order_requests(requests_df(spark)))
-    assert set(n) == {1, 2, 3, 4, 8, 9, 10, 11, 12}
+    assert set(n) == {1, 2, 3, 4, 8, 9, 10, 11, 12, 13}
     assert (n[1].services, n[1].customer_email, n[1].message) == ("a, , b", "a@b.ru", "hi")
     assert (n[3].services, n[3].customer_phone) == ("single", "89001234567")
     assert (n[4].customer_name, n[4].customer_phone, n[4].customer_email, n[4].services, n[4].message) == \
