@@ -19,6 +19,35 @@ _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 PREFIX = "_body"
 
 
+def single_value(body: Column) -> Column:
+    """True when nothing but JSON white space follows the first complete top-level
+    value of `body` (the VARIANT parser stops after the first value, while a strict
+    parser rejects trailing content such as a second object or a comment).
+
+    String literals are blanked first (an unrolled, possessive pattern, so long
+    strings do not deepen the regex engine's stack), so only structure remains; a fold over the
+    remaining characters finds where the bracket depth first returns to zero, which
+    must be the last non-blank character.
+    """
+    skeleton = F.regexp_replace(
+        F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""'), r"[ \t\n\r]+$", ""
+    )
+    folded = F.aggregate(
+        F.split(skeleton, ""),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("end"), F.lit(0).alias("i")),
+        lambda acc, ch: F.struct(
+            (acc["depth"] + F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)).alias("depth"),
+            F.when(
+                (acc["end"] == 0) & ch.isin("}", "]")
+                & (acc["depth"] + F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0) == 0),
+                acc["i"] + 1,
+            ).otherwise(acc["end"]).alias("end"),
+            (acc["i"] + 1).alias("i"),
+        ),
+    )
+    return folded["end"] == F.length(skeleton)
+
+
 def with_body_fields(df: DataFrame, keys, body: str = "body") -> DataFrame:
     """Add the parsed body, an is-object flag, and each key's raw value and type."""
     v = F.col(f"{PREFIX}_v")
@@ -26,7 +55,9 @@ def with_body_fields(df: DataFrame, keys, body: str = "body") -> DataFrame:
     df = df.select(
         "*",
         F.coalesce(
-            v.isNotNull() & F.regexp_like(F.col(body), F.lit(r"^[ \t\n\r]*\{")), F.lit(False)
+            v.isNotNull() & F.regexp_like(F.col(body), F.lit(r"^[ \t\n\r]*\{"))
+            & single_value(F.col(body)),
+            F.lit(False),
         ).alias(f"{PREFIX}_obj"),
         *[F.try_variant_get(v, f"$.{k}", "variant").alias(f"{PREFIX}_{k}") for k in keys],
     )

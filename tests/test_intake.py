@@ -74,6 +74,21 @@ def test_normalize(spark):
     assert n[8].services == "" and n[12].services == "1, true"
 
 
+def test_trailing_content_is_malformed(spark):
+    from ordermill.sources.schemas import SCHEMAS
+
+    bodies = {
+        1: '{"a": 1} x', 2: '{"a": 1}}', 3: '{}{}', 4: '{"a": 1}/*c*/', 5: '{"a": 1}, {"b": 2}',
+        6: '{"name": "}{", "tel": "\\"}]", "x": "\\\\"}  \n', 7: '{"a": {"b": [1, {"c": "]"}]}}\t',
+        8: '{"a": NaN}', 9: '{"a": "x"}]',
+        10: '{"name": "' + "long text \\n " * 20000 + '", "tel": "12345"}',
+    }
+    rows = [request(seq, ORDER_FORM, body) for seq, body in bodies.items()]
+    df = spark.createDataFrame(rows, SCHEMAS["api_requests"])
+    got = {r.seq: r.malformed for r in I.parse_order_requests(df).collect()}
+    assert got == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False, 8: True, 9: True, 10: False}
+
+
 def test_duplicates_and_route_summary(spark):
     from ordermill.sources.schemas import SCHEMAS
 
