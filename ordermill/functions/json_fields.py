@@ -19,33 +19,46 @@ _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 PREFIX = "_body"
 
 
+# A JSON string literal, written unrolled and possessive so long strings do not
+# deepen the regex engine's stack.
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# One bracketed value whose inner nesting is at most three levels deep, as a string
+# of brackets only (openers and closers of either kind).
+_SHALLOW_SINGLE = r"^[\[{](?:[\[{](?:[\[{](?:[\[{][\]}])*[\]}])*[\]}])*[\]}]$"
+
+
+def _first_close_at_end(brackets: Column) -> Column:
+    """For a string of brackets: the depth first returns to zero at its last one."""
+    def step(acc, ch):
+        depth = acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
+        first = F.when((acc["first"] == 0) & (depth == 0), acc["i"] + 1).otherwise(acc["first"])
+        return F.struct(depth.alias("depth"), first.alias("first"), (acc["i"] + 1).alias("i"))
+
+    folded = F.aggregate(
+        F.split(brackets, ""),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("first"), F.lit(0).alias("i")),
+        step,
+    )
+    return folded["first"] == F.length(brackets)
+
+
 def single_value(body: Column) -> Column:
     """True when nothing but JSON white space follows the first complete top-level
-    value of `body` (the VARIANT parser stops after the first value, while a strict
-    parser rejects trailing content such as a second object or a comment).
+    object of `body`. The VARIANT parser stops after the first value, while a strict
+    parser rejects trailing content such as a second object or a comment.
 
-    String literals are blanked first (an unrolled, possessive pattern, so long
-    strings do not deepen the regex engine's stack), so only structure remains; a fold over the
-    remaining characters finds where the bracket depth first returns to zero, which
-    must be the last non-blank character.
+    With string literals blanked, the rest must end with '}', and among its
+    brackets alone the depth must first return to zero at the last one: content
+    after the first complete object would leave a bracket after it. Shallow bodies
+    are settled by one regular expression; deeper ones by a fold over the brackets.
     """
     skeleton = F.regexp_replace(
-        F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""'), r"[ \t\n\r]+$", ""
+        F.regexp_replace(body, _STRING_LITERAL, '""'), r"[ \t\n\r]+$", ""
     )
-    folded = F.aggregate(
-        F.split(skeleton, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("end"), F.lit(0).alias("i")),
-        lambda acc, ch: F.struct(
-            (acc["depth"] + F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)).alias("depth"),
-            F.when(
-                (acc["end"] == 0) & ch.isin("}", "]")
-                & (acc["depth"] + F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0) == 0),
-                acc["i"] + 1,
-            ).otherwise(acc["end"]).alias("end"),
-            (acc["i"] + 1).alias("i"),
-        ),
+    brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
+    return skeleton.endswith("}") & (
+        F.regexp_like(brackets, F.lit(_SHALLOW_SINGLE)) | _first_close_at_end(brackets)
     )
-    return folded["end"] == F.length(skeleton)
 
 
 def with_body_fields(df: DataFrame, keys, body: str = "body") -> DataFrame:
@@ -61,7 +74,11 @@ def with_body_fields(df: DataFrame, keys, body: str = "body") -> DataFrame:
         ).alias(f"{PREFIX}_obj"),
         *[F.try_variant_get(v, f"$.{k}", "variant").alias(f"{PREFIX}_{k}") for k in keys],
     )
-    return df.select("*", *[F.schema_of_variant(F.col(f"{PREFIX}_{k}")).alias(f"{PREFIX}_{k}_t") for k in keys])
+    return df.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"{PREFIX}_{k}")).alias(f"{PREFIX}_{k}_t") for k in keys],
+        *[F.try_variant_get(F.col(f"{PREFIX}_{k}"), "$", "string").alias(f"{PREFIX}_{k}_s") for k in keys],
+    )
 
 
 def drop_body_fields(df: DataFrame) -> DataFrame:
@@ -81,25 +98,30 @@ def field_type(key: str) -> Column:
     return F.col(f"{PREFIX}_{key}_t")
 
 
+def _scalar_text(key: str) -> Column:
+    """A scalar field as text (NULL for objects, arrays and JSON null)."""
+    return F.col(f"{PREFIX}_{key}_s")
+
+
 def field_absent(key: str) -> Column:
     """Missing, null, false, 0 or "" (never NULL itself)."""
-    raw, t = _raw(key), field_type(key)
+    raw, t, text = _raw(key), field_type(key), _scalar_text(key)
     numeric = t.isin(*_NUMERIC) | t.startswith("DECIMAL")
     return F.coalesce(
         raw.isNull()
         | (t == "VOID")
-        | ((t == "BOOLEAN") & ~F.try_variant_get(raw, "$", "boolean"))
-        | (numeric & (F.try_variant_get(raw, "$", "double") == 0))
-        | ((t == "STRING") & (F.try_variant_get(raw, "$", "string") == "")),
+        | ((t == "BOOLEAN") & (text == "false"))
+        | (numeric & (text.cast("double") == 0))
+        | ((t == "STRING") & (text == "")),
         F.lit(True),
     )
 
 
 def _as_text(key: str) -> Column:
-    raw, t = _raw(key), field_type(key)
+    t = field_type(key)
     return (
-        F.when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(raw))
-        .otherwise(F.try_variant_get(raw, "$", "string"))
+        F.when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(_raw(key)))
+        .otherwise(_scalar_text(key))
     )
 
 
@@ -117,7 +139,7 @@ def field_string(key: str) -> Column:
 
 def field_string_exact(key: str) -> Column:
     """The field only when it is a JSON string, else NULL."""
-    return F.when(field_type(key) == "STRING", F.try_variant_get(_raw(key), "$", "string"))
+    return F.when(field_type(key) == "STRING", _scalar_text(key))
 
 
 def services_array() -> Column:

@@ -29,50 +29,52 @@ def parsed_log(api: DataFrame, *routes: str) -> DataFrame:
     return C.parse_request_log(api).checkpoint(eager=True)
 
 
-def _commit(df: DataFrame, path: str) -> DataFrame:
-    fs.write_once(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _commit_all(*items):
+    """Commit outputs one after another and read each back.
 
-
-def _commit_snapshot(df: DataFrame, path: str, table: str) -> DataFrame:
-    fs.write_once(df, path)
-    return df.sparkSession.read.schema(SCHEMAS[table]).parquet(path)
+    `items` are (DataFrame, path, table name or None); a table name reads the
+    output back with that table's declared schema. The outputs share most of their
+    plan, so they run in turn rather than as competing concurrent jobs.
+    """
+    for df, path, _ in items:
+        fs.write_once(df, path)
+    spark = items[0][0].sparkSession
+    return tuple(
+        spark.read.schema(SCHEMAS[table] if table else df.schema).parquet(path) for df, path, table in items
+    )
 
 
 def run_status_update_batch(api: DataFrame, orders: DataFrame, out_root: str):
     # A status change carries a one-field body: parsing it again for the second
     # output is cheaper than materialising the parsed requests.
     outcomes, snapshot = C.status_update_batch(api, orders)
-    new_orders = _commit_snapshot(snapshot, f"{out_root}/orders", "shop_orders")
-    return _commit(outcomes, f"{out_root}/outcomes"), new_orders
+    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/orders", "shop_orders"))
 
 
 def run_order_delete_batch(api: DataFrame, orders: DataFrame, out_root: str):
     outcomes, snapshot = C.order_delete_batch(api, orders)
-    new_orders = _commit_snapshot(snapshot, f"{out_root}/orders", "shop_orders")
-    return _commit(outcomes, f"{out_root}/outcomes"), new_orders
+    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/orders", "shop_orders"))
 
 
 def run_order_intake_batch(api: DataFrame, orders: DataFrame, out_root: str):
     outcomes, snapshot = C.order_intake_batch(parsed_log(api, ROUTE_ORDER_FORM), orders)
-    new_orders = _commit_snapshot(snapshot, f"{out_root}/orders", "shop_orders")
-    return _commit(outcomes, f"{out_root}/outcomes"), new_orders
+    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/orders", "shop_orders"))
 
 
 def run_user_create_batch(api: DataFrame, users: DataFrame, out_root: str):
     outcomes, snapshot = C.user_create_batch(parsed_log(api, ROUTE_USER_CREATE), users)
-    new_users = _commit_snapshot(snapshot, f"{out_root}/users", "users")
-    return _commit(outcomes, f"{out_root}/outcomes"), new_users
+    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/users", "users"))
 
 
 def run_user_delete_batch(api: DataFrame, users: DataFrame, out_root: str):
     outcomes, snapshot = C.user_delete_batch(api, users)
-    new_users = _commit_snapshot(snapshot, f"{out_root}/users", "users")
-    return _commit(outcomes, f"{out_root}/outcomes"), new_users
+    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/users", "users"))
 
 
 def run_command_log_replay(api: DataFrame, orders: DataFrame, users: DataFrame, out_root: str):
     outcomes, final_orders, final_users = C.command_log_replay(parsed_log(api), orders, users)
-    o = _commit_snapshot(final_orders, f"{out_root}/orders", "shop_orders")
-    u = _commit_snapshot(final_users, f"{out_root}/users", "users")
-    return _commit(outcomes, f"{out_root}/outcomes"), o, u
+    return _commit_all(
+        (outcomes, f"{out_root}/outcomes", None),
+        (final_orders, f"{out_root}/orders", "shop_orders"),
+        (final_users, f"{out_root}/users", "users"),
+    )

@@ -82,11 +82,13 @@ def test_trailing_content_is_malformed(spark):
         6: '{"name": "}{", "tel": "\\"}]", "x": "\\\\"}  \n', 7: '{"a": {"b": [1, {"c": "]"}]}}\t',
         8: '{"a": NaN}', 9: '{"a": "x"}]',
         10: '{"name": "' + "long text \\n " * 20000 + '", "tel": "12345"}',
+        11: '{"a": [[[[[1]]]], {"b": {"c": {"d": [{}]}}}]}', 12: '{"a": [[[[[1]]]]]} {"b": 1}',
+        13: '{"a": [[[[[1]]]]]}]',
     }
     rows = [request(seq, ORDER_FORM, body) for seq, body in bodies.items()]
     df = spark.createDataFrame(rows, SCHEMAS["api_requests"])
     got = {r.seq: r.malformed for r in I.parse_order_requests(df).collect()}
-    assert got == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False, 8: True, 9: True, 10: False}
+    assert got == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False, 8: True, 9: True, 10: False, 11: False, 12: True, 13: True}
 
 
 def test_duplicates_and_route_summary(spark):
