@@ -61,3 +61,7 @@ def orders_timeline(orders: DataFrame, q: str | None = None, status: str | None
         .agg(F.count(F.lit(1)).alias("orders_count"))
         .orderBy("day")
     )
+
+
+# Alternative name: the full search (filter, text, sort) over the order list.
+search_orders = order_search

@@ -85,3 +85,8 @@ class JdbcTable:
 
     def append(self, rows: DataFrame) -> DataFrame:
         return append_rows(rows, self.url, self.name, self.properties)
+
+
+def jdbc_table(spark: SparkSession, url: str, name: str, properties: dict | None = None) -> JdbcTable:
+    """A handle on one database table with `.read()` and `.append(rows)`."""
+    return JdbcTable(spark, url, name, properties)

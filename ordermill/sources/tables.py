@@ -79,3 +79,7 @@ def from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:
     t = Tables(spark, "")
     t._cache = dict(frames)
     return t
+
+
+# Alternative name: a typed scan of one named table.
+table_scan = read_table
