@@ -2,9 +2,10 @@
 returns the job's result as a DataFrame.
 
 Parameters take the defaults below. Each job first applies the session settings the
-jobs rely on (`ordermill.session.JOB_SETTINGS`, all runtime SQL settings). Jobs that write (snapshots, exports, summaries)
-write to a fresh folder under the session's shared checkpoint folder
-(`spark.checkpoint.dir`) and return what they wrote, read back.
+jobs rely on (`ordermill.session.JOB_SETTINGS`, all runtime SQL settings). Jobs that
+write (snapshots, exports, summaries) write to a fresh folder under the session's
+shared checkpoint folder (`spark.checkpoint.dir`) and return what they wrote, read
+back.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from ordermill.plans import commands as PC
 from ordermill.plans.report_bundle import report_bundle_export as _bundle
 from ordermill.sources import fs
 from ordermill.sources.export import orders_json_export as _json_export
-from ordermill.sources.schemas import ROUTE_USER_CREATE
 from ordermill.session import configure
+from ordermill.sources.schemas import ROUTE_USER_CREATE
 from ordermill.sources.tables import load_tables, read_table
 
 # Default parameters of the jobs.
@@ -44,21 +45,64 @@ def _t(spark: SparkSession, root: str):
 
 # --- production reports ------------------------------------------------------------------
 
-def order_list(spark, root): return R.order_list(_t(spark, root))
-def order_contents(spark, root): return R.order_contents(_t(spark, root))
-def production_route(spark, root): return R.production_route(_t(spark, root))
-def operation_history(spark, root): return R.operation_history(_t(spark, root))
-def open_steps(spark, root): return R.open_steps(_t(spark, root))
-def status_history(spark, root): return R.status_history(_t(spark, root))
-def overdue_orders(spark, root): return R.overdue_orders(_t(spark, root), AS_OF)
-def overdue_orders_by_priority(spark, root): return R.overdue_orders_by_priority(_t(spark, root), AS_OF)
-def equipment_load(spark, root): return R.equipment_load(_t(spark, root))
-def operation_durations(spark, root): return R.operation_durations(_t(spark, root))
-def workshop_summary(spark, root): return R.workshop_summary(_t(spark, root))
-def top_products(spark, root): return R.top_products(_t(spark, root))
-def overdue_steps(spark, root): return R.overdue_steps(_t(spark, root), AS_OF)
-def wip_cost_by_order(spark, root): return R.wip_cost_by_order(_t(spark, root), RATE)
-def wip_cost_by_workshop(spark, root): return R.wip_cost_by_workshop(_t(spark, root), RATE)
+def order_list(spark, root):
+    return R.order_list(_t(spark, root))
+
+
+def order_contents(spark, root):
+    return R.order_contents(_t(spark, root))
+
+
+def production_route(spark, root):
+    return R.production_route(_t(spark, root))
+
+
+def operation_history(spark, root):
+    return R.operation_history(_t(spark, root))
+
+
+def open_steps(spark, root):
+    return R.open_steps(_t(spark, root))
+
+
+def status_history(spark, root):
+    return R.status_history(_t(spark, root))
+
+
+def overdue_orders(spark, root):
+    return R.overdue_orders(_t(spark, root), AS_OF)
+
+
+def overdue_orders_by_priority(spark, root):
+    return R.overdue_orders_by_priority(_t(spark, root), AS_OF)
+
+
+def equipment_load(spark, root):
+    return R.equipment_load(_t(spark, root))
+
+
+def operation_durations(spark, root):
+    return R.operation_durations(_t(spark, root))
+
+
+def workshop_summary(spark, root):
+    return R.workshop_summary(_t(spark, root))
+
+
+def top_products(spark, root):
+    return R.top_products(_t(spark, root))
+
+
+def overdue_steps(spark, root):
+    return R.overdue_steps(_t(spark, root), AS_OF)
+
+
+def wip_cost_by_order(spark, root):
+    return R.wip_cost_by_order(_t(spark, root), RATE)
+
+
+def wip_cost_by_workshop(spark, root):
+    return R.wip_cost_by_workshop(_t(spark, root), RATE)
 
 
 def report_bundle_export(spark, root):
@@ -87,11 +131,24 @@ def orders_timeline(spark, root):
     return S.orders_timeline(_t(spark, root).shop_orders, SEARCH["q"], SEARCH["status"])
 
 
-def order_status_counts(spark, root): return D.order_status_counts(_t(spark, root).shop_orders)
-def user_count(spark, root): return D.user_count(_t(spark, root).users)
-def avg_completion_hours(spark, root): return D.avg_completion_hours(_t(spark, root).shop_orders)
-def status_distribution(spark, root): return D.status_distribution(_t(spark, root).shop_orders)
-def list_users(spark, root): return D.list_users(_t(spark, root).users)
+def order_status_counts(spark, root):
+    return D.order_status_counts(_t(spark, root).shop_orders)
+
+
+def user_count(spark, root):
+    return D.user_count(_t(spark, root).users)
+
+
+def avg_completion_hours(spark, root):
+    return D.avg_completion_hours(_t(spark, root).shop_orders)
+
+
+def status_distribution(spark, root):
+    return D.status_distribution(_t(spark, root).shop_orders)
+
+
+def list_users(spark, root):
+    return D.list_users(_t(spark, root).users)
 
 
 def dashboard_stats(spark, root):
@@ -135,12 +192,28 @@ def _form(spark, root):
     return I.order_form_requests(_t(spark, root).api_requests)
 
 
-def parse_order_requests(spark, root): return I.parse_order_requests(_form(spark, root))
-def validate_order_forms(spark, root): return I.validate_order_forms(_form(spark, root))
-def validate_order_requests(spark, root): return I.validate_order_requests(_form(spark, root))
-def normalize_order_requests(spark, root): return I.normalize_order_requests(_form(spark, root))
-def duplicate_order_requests(spark, root): return I.duplicate_order_requests(_form(spark, root))
-def request_route_summary(spark, root): return I.request_route_summary(_t(spark, root).api_requests)
+def parse_order_requests(spark, root):
+    return I.parse_order_requests(_form(spark, root))
+
+
+def validate_order_forms(spark, root):
+    return I.validate_order_forms(_form(spark, root))
+
+
+def validate_order_requests(spark, root):
+    return I.validate_order_requests(_form(spark, root))
+
+
+def normalize_order_requests(spark, root):
+    return I.normalize_order_requests(_form(spark, root))
+
+
+def duplicate_order_requests(spark, root):
+    return I.duplicate_order_requests(_form(spark, root))
+
+
+def request_route_summary(spark, root):
+    return I.request_route_summary(_t(spark, root).api_requests)
 
 
 def status_update_batch(spark, root):
@@ -176,9 +249,16 @@ def command_log_replay(spark, root):
 
 # --- history, shop floor and planning ----------------------------------------------------
 
-def status_history_dedup(spark, root): return H.status_history_dedup(_t(spark, root).order_status_history)
-def status_transition_counts(spark, root): return H.status_transition_counts(_t(spark, root).order_status_history)
-def order_status_as_of(spark, root): return H.order_status_as_of(_t(spark, root).order_status_history, AS_OF)
+def status_history_dedup(spark, root):
+    return H.status_history_dedup(_t(spark, root).order_status_history)
+
+
+def status_transition_counts(spark, root):
+    return H.status_transition_counts(_t(spark, root).order_status_history)
+
+
+def order_status_as_of(spark, root):
+    return H.order_status_as_of(_t(spark, root).order_status_history, AS_OF)
 
 
 def order_lead_times(spark, root):
@@ -186,8 +266,12 @@ def order_lead_times(spark, root):
     return H.order_lead_times(t.shop_orders, t.order_status_history)
 
 
-def equipment_daily_busy_minutes(spark, root): return SF.equipment_daily_busy_minutes(_t(spark, root).operation_logs)
-def equipment_peak_concurrency(spark, root): return SF.equipment_peak_concurrency(_t(spark, root).operation_logs)
+def equipment_daily_busy_minutes(spark, root):
+    return SF.equipment_daily_busy_minutes(_t(spark, root).operation_logs)
+
+
+def equipment_peak_concurrency(spark, root):
+    return SF.equipment_peak_concurrency(_t(spark, root).operation_logs)
 
 
 def operator_workload(spark, root):
@@ -215,14 +299,36 @@ def delivery_promise_accuracy(spark, root):
     return H.delivery_promise_accuracy(t.shop_orders, t.customers, t.order_status_history)
 
 
-def order_current_step(spark, root): return P.order_current_step(_t(spark, root))
-def order_route_progress(spark, root): return P.order_route_progress(_t(spark, root))
-def customer_order_summary(spark, root): return P.customer_order_summary(_t(spark, root), AS_OF)
-def orders_by_service(spark, root): return P.orders_by_service(_t(spark, root).shop_orders)
-def workshop_daily_planned_minutes(spark, root): return P.workshop_daily_planned_minutes(_t(spark, root))
-def overdue_steps_by_workshop(spark, root): return P.overdue_steps_by_workshop(_t(spark, root), AS_OF)
-def referential_integrity_report(spark, root): return P.referential_integrity_report(_t(spark, root))
-def step_duration_estimate(spark, root): return P.step_duration_estimate(_t(spark, root))
+def order_current_step(spark, root):
+    return P.order_current_step(_t(spark, root))
+
+
+def order_route_progress(spark, root):
+    return P.order_route_progress(_t(spark, root))
+
+
+def customer_order_summary(spark, root):
+    return P.customer_order_summary(_t(spark, root), AS_OF)
+
+
+def orders_by_service(spark, root):
+    return P.orders_by_service(_t(spark, root).shop_orders)
+
+
+def workshop_daily_planned_minutes(spark, root):
+    return P.workshop_daily_planned_minutes(_t(spark, root))
+
+
+def overdue_steps_by_workshop(spark, root):
+    return P.overdue_steps_by_workshop(_t(spark, root), AS_OF)
+
+
+def referential_integrity_report(spark, root):
+    return P.referential_integrity_report(_t(spark, root))
+
+
+def step_duration_estimate(spark, root):
+    return P.step_duration_estimate(_t(spark, root))
 
 
 # --- streams (run over the available rows with an available-now trigger) ----------------
