@@ -270,6 +270,10 @@ def equipment_daily_busy_minutes(spark, root):
     return SF.equipment_daily_busy_minutes(_t(spark, root).operation_logs)
 
 
+def equipment_idle_gaps(spark, root):
+    return SF.equipment_idle_gaps(_t(spark, root).operation_logs)
+
+
 def equipment_peak_concurrency(spark, root):
     return SF.equipment_peak_concurrency(_t(spark, root).operation_logs)
 

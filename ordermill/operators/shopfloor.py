@@ -32,11 +32,12 @@ def interval_micros() -> "F.Column":
     return F.when(valid_interval(), micros_between(F.col("started_at"), F.col("finished_at")))
 
 
-def equipment_daily_busy_minutes(logs: DataFrame) -> DataFrame:
-    """Minutes each machine was busy per UTC day, overlapping records counted once.
+def daily_busy_runs(logs: DataFrame) -> DataFrame:
+    """Busy runs per machine and UTC day: (equipment_id, day, run, s, e, n).
 
     Intervals are split at midnight; within one (machine, day) the sorted intervals
-    are merged by comparing each start with the running maximum of earlier ends.
+    are merged by comparing each start with the running maximum of earlier ends, so
+    overlapping or touching records form one run.
     """
     iv = logs.where(F.col("equipment_id").isNotNull() & valid_interval()).select(
         "equipment_id", "started_at", "finished_at"
@@ -57,15 +58,43 @@ def equipment_daily_busy_minutes(logs: DataFrame) -> DataFrame:
     marked = pieces.withColumn(
         "new_run", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0)
     ).withColumn("run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = marked.groupBy("equipment_id", "day", "run").agg(
-        micros_between(F.min("s"), F.max("e")).alias("micros"), F.count(F.lit(1)).alias("n")
+    return marked.groupBy("equipment_id", "day", "run").agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("n")
     )
-    return runs.groupBy("equipment_id", "day").agg(
-        (exact_sum(F.col("micros")).cast("double") / F.lit(60_000_000.0)).alias("busy_minutes"),
+
+
+def equipment_daily_busy_minutes(logs: DataFrame) -> DataFrame:
+    """Minutes each machine was busy per UTC day, overlapping records counted once."""
+    return daily_busy_runs(logs).groupBy("equipment_id", "day").agg(
+        (exact_sum(micros_between(F.col("s"), F.col("e"))).cast("double") / F.lit(60_000_000.0)).alias("busy_minutes"),
         F.sum("n").cast("long").alias("logs"),
     )
 
 
+def equipment_idle_gaps(logs: DataFrame) -> DataFrame:
+    """Idle time between busy runs per machine and UTC day, for maintenance windows.
+
+    One row per (machine, day) with busy time. runs counts the merged busy runs;
+    idle_minutes is the time between the first run's start and the last run's end
+    not covered by any run; longest_gap_minutes is the longest such gap (NULL with a
+    single run); first_start and last_end bound the day's busy time.
+    """
+    runs = daily_busy_runs(logs)
+    by_day = Window.partitionBy("equipment_id", "day").orderBy("s")
+    gaps = runs.withColumn("gap", micros_between(F.lag("e").over(by_day), F.col("s")))
+    return gaps.groupBy("equipment_id", "day").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min("s").alias("first_start"),
+        F.max("e").alias("last_end"),
+        (exact_sum(F.col("gap")).cast("double") / F.lit(60_000_000.0)).alias("idle"),
+        (F.max("gap").cast("double") / F.lit(60_000_000.0)).alias("longest_gap_minutes"),
+    ).select(
+        "equipment_id", "day", F.col("runs").cast("long"),
+        F.coalesce(F.col("idle"), F.lit(0.0)).alias("idle_minutes"),
+        "longest_gap_minutes", "first_start", "last_end",
+    )
+
+
 def equipment_peak_concurrency(logs: DataFrame) -> DataFrame:
     """Per machine, the most records running at one instant and the earliest such instant.
 

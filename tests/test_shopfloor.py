@@ -87,6 +87,32 @@ def test_peak_concurrency_matches_brute_force(spark):
         assert got == brute_peak(rows)
 
 
+def test_idle_gaps_match_brute_force(spark):
+    for seed in range(2):
+        rows = random_logs(20 + seed)
+        logs = spark.createDataFrame(rows, SCHEMAS["operation_logs"])
+        got = {(r.equipment_id, r.day): (r.runs, round(r.idle_minutes, 6), r.longest_gap_minutes)
+               for r in SF.equipment_idle_gaps(logs).collect()}
+        busy = brute_busy(rows)
+        assert set(got) == set(busy)
+        for key, (runs, idle, longest) in got.items():
+            day_start = dt.datetime.combine(key[1], dt.time())
+            pieces = sorted(
+                (max(r[4], day_start), min(r[5], day_start + dt.timedelta(days=1)))
+                for r in valid(rows) if r[2] == key[0] and r[4] < day_start + dt.timedelta(days=1) and r[5] > day_start
+            )
+            merged = []
+            for s, e in pieces:
+                if merged and s <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], e)
+                else:
+                    merged.append([s, e])
+            gaps = [(b[0] - a[1]).total_seconds() / 60 for a, b in zip(merged, merged[1:])]
+            assert runs == len(merged)
+            assert idle == round(sum(gaps), 6)
+            assert longest == (max(gaps) if gaps else None)
+
+
 def test_touching_intervals_do_not_overlap(spark):
     rows = [(1, 1, 5, 1, T0, T0 + dt.timedelta(hours=1), "DONE", None),
             (2, 1, 5, 1, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2), "DONE", None),
