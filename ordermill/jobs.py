@@ -331,6 +331,10 @@ def referential_integrity_report(spark, root):
     return P.referential_integrity_report(_t(spark, root))
 
 
+def wip_cost_by_order_learned(spark, root):
+    return P.wip_cost_by_order_learned(_t(spark, root), RATE)
+
+
 def step_duration_estimate(spark, root):
     return P.step_duration_estimate(_t(spark, root))
 

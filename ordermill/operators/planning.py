@@ -242,3 +242,40 @@ def step_duration_estimate(t, min_samples: int = 5) -> DataFrame:
     finished steps, to replace planned or default minutes in costing."""
     open_ = t.route_steps.where(F.col("status").isNotNull() & (F.col("status") != "DONE"))
     return estimate_step_minutes(open_, t.operations, step_duration_model(t), min_samples)
+
+
+def wip_cost_by_order_learned(t, rate: int = 1500, min_samples: int = 5) -> DataFrame:
+    """Work-in-progress cost per active order with learned step durations.
+
+    Same orders and steps as `reports.wip_cost_by_order`, but each open step counts
+    its estimate from `step_duration_estimate` (0 when nothing is known) instead of
+    its planned or default minutes. Minutes stay fractional; hours are rounded to
+    two decimals and cost to a whole number, half away from zero.
+    """
+    est = step_duration_estimate(t, min_samples).select("route_step_id", "estimated_minutes")
+    ops = t.operations.select(F.col("id").alias("operation_id"))
+    minutes = F.when(F.col("status") != "DONE", F.coalesce(F.col("estimated_minutes"), F.lit(0.0)))
+    per_item = (
+        t.route_steps.join(ops, "operation_id")
+        .withColumnRenamed("id", "route_step_id")
+        .join(est, "route_step_id", "left")
+        .groupBy("order_item_id")
+        .agg(F.sum(minutes).alias("minutes"))
+    )
+    active = t.shop_orders.where(F.col("status").isin("PLANNED", "IN_PROGRESS")).select(
+        F.col("id").alias("order_id")
+    )
+    items = t.order_items.select(F.col("id").alias("order_item_id"), "order_id").join(active, "order_id", "left_semi")
+    m = F.col("remaining_minutes")
+    return (
+        per_item.join(items, "order_item_id")
+        .groupBy("order_id")
+        .agg(F.sum("minutes").alias("remaining_minutes"))
+        .select(
+            "order_id", "remaining_minutes",
+            F.round(m / 60.0, 2).alias("remaining_hours"),
+            F.lit(int(rate)).cast("int").alias("rate_rub_per_hour"),
+            F.round(m * F.lit(float(rate)) / 60.0, 0).cast("long").alias("cost_rub"),
+        )
+        .orderBy(F.col("cost_rub").desc_nulls_first(), "order_id")
+    )

@@ -33,3 +33,16 @@ def test_estimate_covers_every_open_step(spark, data_dir):
     open_steps = t.route_steps.where(F.col("status").isNotNull() & (F.col("status") != "DONE"))
     assert est.count() == open_steps.count()
     assert est.where(F.col("estimated_minutes").isNull() & (F.col("basis") != "none")).count() == 0
+
+
+def test_learned_cost_without_samples_equals_planned_cost(spark, data_dir):
+    from ordermill.operators import reports as R
+
+    t = load_tables(spark, f"{data_dir}/sf0.01")
+    planned = {r.order_id: (r.remaining_minutes, r.remaining_hours, r.nzp_cost_rub)
+               for r in R.wip_cost_by_order(t).collect()}
+    learned = {r.order_id: (None if r.remaining_minutes is None else int(r.remaining_minutes),
+                            r.remaining_hours, r.cost_rub)
+               for r in P.wip_cost_by_order_learned(t, min_samples=10**9).collect()}
+    assert learned == planned
+    assert P.wip_cost_by_order_learned(t).count() == len(planned)
