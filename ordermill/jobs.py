@@ -257,6 +257,10 @@ def status_transition_counts(spark, root):
     return H.status_transition_counts(_t(spark, root).order_status_history)
 
 
+def status_dwell_hours(spark, root):
+    return H.status_dwell_hours(_t(spark, root).order_status_history)
+
+
 def order_status_as_of(spark, root):
     return H.order_status_as_of(_t(spark, root).order_status_history, AS_OF)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.exprs import hours_between, micros_between, ts_literal
+from ordermill.functions.exprs import exact_sum, hours_between, micros_between, ts_literal
 from ordermill.functions.positions import with_position
 
 HISTORY_COLUMNS = ["order_id", "status", "changed_at", "changed_by", "comment"]
@@ -20,22 +20,27 @@ def status_history_dedup(history: DataFrame) -> DataFrame:
     return history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def status_transition_counts(history: DataFrame) -> DataFrame:
-    """How often orders move from one status to the next, over distinct history rows.
+def history_sequence(history: DataFrame) -> DataFrame:
+    """Distinct history rows with their global position in (order_id, changed_at,
+    status) order: (pos, order_id, status, changed_at).
 
-    Each row's predecessor is found by sorting all rows globally by (order_id,
-    changed_at, status, ...) and joining every row to the one at the previous
-    position. Unlike a window per order, this spreads an order with a very long
-    history over many tasks.
+    Sorting all rows globally and numbering them lets a row's neighbour be found by
+    an equi-join on position; unlike a window per order, this spreads an order with
+    a very long history over many tasks. Rows tied on (order_id, changed_at, status)
+    are interchangeable for every use here; a hash of the remaining columns keeps
+    long comments out of the sort key.
     """
     rows = history.select(*HISTORY_COLUMNS).distinct()
-    # Rows tied on (order_id, changed_at, status) yield the same transitions in any
-    # order; a hash of the remaining columns keeps long comments out of the sort key.
     order = [
         F.col("order_id"), F.col("changed_at"), F.col("status"),
         F.xxhash64(F.col("changed_by"), F.col("comment")),
     ]
-    ranked = with_position(rows, order).select("pos", "order_id", "status")
+    return with_position(rows, order).select("pos", "order_id", "status", "changed_at")
+
+
+def status_transition_counts(history: DataFrame) -> DataFrame:
+    """How often orders move from one status to the next, over distinct history rows."""
+    ranked = history_sequence(history)
     prev = ranked.select(
         (F.col("pos") + 1).alias("pos"), F.col("order_id").alias("p_order"),
         F.col("status").alias("p_status"),
@@ -50,6 +55,31 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def status_dwell_hours(history: DataFrame) -> DataFrame:
+    """Hours orders spend in each status before their next recorded change.
+
+    Over distinct history rows in (changed_at, status) order per order, every row
+    followed by another row of the same order is one stay in its status, lasting
+    until that next row's changed_at. One row per status: stays, orders, total,
+    mean and longest hours (exact sums of microseconds).
+    """
+    ranked = history_sequence(history)
+    nxt = ranked.select(
+        (F.col("pos") - 1).alias("pos"), F.col("order_id").alias("n_order"),
+        F.col("changed_at").alias("n_changed_at"),
+    )
+    stays = ranked.join(nxt, "pos").where(F.col("n_order") == F.col("order_id")).select(
+        "order_id", "status", micros_between(F.col("changed_at"), F.col("n_changed_at")).alias("us")
+    )
+    return stays.groupBy("status").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_distinct("order_id").alias("orders"),
+        (exact_sum(F.col("us")).cast("double") / F.lit(3_600_000_000.0)).alias("total_hours"),
+        (exact_sum(F.col("us")).cast("double") / F.count(F.lit(1)).cast("double") / F.lit(3_600_000_000.0)).alias("avg_hours"),
+        (F.max("us").cast("double") / F.lit(3_600_000_000.0)).alias("max_hours"),
+    )
+
+
 def order_status_as_of(history: DataFrame, at) -> DataFrame:
     """Each order's status at moment `at`: the status of its latest change at or
     before `at`; NULL and ambiguous when different statuses share that moment.
