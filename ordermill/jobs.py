@@ -274,6 +274,10 @@ def equipment_daily_busy_minutes(spark, root):
     return SF.equipment_daily_busy_minutes(_t(spark, root).operation_logs)
 
 
+def operator_daily_busy_minutes(spark, root):
+    return SF.operator_daily_busy_minutes(_t(spark, root).operation_logs)
+
+
 def equipment_idle_gaps(spark, root):
     return SF.equipment_idle_gaps(_t(spark, root).operation_logs)
 

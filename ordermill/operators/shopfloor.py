@@ -32,45 +32,54 @@ def interval_micros() -> "F.Column":
     return F.when(valid_interval(), micros_between(F.col("started_at"), F.col("finished_at")))
 
 
-def daily_busy_runs(logs: DataFrame) -> DataFrame:
-    """Busy runs per machine and UTC day: (equipment_id, day, run, s, e, n).
+def daily_busy_runs(logs: DataFrame, key: str = "equipment_id") -> DataFrame:
+    """Busy runs per `key` (machine or operator) and UTC day: (key, day, run, s, e, n).
 
-    Intervals are split at midnight; within one (machine, day) the sorted intervals
+    Intervals are split at midnight; within one (key, day) the sorted intervals
     are merged by comparing each start with the running maximum of earlier ends, so
     overlapping or touching records form one run.
     """
-    iv = logs.where(F.col("equipment_id").isNotNull() & valid_interval()).select(
-        "equipment_id", "started_at", "finished_at"
-    )
+    iv = logs.where(F.col(key).isNotNull() & valid_interval()).select(key, "started_at", "finished_at")
     last_day = F.to_date(F.col("finished_at") - F.expr("INTERVAL 1 MICROSECOND"))
     pieces = iv.select(
-        "equipment_id", "started_at", "finished_at",
+        key, "started_at", "finished_at",
         F.explode(F.sequence(F.to_date("started_at"), last_day, _day())).alias("day"),
     )
     day_start = F.col("day").cast("timestamp_ntz")
     pieces = pieces.select(
-        "equipment_id", "day",
+        key, "day",
         F.greatest(F.col("started_at"), day_start).alias("s"),
         F.least(F.col("finished_at"), day_start + _day()).alias("e"),
     )
-    w = Window.partitionBy("equipment_id", "day").orderBy("s", "e")
+    w = Window.partitionBy(key, "day").orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn(
         "new_run", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0)
     ).withColumn("run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return marked.groupBy("equipment_id", "day", "run").agg(
+    return marked.groupBy(key, "day", "run").agg(
         F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("n")
     )
 
 
-def equipment_daily_busy_minutes(logs: DataFrame) -> DataFrame:
-    """Minutes each machine was busy per UTC day, overlapping records counted once."""
-    return daily_busy_runs(logs).groupBy("equipment_id", "day").agg(
+def daily_busy_minutes(logs: DataFrame, key: str) -> DataFrame:
+    """Busy minutes per `key` and UTC day, overlapping records counted once."""
+    return daily_busy_runs(logs, key).groupBy(key, "day").agg(
         (exact_sum(micros_between(F.col("s"), F.col("e"))).cast("double") / F.lit(60_000_000.0)).alias("busy_minutes"),
         F.sum("n").cast("long").alias("logs"),
     )
 
 
+def equipment_daily_busy_minutes(logs: DataFrame) -> DataFrame:
+    """Minutes each machine was busy per UTC day, overlapping records counted once."""
+    return daily_busy_minutes(logs, "equipment_id")
+
+
+def operator_daily_busy_minutes(logs: DataFrame) -> DataFrame:
+    """Minutes each operator was busy per UTC day: the union of their record
+    intervals, so parallel records on several machines count once."""
+    return daily_busy_minutes(logs, "operator_id")
+
+
 def equipment_idle_gaps(logs: DataFrame) -> DataFrame:
     """Idle time between busy runs per machine and UTC day, for maintenance windows.
 
