@@ -51,6 +51,16 @@ def test_positions_are_global_across_partitions(spark):
     assert got == [(k, k + 1) for k in range(5000)]
 
 
+def test_positions_with_one_shared_sort_key(spark):
+    from pyspark.sql import functions as F
+
+    from ordermill.functions.positions import with_position
+
+    df = spark.range(0, 3000).select(F.lit("same").alias("name"), (F.col("id") * 7 % 3000).alias("id"))
+    rows = with_position(df, [F.col("name"), F.col("id")], partitions=6).collect()
+    assert sorted((r.id, r.pos) for r in rows) == [(i, i + 1) for i in range(3000)]
+
+
 def test_timeline_counts_sum_to_search_size(spark):
     orders = shop(spark).shop_orders
     rows = [tuple(r) for r in S.orders_timeline(orders).collect()]

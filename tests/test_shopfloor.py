@@ -113,6 +113,20 @@ def test_idle_gaps_match_brute_force(spark):
             assert longest == (max(gaps) if gaps else None)
 
 
+def test_hot_machine(spark):
+    """One machine holds over a third of all records (invented data)."""
+    rows = random_logs(42, 200)
+    rows = [r if i % 5 else (r[0], r[1], 9, *r[3:]) for i, r in enumerate(rows)]
+    rows += [(1000 + i, 0, 9, 1, T0 + dt.timedelta(minutes=13 * i), T0 + dt.timedelta(minutes=13 * i + 40), "DONE", None)
+             for i in range(120)]
+    logs = spark.createDataFrame(rows, SCHEMAS["operation_logs"])
+    busy = {(r.equipment_id, r.day): (round(r.busy_minutes, 6), r.logs)
+            for r in SF.equipment_daily_busy_minutes(logs).collect()}
+    assert busy == brute_busy(rows)
+    peak = {r.equipment_id: (r.peak, r.peak_at) for r in SF.equipment_peak_concurrency(logs).collect()}
+    assert peak == brute_peak(rows)
+
+
 def test_touching_intervals_do_not_overlap(spark):
     rows = [(1, 1, 5, 1, T0, T0 + dt.timedelta(hours=1), "DONE", None),
             (2, 1, 5, 1, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2), "DONE", None),
