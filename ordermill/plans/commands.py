@@ -23,7 +23,9 @@ from ordermill.sources.schemas import (
 def parsed_log(api: DataFrame, *routes: str) -> DataFrame:
     """The requests of `routes` (all when none given) parsed once and materialised in
     the shared checkpoint folder, so each output of a job reads typed rows instead of
-    parsing bodies again; the checkpoint also cuts the lineage back to the raw log."""
+    parsing bodies again; the checkpoint also cuts the lineage back to the raw log.
+    (Measured on the full replay: faster than keeping the parsed rows cached, since
+    every later plan starts from a plain scan of the checkpoint.)"""
     if routes:
         api = api.where(F.col("route").isin(*routes))
     return C.parse_request_log(api).checkpoint(eager=True)
