@@ -3,7 +3,7 @@ retried submissions and a per-route summary of the request log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
@@ -45,7 +45,7 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def lenient_outcome() -> "F.Column":
+def lenient_outcome() -> Column:
     """The service's rule over body columns from `with_body_fields`: malformed, else
     missing_field without name or tel, else ok."""
     return (
@@ -99,7 +99,7 @@ def normalize_order_requests(requests: DataFrame) -> DataFrame:
     return b.where(J.is_object()).select("seq", *normalized_columns())
 
 
-def body_digest(body: "F.Column") -> "F.Column":
+def body_digest(body: Column) -> Column:
     return F.sha2(body, 256)
 
 

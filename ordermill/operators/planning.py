@@ -4,7 +4,7 @@ learned estimate of step durations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.exprs import exact_sum, hours_one_decimal, micros_between, ts_literal
@@ -55,7 +55,7 @@ def order_route_progress(t) -> DataFrame:
     )
 
 
-def _open_order() -> "F.Column":
+def _open_order() -> Column:
     return F.col("status").isNotNull() & ~F.col("status").isin(*CLOSED_STATUSES)
 
 

@@ -9,7 +9,7 @@ choice; large tables are aggregated before they are joined wherever the result a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.exprs import (
@@ -286,7 +286,7 @@ def overdue_steps(t, as_of) -> DataFrame:
     )
 
 
-def _open_minutes(steps: DataFrame) -> "F.Column":
+def _open_minutes() -> Column:
     """Planned minutes, else the operation's default, else 0, for unfinished steps."""
     return F.when(
         F.col("status") != "DONE",
@@ -304,7 +304,7 @@ def wip_cost_by_order(t, rate: int = DEFAULT_RATE) -> DataFrame:
     per_item = (
         t.route_steps.join(ops, "operation_id")
         .groupBy("order_item_id")
-        .agg(F.sum(_open_minutes(t.route_steps)).alias("minutes"))
+        .agg(F.sum(_open_minutes()).alias("minutes"))
     )
     active = t.shop_orders.where(F.col("status").isin(*ACTIVE_STATUSES)).select(
         F.col("id").alias("order_id")
@@ -333,7 +333,7 @@ def wip_cost_by_workshop(t, rate: int = DEFAULT_RATE) -> DataFrame:
     per_id = (
         t.route_steps.join(ops, "operation_id")
         .groupBy("workshop_id")
-        .agg(F.sum(_open_minutes(t.route_steps)).alias("minutes"))
+        .agg(F.sum(_open_minutes()).alias("minutes"))
     )
     minutes = F.col("wip_minutes")
     return (

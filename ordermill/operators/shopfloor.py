@@ -8,7 +8,7 @@ machine that carries a large share of all records is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.exprs import exact_sum, micros_between
@@ -23,12 +23,12 @@ def _day():
 
 
 
-def valid_interval() -> "F.Column":
+def valid_interval() -> Column:
     s, f = F.col("started_at"), F.col("finished_at")
     return s.isNotNull() & f.isNotNull() & (f > s)
 
 
-def interval_micros() -> "F.Column":
+def interval_micros() -> Column:
     return F.when(valid_interval(), micros_between(F.col("started_at"), F.col("finished_at")))
 
 
