@@ -4,6 +4,7 @@ and keyed tables merged batch by batch."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.sources import fs
 from ordermill.sources.schemas import SCHEMAS
@@ -48,27 +49,25 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
-def merge_by_key(updates: DataFrame, root: str, batch_id: int, keys: list[str]) -> bool:
-    """Commit version `batch_id` of a keyed table: the previous version with the rows
-    in `updates` replacing those with the same keys. Returns False (and writes nothing)
-    when that version is already committed, so a replayed batch is not applied twice."""
-    spark = updates.sparkSession
-    target = batch_path(root, batch_id)
-    if fs.exists(spark, target):
-        return False
-    prev_path = latest_before(spark, root, batch_id)
-    merged = updates
-    if prev_path is not None:
-        prev = spark.read.schema(updates.schema).parquet(prev_path)
-        merged = prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    return fs.write_once(merged, target)
-
-
-def read_table_version(spark: SparkSession, root: str, schema) -> DataFrame:
-    path = latest(spark, root)
-    if path is None:
+def commit_changes(changes: DataFrame, root: str, batch_id: int) -> bool:
+    """Commit the rows a micro-batch changed (update-mode output: each changed key
+    with its full current value) as folder `batch_id` of a keyed table. Only the
+    changes are written, so a batch costs its own size, not the table's. Returns
+    False when that batch is already committed (a replayed batch writes nothing)."""
+    return fs.write_once(changes, batch_path(root, batch_id))
+
+
+def read_latest_by_key(spark: SparkSession, root: str, schema, keys: list[str]) -> DataFrame:
+    """The keyed table: for every key, its row from the newest committed batch
+    (a partial `max_by` aggregate over the batch folders)."""
+    if not committed_batches(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    rows = spark.read.schema(schema).parquet(root)
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id").cast("long")).alias("_row")
+    )
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
 
 def run(query, timeout_s: float | None = None):

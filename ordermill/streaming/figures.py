@@ -2,10 +2,10 @@
 and the dashboard record.
 
 Each job is a streaming aggregation whose state lives in Spark's checkpointed state
-store; in update mode each micro-batch yields only the keys it changed, which are
-merged into a versioned table (one committed version per batch). A restart resumes
-from the checkpoint, and a replayed batch whose version exists is skipped, so no
-row is counted twice.
+store; in update mode each micro-batch yields only the keys it changed, with their
+full current values, and commits just those rows as one batch folder. Readers take
+each key's row from the newest batch. A restart resumes from the checkpoint, and a
+replayed batch whose folder exists is skipped, so no row is counted twice.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from ordermill.sources.schemas import (
     ROUTE_ORDER_FORM,
     ROUTE_USER_DELETE,
 )
-from ordermill.streaming.common import merge_by_key, read_table_version, trigger_kwargs
+from ordermill.streaming.common import commit_changes, read_latest_by_key, trigger_kwargs
 
 MACHINE_COUNTS = T.StructType([
     T.StructField("equipment_id", T.LongType()), T.StructField("active_ops", T.LongType()),
@@ -43,12 +43,12 @@ FACTS = T.StructType([
 ])
 
 
-def _start(agg: DataFrame, root: str, keys: list[str], checkpoint: str, available_now: bool, interval):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, root, batch_id, keys)
+def _start(agg: DataFrame, root: str, checkpoint: str, available_now: bool, interval):
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        commit_changes(batch, root, batch_id)
 
     return (
-        agg.writeStream.outputMode("update").foreachBatch(merge)
+        agg.writeStream.outputMode("update").foreachBatch(commit)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_kwargs(available_now, interval))
         .start()
@@ -63,11 +63,11 @@ def start_equipment_load(logs: DataFrame, out_root: str, checkpoint: str,
     counts = machine_log_counts(logs).select(
         "equipment_id", F.col("active_ops").cast("long"), F.col("total_logs").cast("long")
     )
-    return _start(counts, f"{out_root}/machine_counts", ["equipment_id"], checkpoint, available_now, interval)
+    return _start(counts, f"{out_root}/machine_counts", checkpoint, available_now, interval)
 
 
 def equipment_load_now(spark: SparkSession, equipment: DataFrame, workshops: DataFrame, out_root: str) -> DataFrame:
-    counts = read_table_version(spark, f"{out_root}/machine_counts", MACHINE_COUNTS)
+    counts = read_latest_by_key(spark, f"{out_root}/machine_counts", MACHINE_COUNTS, ["equipment_id"])
     return equipment_load_from_counts(equipment, workshops, counts)
 
 
@@ -83,11 +83,11 @@ def start_intake_daily_counts(requests: DataFrame, out_root: str, checkpoint: st
         forms.groupBy(F.to_date("received_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(accepted).alias("accepted"))
     )
-    return _start(daily, f"{out_root}/daily", ["day"], checkpoint, available_now, interval)
+    return _start(daily, f"{out_root}/daily", checkpoint, available_now, interval)
 
 
 def intake_daily_counts_now(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_table_version(spark, f"{out_root}/daily", DAILY_COUNTS)
+    return read_latest_by_key(spark, f"{out_root}/daily", DAILY_COUNTS, ["day"])
 
 
 # --- dashboard over the command log ----------------------------------------------------
@@ -178,9 +178,9 @@ def dashboard_from_facts(orders: DataFrame, users: DataFrame, facts: DataFrame)
 def start_dashboard(requests: DataFrame, orders: DataFrame, users: DataFrame, out_root: str,
                     checkpoint: str, available_now: bool = True, interval: str | None = None):
     facts = command_facts(requests, orders, users)
-    return _start(facts, f"{out_root}/facts", ["fact_key"], checkpoint, available_now, interval)
+    return _start(facts, f"{out_root}/facts", checkpoint, available_now, interval)
 
 
 def dashboard_now(spark: SparkSession, orders: DataFrame, users: DataFrame, out_root: str) -> DataFrame:
-    facts = read_table_version(spark, f"{out_root}/facts", FACTS)
+    facts = read_latest_by_key(spark, f"{out_root}/facts", FACTS, ["fact_key"])
     return dashboard_from_facts(orders, users, facts)
