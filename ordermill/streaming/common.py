@@ -57,19 +57,50 @@ def commit_changes(changes: DataFrame, root: str, batch_id: int) -> bool:
     return fs.write_once(changes, batch_path(root, batch_id))
 
 
+def _compactions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(
+        int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, f"{root}/_compacted") if d.startswith("upto=")
+    )
+
+
 def read_latest_by_key(spark: SparkSession, root: str, schema, keys: list[str]) -> DataFrame:
     """The keyed table: for every key, its row from the newest committed batch
-    (a partial `max_by` aggregate over the batch folders)."""
-    if not committed_batches(spark, root):
-        return spark.createDataFrame([], schema)
+    (a partial `max_by` aggregate). Batches already folded into the newest
+    compaction are skipped by partition pruning on `batch_id`."""
     values = [c for c in schema.fieldNames() if c not in keys]
-    rows = spark.read.schema(schema).parquet(root)
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id").cast("long")).alias("_row")
-    )
+    done = _compactions(spark, root)
+    upto = done[-1] if done else -1
+    parts = []
+    if done:
+        parts.append(
+            spark.read.schema(schema).parquet(f"{root}/_compacted/upto={upto}")
+            .withColumn("batch_id", F.lit(upto).cast("long"))
+        )
+    if any(b > upto for b in committed_batches(spark, root)):
+        parts.append(
+            spark.read.schema(schema).parquet(root)
+            .withColumn("batch_id", F.col("batch_id").cast("long"))
+            .where(F.col("batch_id") > upto)
+        )
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
 
+def compact(spark: SparkSession, root: str, schema, keys: list[str]) -> int | None:
+    """Fold all committed batches of a keyed table into one snapshot,
+    `_compacted/upto=<newest batch>`, so later reads skip the folded batches.
+    Nothing is deleted; returns the batch id folded up to (None when empty)."""
+    batches = committed_batches(spark, root)
+    if not batches:
+        return None
+    table = read_latest_by_key(spark, root, schema, keys)
+    fs.write_once(table, f"{root}/_compacted/upto={batches[-1]}")
+    return batches[-1]
+
+
 def run(query, timeout_s: float | None = None):
     """Wait for a query started with an available-now trigger, re-raising its failure."""
     query.awaitTermination(timeout_s)

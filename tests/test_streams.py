@@ -120,3 +120,18 @@ def test_equipment_load_stream(spark, data_dir, scratch):
         run(SF.start_equipment_load(read_stream(spark, src, "operation_logs", 1), f"{scratch}/m", f"{scratch}/mc"))
     got = SF.equipment_load_now(spark, t.equipment, t.workshops, f"{scratch}/m")
     assert rows(got) == rows(R.equipment_load(t))
+    # Compacting changes nothing for readers, also after further batches.
+    from ordermill.streaming.common import compact
+
+    assert compact(spark, f"{scratch}/m/machine_counts", SF.MACHINE_COUNTS, ["equipment_id"]) is not None
+    assert rows(SF.equipment_load_now(spark, t.equipment, t.workshops, f"{scratch}/m")) == rows(R.equipment_load(t))
+    extra = f"{scratch}/logs_extra"
+    first50 = t.operation_logs.orderBy("id").limit(50)
+    first50.write.parquet(extra)
+    for f in os.listdir(extra):
+        if f.endswith(".parquet"):
+            shutil.copy(f"{extra}/{f}", f"{src}/again-{f}")
+    run(SF.start_equipment_load(read_stream(spark, src, "operation_logs", 1), f"{scratch}/m", f"{scratch}/mc"))
+    doubled = t.operation_logs.unionByName(first50)
+    expect = R.equipment_load(t.override(operation_logs=doubled))
+    assert rows(SF.equipment_load_now(spark, t.equipment, t.workshops, f"{scratch}/m")) == rows(expect)
