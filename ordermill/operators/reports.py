@@ -75,10 +75,11 @@ def step_context(t) -> DataFrame:
     )
 
 
-def production_route(t) -> DataFrame:
-    """Every step of every order line with its operation, workshop, status and plan."""
+def production_route(t, ctx: DataFrame | None = None) -> DataFrame:
+    """Every step of every order line with its operation, workshop, status and plan.
+    `ctx` may pass a ready `step_context(t)` shared by several reports."""
     return (
-        step_context(t)
+        (ctx if ctx is not None else step_context(t))
         .orderBy("order_id", "item_id", "step_no", "route_step_id")
         .select(
             "order_id", "item_id", "product", "step_no", "operation", "workshop",
@@ -88,9 +89,9 @@ def production_route(t) -> DataFrame:
     )
 
 
-def operation_history(t) -> DataFrame:
+def operation_history(t, ctx: DataFrame | None = None) -> DataFrame:
     """Every recorded attempt at a step: machine, operator, times and result."""
-    steps = step_context(t).select("route_step_id", "order_id", "product", "step_no", "operation")
+    steps = (ctx if ctx is not None else step_context(t)).select("route_step_id", "order_id", "product", "step_no", "operation")
     equipment = t.equipment.select(F.col("id").alias("equipment_id"), F.col("name").alias("equipment"))
     users = t.users.select(F.col("id").alias("operator_id"), F.col("full_name").alias("operator"))
     return (
@@ -105,10 +106,10 @@ def operation_history(t) -> DataFrame:
     )
 
 
-def open_steps(t) -> DataFrame:
+def open_steps(t, ctx: DataFrame | None = None) -> DataFrame:
     """Every running or planned step of each order, running steps first."""
     return (
-        step_context(t)
+        (ctx if ctx is not None else step_context(t))
         .where(F.col("status").isin("IN_PROGRESS", "PLANNED"))
         .orderBy(
             "order_id", F.col("product").asc_nulls_last(),
@@ -264,11 +265,11 @@ def top_products(t) -> DataFrame:
     )
 
 
-def overdue_steps(t, as_of) -> DataFrame:
+def overdue_steps(t, as_of, ctx: DataFrame | None = None) -> DataFrame:
     """Unfinished steps planned to finish before `as_of`, with hours of delay."""
     now = ts_literal(as_of)
     return (
-        step_context(t)
+        (ctx if ctx is not None else step_context(t))
         .where(
             F.col("planned_finish").isNotNull()
             & (F.col("planned_finish") < now)
