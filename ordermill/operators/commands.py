@@ -304,19 +304,20 @@ def command_log_replay(api: DataFrame, orders: DataFrame, users: DataFrame):
     )
 
     outcomes = (
-        updates.select("seq", "outcome")
-        .unionByName(deletes.select("seq", F.when(F.col("first"), "ok").otherwise("not_found").alias("outcome")))
-        .unionByName(intake_out.select("seq", "outcome"))
-        .unionByName(create_out.select("seq", "outcome"))
-        .unionByName(udel.select("seq", udel_out.alias("outcome")))
+        updates.select("seq", F.lit(ROUTE_STATUS_UPDATE).alias("route"), "outcome")
+        .unionByName(deletes.select(
+            "seq", F.lit(ROUTE_ORDER_DELETE).alias("route"),
+            F.when(F.col("first"), "ok").otherwise("not_found").alias("outcome"),
+        ))
+        .unionByName(intake_out.select("seq", F.lit(ROUTE_ORDER_FORM).alias("route"), "outcome"))
+        .unionByName(create_out.select("seq", F.lit(ROUTE_USER_CREATE).alias("route"), "outcome"))
+        .unionByName(udel.select("seq", F.lit(ROUTE_USER_DELETE).alias("route"), udel_out.alias("outcome")))
     )
     known = (ROUTE_ORDER_FORM, ROUTE_STATUS_UPDATE, ROUTE_ORDER_DELETE, ROUTE_USER_CREATE, ROUTE_USER_DELETE)
     unknown = api.where(~F.col("route").isin(*known) | F.col("route").isNull()).select(
-        "seq", F.lit("unknown_route").alias("outcome")
-    )
-    outcomes = outcomes.unionByName(unknown).join(api.select("seq", "route"), "seq").select(
-        "seq", "route", "outcome"
+        "seq", "route", F.lit("unknown_route").alias("outcome")
     )
+    outcomes = outcomes.unionByName(unknown)
 
     kept = orders.join(deleted_at.select(F.col("order_id").alias("id")), "id", "left_anti")
     final_orders = apply_order_updates(
