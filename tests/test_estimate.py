@@ -1,4 +1,4 @@
-"""The learned step-duration estimate, judged on steps held out of training."""
+"""The learned step-duration estimate, measured on steps held out of training."""
 
 from pyspark.sql import functions as F
 
