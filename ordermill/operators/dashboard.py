@@ -121,8 +121,12 @@ def list_users(users: DataFrame) -> DataFrame:
 
 
 def lookup_users(users: DataFrame, names: DataFrame) -> DataFrame:
-    """Accounts whose username equals one of `names.username` exactly (each once)."""
-    wanted = names.select("username").where(F.col("username").isNotNull())
+    """Accounts whose username equals one of `names.username` exactly (each once).
+
+    Requested names are made distinct first (a partial aggregate), so a name asked
+    for very many times is one row on the side of the semi join that cannot be split.
+    """
+    wanted = names.select("username").where(F.col("username").isNotNull()).distinct()
     return users.join(wanted, "username", "left_semi").select("id", "username", "role")
 
 
