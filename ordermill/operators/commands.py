@@ -185,9 +185,13 @@ def order_id_base(api: DataFrame, orders: DataFrame) -> Column:
     return id_base((orders, "id"), (api, "order_id"))
 
 
-def order_intake_batch(api: DataFrame, orders: DataFrame):
-    """Turn order-form requests into new orders appended to the orders table."""
-    outcomes, new_orders = order_intake(api, order_id_base(api, orders))
+def order_intake_batch(api: DataFrame, orders: DataFrame, base: Column | None = None):
+    """Turn order-form requests into new orders appended to the orders table.
+
+    New ids are `base` + seq; `base` defaults to the largest order id of `orders`
+    and of `api`, so pass it explicitly when `api` holds only some routes."""
+    base = order_id_base(api, orders) if base is None else base
+    outcomes, new_orders = order_intake(api, base)
     return outcomes, orders.select(*ORDER_COLUMNS).unionByName(new_orders)
 
 
@@ -232,13 +236,17 @@ def _user_create_result(req: DataFrame, ok_marks: DataFrame, base: Column):
     return outcomes, new_users
 
 
-def user_create_batch(api: DataFrame, users: DataFrame):
-    """Create accounts in seq order; a taken or earlier-created username is a duplicate."""
+def user_create_batch(api: DataFrame, users: DataFrame, base: Column | None = None):
+    """Create accounts in seq order; a taken or earlier-created username is a duplicate.
+
+    New ids are `base` + seq; `base` defaults to the largest user id of `users` and
+    of `api`, so pass it explicitly when `api` holds only some routes."""
     req = user_create_requests(api)
     taken = users.select("username", F.lit(True).alias("taken"))
     valid = req.where(F.col("body_outcome").isNull()).join(taken, "username", "left_anti")
     firsts = _first_per_key(valid, "username", "first")
-    outcomes, new_users = _user_create_result(req, firsts, user_id_base(api, users))
+    base = user_id_base(api, users) if base is None else base
+    outcomes, new_users = _user_create_result(req, firsts, base)
     return outcomes, users.select(*USER_COLUMNS).unionByName(new_users)
 
 

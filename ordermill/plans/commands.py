@@ -59,12 +59,16 @@ def run_order_delete_batch(api: DataFrame, orders: DataFrame, out_root: str):
 
 
 def run_order_intake_batch(api: DataFrame, orders: DataFrame, out_root: str):
-    outcomes, snapshot = C.order_intake_batch(parsed_log(api, ROUTE_ORDER_FORM), orders)
+    # Ids are based on the whole log: other routes name order ids too.
+    base = C.order_id_base(api, orders)
+    outcomes, snapshot = C.order_intake_batch(parsed_log(api, ROUTE_ORDER_FORM), orders, base)
     return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/orders", "shop_orders"))
 
 
 def run_user_create_batch(api: DataFrame, users: DataFrame, out_root: str):
-    outcomes, snapshot = C.user_create_batch(parsed_log(api, ROUTE_USER_CREATE), users)
+    # Ids are based on the whole log: other routes name user ids too.
+    base = C.user_id_base(api, users)
+    outcomes, snapshot = C.user_create_batch(parsed_log(api, ROUTE_USER_CREATE), users, base)
     return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/users", "users"))
 
 
