@@ -104,12 +104,14 @@ def equipment_idle_gaps(logs: DataFrame) -> DataFrame:
     )
 
 
-def equipment_peak_concurrency(logs: DataFrame) -> DataFrame:
+def equipment_peak_concurrency(logs: DataFrame, bucket: str = "hour") -> DataFrame:
     """Per machine, the most records running at one instant and the earliest such instant.
 
     Starts count +1 and ends -1 (ends first at equal times, as intervals are half
-    open). The running count is computed per (machine, day) from a carried-in count:
-    the net of all earlier days, summed over a per-machine series of days.
+    open). The running count is computed per (machine, time bucket) from a
+    carried-in count: the net of all earlier buckets, summed over a per-machine
+    series of buckets. Hour buckets spread even a burst on one busy machine over
+    many tasks; the carried-in series has one row per busy bucket.
     """
     iv = logs.where(F.col("equipment_id").isNotNull() & valid_interval())
     events = iv.select(
@@ -120,23 +122,23 @@ def equipment_peak_concurrency(logs: DataFrame) -> DataFrame:
                 F.struct(F.col("finished_at").alias("ts"), F.lit(-1).alias("delta")),
             )
         ).alias("ev"),
-    ).select("equipment_id", "ev.ts", "ev.delta", F.to_date("ev.ts").alias("day"))
-    per_day = events.groupBy("equipment_id", "day").agg(F.sum("delta").alias("net"))
-    carry = per_day.select(
-        "equipment_id", "day",
+    ).select("equipment_id", "ev.ts", "ev.delta", F.date_trunc(bucket, "ev.ts").alias("bucket"))
+    per_bucket = events.groupBy("equipment_id", "bucket").agg(F.sum("delta").alias("net"))
+    carry = per_bucket.select(
+        "equipment_id", "bucket",
         F.coalesce(
             F.sum("net").over(
-                Window.partitionBy("equipment_id").orderBy("day")
+                Window.partitionBy("equipment_id").orderBy("bucket")
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("carry"),
     )
     w = (
-        Window.partitionBy("equipment_id", "day").orderBy("ts", "delta")
+        Window.partitionBy("equipment_id", "bucket").orderBy("ts", "delta")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    running = events.join(carry, ["equipment_id", "day"]).select(
+    running = events.join(carry, ["equipment_id", "bucket"]).select(
         "equipment_id", "ts", (F.col("carry") + F.sum("delta").over(w)).alias("running")
     )
     return running.groupBy("equipment_id").agg(
