@@ -39,7 +39,8 @@ def _commit_all(*items):
     plan, so they run in turn rather than as competing concurrent jobs.
     """
     for df, path, _ in items:
-        fs.write_once(df, path)
+        if not fs.write_once(df, path):
+            raise FileExistsError(f"{path} already exists; give each run a fresh output folder")
     spark = items[0][0].sparkSession
     return tuple(
         spark.read.schema(SCHEMAS[table] if table else df.schema).parquet(path) for df, path, table in items
@@ -50,19 +51,19 @@ def run_status_update_batch(api: DataFrame, orders: DataFrame, out_root: str):
     # A status change carries a one-field body: parsing it again for the second
     # output is cheaper than materialising the parsed requests.
     outcomes, snapshot = C.status_update_batch(api, orders)
-    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/orders", "shop_orders"))
+    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/shop_orders", "shop_orders"))
 
 
 def run_order_delete_batch(api: DataFrame, orders: DataFrame, out_root: str):
     outcomes, snapshot = C.order_delete_batch(api, orders)
-    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/orders", "shop_orders"))
+    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/shop_orders", "shop_orders"))
 
 
 def run_order_intake_batch(api: DataFrame, orders: DataFrame, out_root: str):
     # Ids are based on the whole log: other routes name order ids too.
     base = C.order_id_base(api, orders)
     outcomes, snapshot = C.order_intake_batch(parsed_log(api, ROUTE_ORDER_FORM), orders, base)
-    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/orders", "shop_orders"))
+    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/shop_orders", "shop_orders"))
 
 
 def run_user_create_batch(api: DataFrame, users: DataFrame, out_root: str):
@@ -81,6 +82,6 @@ def run_command_log_replay(api: DataFrame, orders: DataFrame, users: DataFrame,
     outcomes, final_orders, final_users = C.command_log_replay(parsed_log(api), orders, users)
     return _commit_all(
         (outcomes, f"{out_root}/outcomes", None),
-        (final_orders, f"{out_root}/orders", "shop_orders"),
+        (final_orders, f"{out_root}/shop_orders", "shop_orders"),
         (final_users, f"{out_root}/users", "users"),
     )

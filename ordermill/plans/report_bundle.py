@@ -57,7 +57,9 @@ def report_bundle_export(t, as_of, out_root: str, rate: int = R.DEFAULT_RATE,
     spark = t.spark
     frames = report_frames(t, as_of, rate, f"{out_root}/_order_stats")
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(lambda name: fs.write_once(frames[name], f"{out_root}/{name}"), REPORTS))
+        written = list(pool.map(lambda name: fs.write_once(frames[name], f"{out_root}/{name}"), REPORTS))
+    if not all(written):
+        raise FileExistsError(f"{out_root} already holds reports; give each run a fresh output folder")
     counts = None
     for name in REPORTS:
         c = spark.read.parquet(f"{out_root}/{name}").agg(
