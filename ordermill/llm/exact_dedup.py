@@ -24,7 +24,8 @@ def _frequent_hashes(rows: DataFrame, counters: int) -> DataFrame:
     partial = rows.groupBy((F.spark_partition_id() % 64).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(hash, {counters})").alias("summary")
     )
-    merged = partial.agg(
+    # Grouped by a constant: the sketch functions reject a task without rows otherwise.
+    merged = partial.groupBy(F.lit(0)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {counters})").alias("top")
     )
     return merged.select(F.explode("top.item").alias("hash"))
@@ -51,8 +52,7 @@ def exact_duplicates(
 
     best = F.max(F.struct("doc_id", "row"))
     total = rows.count()
-    # The sketch functions reject a table without rows, which has no frequent digest anyway.
-    candidates = F.broadcast(_frequent_hashes(rows, counters) if total else rows.select("hash"))
+    candidates = F.broadcast(_frequent_hashes(rows, counters))
     winners = (
         rows.join(candidates, "hash", "left_semi")
         .groupBy("digest")
