@@ -25,7 +25,7 @@ def _frequent_hashes(rows: DataFrame, counters: int) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(hash, {counters})").alias("summary")
     )
     # Grouped by a constant: the sketch functions reject a task without rows otherwise.
-    merged = partial.groupBy(F.lit(0)).agg(
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {counters})").alias("top")
     )
     return merged.select(F.explode("top.item").alias("hash"))
