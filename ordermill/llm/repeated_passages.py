@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import array_folder, by_shard, load, save, shard_count, shard_of
+from ordermill.llm.arrays import array_folder, by_shard, load, merge_counts, save, shard_count, shard_of
 
 ANCHOR = 64
 CHUNK = 2 << 20        # bytes of text hashed at once
@@ -175,29 +175,38 @@ def _classify(texts: DataFrame, folder: str, shards: int, length: int) -> None:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, s in _chunks(batch["text"], length):
-                content, at, n = np.unique(s.content, return_index=True, return_counts=True)
-                anchor = s.anchor[at]
-                yield pd.DataFrame({"shard": shard_of(anchor, shards), "anchor": anchor.view(np.int64), "content": content.view(np.int64), "n": np.minimum(n, 2)})
+                content, n = np.unique(s.content, return_counts=True)
+                yield rows_of(content, np.minimum(n, 2), False)
+                # Two different stretches show that an anchor is shared; more need not travel.
+                order = np.lexsort((s.content, s.anchor))
+                anchor, content = s.anchor[order], s.content[order]
+                edge = np.r_[True, anchor[1:] != anchor[:-1], True]
+                ends = np.unique(np.r_[np.flatnonzero(edge[:-1]), np.flatnonzero(edge[1:])])
+                yield rows_of(anchor[ends], content[ends].view(np.int64), True)
+
+    def rows_of(keys: np.ndarray, values: np.ndarray, anchors: bool) -> pd.DataFrame:
+        return pd.DataFrame({"shard": shard_of(keys, shards), "key": keys.view(np.int64), "value": values, "anchors": anchors})
 
     def store(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
-        totals = rows.groupby(["anchor", "content"], sort=False)["n"].sum().reset_index()
-        anchors, n = np.unique(totals["anchor"].to_numpy().view(np.uint64), return_counts=True)
-        save(folder, "whole", shard, np.sort(totals["content"].to_numpy()[totals["n"] > 1].view(np.uint64)))
+        seen = rows[~rows["anchors"]]
+        content, n = merge_counts(seen["key"].to_numpy().view(np.uint64), seen["value"].to_numpy())
+        save(folder, "whole", shard, content[n > 1])
+        different = rows[rows["anchors"]].drop_duplicates(["key", "value"])
+        anchors, n = np.unique(different["key"].to_numpy().view(np.uint64), return_counts=True)
         save(folder, "shared", shard, anchors[n > 1])
         return pd.DataFrame({"anchors": [len(anchors)]})
 
-    found = texts.mapInPandas(count, "shard long, anchor long, content long, n long")
+    found = texts.mapInPandas(count, "shard long, key long, value long, anchors boolean")
     by_shard(found, shards, store, "anchors long")
 
 
 def _marked(folder: str, shards: int, s: Stretches) -> tuple[np.ndarray, np.ndarray]:
     """Whether each stretch repeats as a whole, and whether its anchor is shared."""
     whole, shared = np.zeros(len(s.anchor), bool), np.zeros(len(s.anchor), bool)
-    home = shard_of(s.anchor, shards)
-    for shard in np.unique(home):
-        rows = np.flatnonzero(home == shard)
-        for name, keys, out in (("whole", s.content, whole), ("shared", s.anchor, shared)):
-            values = load(folder, name, int(shard))
+    for name, keys, out in (("whole", s.content, whole), ("shared", s.anchor, shared)):
+        home = shard_of(keys, shards)
+        for shard in np.unique(home):
+            rows, values = np.flatnonzero(home == shard), load(folder, name, int(shard))
             if len(values):
                 at = np.minimum(np.searchsorted(values, keys[rows]), len(values) - 1)
                 out[rows] = values[at] == keys[rows]
@@ -210,9 +219,17 @@ def _combine(suffixes: pd.DataFrame) -> pd.DataFrame:
     others to find. So no task receives a very common suffix from every document."""
     sure = suffixes.duplicated("hash", keep=False)
     common = suffixes[sure].drop_duplicates("hash").assign(key=0, start=0, sure=False)
-    settled = suffixes[sure & (suffixes["key"] != 0)].assign(sure=True)
-    place = _join(settled["key"].to_numpy().view(np.uint64), settled["start"].to_numpy().view(np.uint64))
-    return pd.concat([suffixes[~sure].assign(sure=False), common, settled.assign(hash=place.view(np.int64))])
+    settled = suffixes[sure & (suffixes["key"] != 0)]
+    return pd.concat([
+        suffixes[~sure].assign(sure=False), common,
+        _sure(settled["key"].to_numpy().view(np.uint64), settled["start"].to_numpy()),
+    ])
+
+
+def _sure(keys: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+    """Rows for windows known to repeat."""
+    place = _join(keys, starts.astype(np.uint64))
+    return pd.DataFrame({"hash": place.view(np.int64), "key": keys.view(np.int64), "start": starts, "sure": True})
 
 
 def _index(texts: DataFrame, folder: str, shards: int, length: int) -> None:
@@ -222,6 +239,9 @@ def _index(texts: DataFrame, folder: str, shards: int, length: int) -> None:
             keys = np.array([text_key(t) for t in batch["text"]], np.uint64)
             for rows, s in _chunks(batch["text"], length):
                 whole, shared = _marked(folder, shards, s)
+                row, part = rows[s.text].T
+                ends = [(x - s.offset[s.text] + part)[whole] for x in (s.first, s.last)]
+                yield _sure(np.tile(keys[row][whole], 2), np.concatenate(ends))
                 settled = np.zeros(len(whole), bool)  # one of each is enough for others to find
                 settled[np.unique(np.where(whole, s.content, 0), return_index=True)[1]] = True
                 take = np.flatnonzero(shared & (~whole | settled))
@@ -292,12 +312,6 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     def removed(texts: pd.Series) -> list[list[tuple[int, int]]]:
         """Ranges of bytes to remove from each text, in order and merged."""
         ranges: list[list[tuple[int, int]]] = [[] for _ in texts]
-        for rows, s in _chunks(texts, length):
-            whole, _ = _marked(folder, shards, s)
-            row, part = rows[s.text[whole]].T if whole.any() else ((), ())
-            first = s.first[whole] - s.offset[s.text[whole]]
-            for i, low, n in zip(row, first + part, s.last[whole] - s.first[whole] + length):
-                ranges[i].append((int(low), int(low + n)))
         keys = np.array([text_key(t) for t in texts], np.uint64)
         home = shard_of(keys, shards)
         for shard in np.unique(home):
