@@ -131,6 +131,11 @@ def field_text(key: str) -> Column:
     return F.when(~field_absent(key), _as_text(key))
 
 
+def field_as_sent(key: str) -> Column:
+    """A JSON string unchanged, "" included; any other value as in `field_text`."""
+    return F.coalesce(field_string_exact(key), field_text(key))
+
+
 def field_string(key: str) -> Column:
     """The field as stored text: NULL only when missing or null ("" and 0 are kept)."""
     t = field_type(key)

@@ -16,20 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-MAX_PARTITIONS = 4096
-
-
 def with_position(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add `name`, the 1-based position of each row in `order`.
 
     `order` must be a total order (end it with a unique key), so positions are
     deterministic. The result comes out globally sorted by position. The range
-    partition count defaults to the session's shuffle partitions, capped at
-    `MAX_PARTITIONS` (a fixed count is never coalesced, and the offsets table has
-    one row per partition).
+    partition count defaults to the session's shuffle partitions; the offsets table has
+    one small row for each.
     """
     spark = df.sparkSession
-    n = partitions or min(MAX_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [c for c in order]
     ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
     part = F.spark_partition_id().cast("long")

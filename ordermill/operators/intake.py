@@ -16,7 +16,7 @@ from ordermill.sources.schemas import ROUTE_ORDER_FORM
 # labels of at most 63 ASCII letters, digits and inner hyphens.
 EMAIL_PATTERN = (
     r"^[a-zA-Z0-9.!#$%&'*+/=?^_`{|}~-]+@[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?"
-    r"(?:\.[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?)*$"
+    r"(?:\.[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?)*\z"
 )
 
 FORM_KEYS = ("name", "tel", "email", "services", "message")
@@ -31,16 +31,16 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     """The five form fields of each body as typed columns, and a `malformed` flag.
 
     A body that is NULL, not JSON or not a JSON object is malformed and gets NULL
-    fields. Absent fields (missing, null, false, 0, "") are NULL; other scalars keep
-    their text untouched; services becomes an array (a scalar gives one element).
+    fields. A string keeps its text untouched, "" included; missing fields, null, false
+    and 0 are NULL and other scalars their text; services becomes an array (a scalar gives one element).
     """
     b = J.with_body_fields(requests, FORM_KEYS)
     ok = J.is_object()
     return b.select(
         "seq", "received_at",
-        *[F.when(ok, J.field_text(k)).alias(k) for k in ("name", "tel", "email")],
+        *[F.when(ok, J.field_as_sent(k)).alias(k) for k in ("name", "tel", "email")],
         F.when(ok, J.services_array()).alias("services"),
-        F.when(ok, J.field_text("message")).alias("message"),
+        F.when(ok, J.field_as_sent("message")).alias("message"),
         (~ok).alias("malformed"),
     )
 

@@ -203,13 +203,14 @@ def step_duration_model(t) -> DataFrame:
 
 
 def estimate_step_minutes(steps: DataFrame, operations: DataFrame, model: DataFrame,
-                          min_samples: int = 5) -> DataFrame:
+                          prior_weight: float = 5) -> DataFrame:
     """Estimated minutes for the given steps.
 
-    A step with a positive plan and an operation with at least `min_samples` learned
-    ratios gets plan x median ratio; otherwise an operation with at least
-    `min_samples` finished steps gives its median minutes; otherwise the plan, then
-    the operation's default. `basis` names the rule used.
+    A learned value counts with weight n / (n + `prior_weight`), n being the finished
+    steps it comes from; what was planned has the rest. For a step with a positive plan
+    that is plan x (weighted mean of the median ratio and 1), for any other the weighted
+    mean of the median minutes and the planned or default minutes, 0 if there are none.
+    `basis` names what was used.
     """
     ops = operations.select(F.col("id").alias("operation_id"), "default_minutes")
     rows = (
@@ -217,16 +218,20 @@ def estimate_step_minutes(steps: DataFrame, operations: DataFrame, model: DataFr
         .join(ops, "operation_id", "left")
         .join(model, "operation_id", "left")
     )
-    by_ratio = (F.col("planned_minutes") > 0) & (F.coalesce(F.col("ratio_samples"), F.lit(0)) >= min_samples)
-    by_median = F.coalesce(F.col("samples"), F.lit(0)) >= min_samples
+    planned, prior = F.col("planned_minutes") > 0, F.coalesce("planned_minutes", "default_minutes").cast("double")
+
+    def blend(learned: str, count: str, known: Column) -> Column:
+        weight = F.col(count) / (F.col(count) + F.lit(float(prior_weight)))
+        return F.coalesce(weight * F.col(learned) + (1 - weight) * known, known)
+
     estimate = (
-        F.when(by_ratio, F.col("planned_minutes") * F.col("median_ratio"))
-        .when(by_median, F.col("median_minutes"))
-        .when(F.col("planned_minutes").isNotNull(), F.col("planned_minutes").cast("double"))
-        .when(F.col("default_minutes").isNotNull(), F.col("default_minutes").cast("double"))
+        F.when(planned, F.col("planned_minutes") * blend("median_ratio", "ratio_samples", F.lit(1.0)))
+        .when(F.col("median_minutes").isNotNull(), blend("median_minutes", "samples", F.coalesce(prior, F.lit(0.0))))
+        .otherwise(prior)
     )
     basis = (
-        F.when(by_ratio, "learned_ratio").when(by_median, "learned_median")
+        F.when(planned & F.col("median_ratio").isNotNull(), "learned_ratio")
+        .when(~F.coalesce(planned, F.lit(False)) & F.col("median_minutes").isNotNull(), "learned_median")
         .when(F.col("planned_minutes").isNotNull(), "planned")
         .when(F.col("default_minutes").isNotNull(), "default").otherwise("none")
     )
@@ -237,14 +242,14 @@ def estimate_step_minutes(steps: DataFrame, operations: DataFrame, model: DataFr
     )
 
 
-def step_duration_estimate(t, min_samples: int = 5) -> DataFrame:
+def step_duration_estimate(t, prior_weight: float = 5) -> DataFrame:
     """Estimated minutes for every open step (status set and not DONE), learned from
     finished steps, to replace planned or default minutes in costing."""
     open_ = t.route_steps.where(F.col("status").isNotNull() & (F.col("status") != "DONE"))
-    return estimate_step_minutes(open_, t.operations, step_duration_model(t), min_samples)
+    return estimate_step_minutes(open_, t.operations, step_duration_model(t), prior_weight)
 
 
-def wip_cost_by_order_learned(t, rate: int = 1500, min_samples: int = 5) -> DataFrame:
+def wip_cost_by_order_learned(t, rate: int = 1500, prior_weight: float = 5) -> DataFrame:
     """Work-in-progress cost per active order with learned step durations.
 
     Same orders and steps as `reports.wip_cost_by_order`, but each open step counts
@@ -252,9 +257,9 @@ def wip_cost_by_order_learned(t, rate: int = 1500, min_samples: int = 5) -> Data
     its planned or default minutes. Minutes stay fractional; hours are rounded to
     two decimals and cost to a whole number, half away from zero.
     """
-    est = step_duration_estimate(t, min_samples).select("route_step_id", "estimated_minutes")
+    est = step_duration_estimate(t, prior_weight).select("route_step_id", "estimated_minutes")
     ops = t.operations.select(F.col("id").alias("operation_id"))
-    minutes = F.when(F.col("status") != "DONE", F.coalesce(F.col("estimated_minutes"), F.lit(0.0)))
+    minutes = F.when(F.col("status") != "DONE", F.coalesce(F.col("estimated_minutes"), F.lit(0.0)).cast("decimal(28,9)"))
     per_item = (
         t.route_steps.join(ops, "operation_id")
         .withColumnRenamed("id", "route_step_id")
@@ -270,7 +275,7 @@ def wip_cost_by_order_learned(t, rate: int = 1500, min_samples: int = 5) -> Data
     return (
         per_item.join(items, "order_item_id")
         .groupBy("order_id")
-        .agg(F.sum("minutes").alias("remaining_minutes"))
+        .agg(F.sum("minutes").cast("double").alias("remaining_minutes"))  # an exact sum
         .select(
             "order_id", "remaining_minutes",
             F.round(m / 60.0, 2).alias("remaining_hours"),

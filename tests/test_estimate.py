@@ -43,6 +43,6 @@ def test_learned_cost_without_samples_equals_planned_cost(spark, data_dir):
                for r in R.wip_cost_by_order(t).collect()}
     learned = {r.order_id: (None if r.remaining_minutes is None else int(r.remaining_minutes),
                             r.remaining_hours, r.cost_rub)
-               for r in P.wip_cost_by_order_learned(t, min_samples=10**9).collect()}
+               for r in P.wip_cost_by_order_learned(t, prior_weight=1e15).collect()}
     assert learned == planned
     assert P.wip_cost_by_order_learned(t).count() == len(planned)

@@ -46,7 +46,7 @@ def test_parse(spark):
     assert (p[1].name, p[1].services, p[1].message, p[1].malformed) == ("Анна", ["a", None, "b"], "hi", False)
     assert p[2].name == " "
     assert (p[3].name, p[3].tel, p[3].services) == ("Ан", "89001234567", ["single"])
-    assert (p[4].name, p[4].tel, p[4].email, p[4].services, p[4].message) == (None, None, None, None, None)
+    assert (p[4].name, p[4].tel, p[4].email, p[4].services, p[4].message) == (None, "", None, None, "")
     assert all(p[s].malformed and p[s].name is None for s in (5, 6, 7))
     assert p[8].services == []
     assert (p[12].name, p[12].tel, p[12].services) == ("true", "1.5", ["1", "true"])
@@ -74,6 +74,15 @@ def test_normalize(spark):
     assert n[8].services == "" and n[12].services == "1, true"
 
 
+def test_line_break_after_address_is_rejected(spark):
+    from ordermill.sources.schemas import ROUTE_ORDER_FORM
+
+    body = '{"name": "Anna", "tel": "12345", "email": "a@b.ru%s", "services": ["x"]}'  # made up
+    rows = [(1, None, ROUTE_ORDER_FORM, body % ""), (2, None, ROUTE_ORDER_FORM, body % "\\n")]
+    requests = spark.createDataFrame(rows, "seq long, received_at timestamp_ntz, route string, body string")
+    assert {s: r.outcome for s, r in by_seq(I.validate_order_forms(requests)).items()} == {1: "ok", 2: "bad_email"}
+
+
 def test_trailing_content_is_malformed(spark):
     from ordermill.sources.schemas import SCHEMAS
 
