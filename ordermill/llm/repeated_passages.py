@@ -100,7 +100,9 @@ def stretches(texts: list[bytes], length: int) -> Stretches | None:
     last = np.r_[first[1:], len(window)] - 1
     first, last = first[inside[first]], last[inside[first]]
     content = _join(_join(window[first], window[last]), (last - first).astype(np.uint64))
-    return Stretches(owner[first], first, last, grams[anchor[first]], content, window, offset)
+    # Anchors are small hashes by choice; hashed once more, they spread over all shards.
+    names = _join(grams[anchor[first]], grams[anchor[first]])
+    return Stretches(owner[first], first, last, names, content, window, offset)
 
 
 def _chunks(texts, length: int) -> Iterator[tuple[np.ndarray, Stretches]]:
