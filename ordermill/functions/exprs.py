@@ -52,11 +52,6 @@ def sum_micros_to(unit_micros: int, micros: Column, count: Column | None = None)
     return total / F.lit(float(unit_micros))
 
 
-def minutes_between(start: Column, end: Column) -> Column:
-    """end - start in minutes, with fractions."""
-    return micros_between(start, end) / F.lit(float(MICROS_PER_MINUTE))
-
-
 def hours_between(start: Column, end: Column) -> Column:
     """end - start in hours, with fractions."""
     return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))
@@ -120,11 +115,3 @@ def like_contains_pattern(q: str) -> str:
             out.append(ch)
         i += 1
     return "%" + "".join(out) + "%"
-
-
-def null_last(c: Column, ascending: bool = True) -> Column:
-    return c.asc_nulls_last() if ascending else c.desc_nulls_last()
-
-
-def null_first(c: Column, ascending: bool = True) -> Column:
-    return c.asc_nulls_first() if ascending else c.desc_nulls_first()

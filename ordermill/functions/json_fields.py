@@ -19,60 +19,24 @@ _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 PREFIX = "_body"
 
 
-# A JSON string literal, written unrolled and possessive so long strings do not
-# deepen the regex engine's stack.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# One bracketed value whose inner nesting is at most three levels deep, as a string
-# of brackets only (openers and closers of either kind).
-_SHALLOW_SINGLE = r"^[\[{](?:[\[{](?:[\[{](?:[\[{][\]}])*[\]}])*[\]}])*[\]}]$"
-
-
-def _first_close_at_end(brackets: Column) -> Column:
-    """For a string of brackets: the depth first returns to zero at its last one."""
-    def step(acc, ch):
-        depth = acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)
-        first = F.when((acc["first"] == 0) & (depth == 0), acc["i"] + 1).otherwise(acc["first"])
-        return F.struct(depth.alias("depth"), first.alias("first"), (acc["i"] + 1).alias("i"))
-
-    folded = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("first"), F.lit(0).alias("i")),
-        step,
-    )
-    return folded["first"] == F.length(brackets)
-
-
-def single_value(body: Column) -> Column:
-    """True when nothing but JSON white space follows the first complete top-level
-    object of `body`. The VARIANT parser stops after the first value, while a strict
-    parser rejects trailing content such as a second object or a comment.
+def with_body_fields(df: DataFrame, keys, body: str = "body") -> DataFrame:
+    """Add an is-object flag and each key's raw value and type.
 
-    With string literals blanked, the rest must end with '}', and among its
-    brackets alone the depth must first return to zero at the last one: content
-    after the first complete object would leave a bracket after it. Shallow bodies
-    are settled by one regular expression; deeper ones by a fold over the brackets.
+    The VARIANT parser stops after the first value, while a strict parser rejects
+    trailing content such as a second object. So a body is parsed as the first element
+    of an array whose second one is the body's own digest: only a body that is exactly
+    one JSON value leaves the digest in second place.
     """
-    skeleton = F.regexp_replace(
-        F.regexp_replace(body, _STRING_LITERAL, '""'), r"[ \t\n\r]+$", ""
-    )
-    brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
-    return skeleton.endswith("}") & (
-        F.regexp_like(brackets, F.lit(_SHALLOW_SINGLE)) | _first_close_at_end(brackets)
-    )
-
-
-def with_body_fields(df: DataFrame, keys, body: str = "body") -> DataFrame:
-    """Add the parsed body, an is-object flag, and each key's raw value and type."""
-    v = F.col(f"{PREFIX}_v")
-    df = df.withColumn(f"{PREFIX}_v", F.try_parse_json(F.col(body)))
+    seal, v = F.col(f"{PREFIX}_seal"), F.col(f"{PREFIX}_v")
+    df = df.withColumn(f"{PREFIX}_seal", F.md5(F.col(body)))
+    df = df.withColumn(f"{PREFIX}_v", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), seal, F.lit('"]'))))
     df = df.select(
         "*",
         F.coalesce(
-            v.isNotNull() & F.regexp_like(F.col(body), F.lit(r"^[ \t\n\r]*\{"))
-            & single_value(F.col(body)),
+            F.regexp_like(F.col(body), F.lit(r"^[ \t\n\r]*\{")) & (F.try_variant_get(v, "$[1]", "string") == seal),
             F.lit(False),
         ).alias(f"{PREFIX}_obj"),
-        *[F.try_variant_get(v, f"$.{k}", "variant").alias(f"{PREFIX}_{k}") for k in keys],
+        *[F.try_variant_get(v, f"$[0].{k}", "variant").alias(f"{PREFIX}_{k}") for k in keys],
     )
     return df.select(
         "*",
@@ -81,10 +45,6 @@ def with_body_fields(df: DataFrame, keys, body: str = "body") -> DataFrame:
     )
 
 
-def drop_body_fields(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(PREFIX)])
-
-
 def is_object() -> Column:
     """True when the body is valid JSON whose top-level value is an object."""
     return F.col(f"{PREFIX}_obj")

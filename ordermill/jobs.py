@@ -168,13 +168,15 @@ def lookup_users(spark, root):
 
 
 def order_stats_refresh(spark, root):
-    path = fs.shared_work_dir(spark, "order-stats")
-    return spark.read.parquet(D.refresh_order_stats(_t(spark, root).shop_orders, path))
+    """Replace the stored daily summary of the orders under `root`."""
+    return spark.read.parquet(D.refresh_order_stats(_t(spark, root).shop_orders, fs.stored_dir(spark, "order-stats", root)))
 
 
 def order_stats(spark, root):
-    path = fs.shared_work_dir(spark, "order-stats")
-    D.refresh_order_stats(_t(spark, root).shop_orders, path)
+    """The daily summary as stored by the last refresh; built first if there is none."""
+    path = fs.stored_dir(spark, "order-stats", root)
+    if not fs.list_dirs(spark, path):
+        order_stats_refresh(spark, root)
     return D.order_stats(spark, path)
 
 

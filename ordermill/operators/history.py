@@ -2,56 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.exprs import exact_sum, hours_between, micros_between, ts_literal
-from ordermill.functions.positions import with_position
 
 HISTORY_COLUMNS = ["order_id", "status", "changed_at", "changed_by", "comment"]
 
+
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-
 def status_history_dedup(history: DataFrame) -> DataFrame:
     """Distinct history rows (NULL equals NULL) with the number of copies of each."""
     return history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def history_sequence(history: DataFrame) -> DataFrame:
-    """Distinct history rows with their global position in (order_id, changed_at,
-    status) order: (pos, order_id, status, changed_at).
+def _distinct_by_order(history: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Distinct history rows brought together by order, and the window that puts each
+    order's rows in (changed_at, status) order.
 
-    Sorting all rows globally and numbering them lets a row's neighbour be found by
-    an equi-join on position; unlike a window per order, this spreads an order with
-    a very long history over many tasks. Rows tied on (order_id, changed_at, status)
-    are interchangeable for every use here; a hash of the remaining columns keeps
-    long comments out of the sort key.
+    An order has a handful of status changes however large the table grows, so its rows
+    fit one task; removing copies and looking at neighbours then needs no further
+    shuffle. Rows tied on (changed_at, status) are interchangeable for every use here; a
+    hash of the remaining columns keeps long comments out of the sort key.
     """
-    rows = history.select(*HISTORY_COLUMNS).distinct()
-    order = [
-        F.col("order_id"), F.col("changed_at"), F.col("status"),
-        F.xxhash64(F.col("changed_by"), F.col("comment")),
-    ]
-    return with_position(rows, order).select("pos", "order_id", "status", "changed_at")
+    rows = history.select(*HISTORY_COLUMNS).repartition("order_id").distinct()
+    return rows, Window.partitionBy("order_id").orderBy(
+        "changed_at", "status", F.xxhash64("changed_by", "comment")
+    )
 
 
 def status_transition_counts(history: DataFrame) -> DataFrame:
     """How often orders move from one status to the next, over distinct history rows."""
-    ranked = history_sequence(history)
-    prev = ranked.select(
-        (F.col("pos") + 1).alias("pos"), F.col("order_id").alias("p_order"),
-        F.col("status").alias("p_status"),
+    rows, in_order = _distinct_by_order(history)
+    pairs = rows.select(
+        "order_id", F.lag("status").over(in_order).alias("from_status"), F.col("status").alias("to_status")
     )
-    pairs = ranked.join(prev, "pos", "left").select(
-        "order_id",
-        F.when(F.col("p_order") == F.col("order_id"), F.col("p_status")).alias("from_status"),
-        F.col("status").alias("to_status"),
-    )
-    return pairs.groupBy("from_status", "to_status").agg(
-        F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")
+    per_order = pairs.groupBy("order_id", "from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
+    return per_order.groupBy("from_status", "to_status").agg(
+        F.sum("n").alias("transitions"), F.count("order_id").alias("orders")
     )
 
 
@@ -63,20 +54,20 @@ def status_dwell_hours(history: DataFrame) -> DataFrame:
     until that next row's changed_at. One row per status: stays, orders, total,
     mean and longest hours (exact sums of microseconds).
     """
-    ranked = history_sequence(history)
-    nxt = ranked.select(
-        (F.col("pos") - 1).alias("pos"), F.col("order_id").alias("n_order"),
-        F.col("changed_at").alias("n_changed_at"),
-    )
-    stays = ranked.join(nxt, "pos").where(F.col("n_order") == F.col("order_id")).select(
-        "order_id", "status", micros_between(F.col("changed_at"), F.col("n_changed_at")).alias("us")
+    rows, in_order = _distinct_by_order(history)
+    following = F.lead("changed_at").over(in_order)
+    stays = rows.select("order_id", "status", micros_between(F.col("changed_at"), following).alias("us"))
+    per_order = stays.where(F.col("us").isNotNull()).groupBy("order_id", "status").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum(F.col("us")).alias("us"), F.max("us").alias("longest")
     )
-    return stays.groupBy("status").agg(
-        F.count(F.lit(1)).alias("stays"),
-        F.count_distinct("order_id").alias("orders"),
-        (exact_sum(F.col("us")).cast("double") / F.lit(3_600_000_000.0)).alias("total_hours"),
-        (exact_sum(F.col("us")).cast("double") / F.count(F.lit(1)).cast("double") / F.lit(3_600_000_000.0)).alias("avg_hours"),
-        (F.max("us").cast("double") / F.lit(3_600_000_000.0)).alias("max_hours"),
+    hour = F.lit(3_600_000_000.0)
+    total = exact_sum(F.col("us")).cast("double")
+    return per_order.groupBy("status").agg(
+        F.sum("n").alias("stays"),
+        F.count("order_id").alias("orders"),
+        (total / hour).alias("total_hours"),
+        (total / F.sum("n").cast("double") / hour).alias("avg_hours"),
+        (F.max("longest").cast("double") / hour).alias("max_hours"),
     )
 
 

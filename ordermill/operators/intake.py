@@ -111,36 +111,38 @@ def duplicate_order_requests(requests: DataFrame, digest=body_digest) -> DataFra
     The previous copy of a body is the row one position earlier in a global sort by
     (digest, seq), found by an equi-join on the position; a body repeated very many
     times is thus spread over many tasks instead of one window partition. Bodies are
-    still compared in full: a digest shared by different bodies (a hash collision)
-    sends its rows to an exact per-body window instead.
+    compared in full once, and not carried further: a digest shared by different bodies
+    (a hash collision) sends its rows to an exact per-body window instead.
     """
     rows = requests.where(F.col("body").isNotNull()).select(
         "seq", "received_at", "body", digest(F.col("body")).alias("digest")
     )
-    firsts = rows.groupBy("digest", "body").agg(F.min("seq").alias("first_seq"))
-    shared = firsts.groupBy("digest").agg(F.count(F.lit(1)).alias("bodies")).where(F.col("bodies") > 1)
+    shared = (
+        rows.select("digest", "body").distinct()
+        .groupBy("digest").agg(F.count(F.lit(1)).alias("bodies")).where(F.col("bodies") > 1).select("digest")
+    )
 
-    plain = rows.join(shared.select("digest"), "digest", "left_anti")
+    plain = rows.drop("body").join(shared, "digest", "left_anti")
     ordered = with_position(plain, [F.col("digest"), F.col("seq")])
     prev = ordered.select(
         (F.col("pos") + 1).alias("pos"), F.col("digest").alias("p_digest"),
         F.col("seq").alias("prev_seq"), F.col("received_at").alias("p_received_at"),
     )
-    repeats = ordered.join(prev, "pos").where(F.col("digest") == F.col("p_digest")).select(
-        "seq", "received_at", "digest", "body", "prev_seq", "p_received_at"
-    )
+    firsts = ordered.groupBy("digest").agg(F.min("seq").alias("first_seq"))
+    found = ["seq", "received_at", "first_seq", "prev_seq", "p_received_at"]
+    repeats = ordered.join(prev, "pos").where(F.col("digest") == F.col("p_digest")).join(firsts, "digest").select(*found)
 
     by_body = Window.partitionBy("digest", "body").orderBy("seq")
     collided = (
-        rows.join(shared.select("digest"), "digest", "left_semi")
+        rows.join(shared, "digest", "left_semi")
         .select(
-            "seq", "received_at", "digest", "body",
+            "seq", "received_at", F.first("seq").over(by_body).alias("first_seq"),
             F.lag("seq").over(by_body).alias("prev_seq"),
             F.lag("received_at").over(by_body).alias("p_received_at"),
         )
         .where(F.col("prev_seq").isNotNull())
     )
-    return repeats.unionByName(collided).join(firsts, ["digest", "body"]).select(
+    return repeats.unionByName(collided).select(
         "seq", "first_seq", "prev_seq",
         F.call_function(
             "div", micros_between(F.col("p_received_at"), F.col("received_at")), F.lit(1_000_000)

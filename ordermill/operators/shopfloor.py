@@ -2,7 +2,7 @@
 operator workload, plan against actual, and duration percentiles.
 
 A record's interval is [started_at, finished_at), used only when both times are
-present and finished_at is later. Per-machine timelines are cut into UTC days so a
+present and finished_at is later. Per-machine timelines are cut into UTC hours so a
 machine that carries a large share of all records is spread over many tasks.
 """
 
@@ -11,18 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.exprs import exact_sum, micros_between
+from ordermill.functions.exprs import MICROS_PER_HOUR, exact_sum, idiv, micros_between
 
 
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _day():
-    return F.expr("INTERVAL 1 DAY")
-
-
-
 def valid_interval() -> Column:
     s, f = F.col("started_at"), F.col("finished_at")
     return s.isNotNull() & f.isNotNull() & (f > s)
@@ -32,39 +27,47 @@ def interval_micros() -> Column:
     return F.when(valid_interval(), micros_between(F.col("started_at"), F.col("finished_at")))
 
 
-def daily_busy_runs(logs: DataFrame, key: str = "equipment_id") -> DataFrame:
-    """Busy runs per `key` (machine or operator) and UTC day: (key, day, run, s, e, n).
+def hourly_busy_runs(logs: DataFrame, key: str = "equipment_id") -> DataFrame:
+    """Busy runs per `key` (machine or operator) and UTC hour: (key, day, s, e, n).
 
-    Intervals are split at midnight; within one (key, day) the sorted intervals
-    are merged by comparing each start with the running maximum of earlier ends, so
-    overlapping or touching records form one run.
+    Intervals are split at full hours; within one (key, hour) the sorted pieces are
+    merged by comparing each start with the running maximum of earlier ends, so
+    overlapping or touching records form one run. Hours keep the groups that are sorted
+    small even for a machine with very many records. s and e are microseconds since
+    1970; n counts the records whose first piece of the day lies in the run, so that the
+    sum over a day is the number of records that touch it.
     """
-    iv = logs.where(F.col(key).isNotNull() & valid_interval()).select(key, "started_at", "finished_at")
-    last_day = F.to_date(F.col("finished_at") - F.expr("INTERVAL 1 MICROSECOND"))
-    pieces = iv.select(
-        key, "started_at", "finished_at",
-        F.explode(F.sequence(F.to_date("started_at"), last_day, _day())).alias("day"),
-    )
-    day_start = F.col("day").cast("timestamp_ntz")
-    pieces = pieces.select(
-        key, "day",
-        F.greatest(F.col("started_at"), day_start).alias("s"),
-        F.least(F.col("finished_at"), day_start + _day()).alias("e"),
-    )
-    w = Window.partitionBy(key, "day").orderBy("s", "e")
+    start, end = (micros_between(_epoch(), F.col(c)) for c in ("started_at", "finished_at"))
+    records = logs.where(F.col(key).isNotNull() & valid_interval()).select(
+        key, start.alias("start"), end.alias("end"), _hour(start).alias("first"), _hour(end - 1).alias("last")
+    )
+    pieces = records.select("*", F.explode(F.sequence("first", "last")).alias("hour")).select(
+        key, "hour",
+        F.greatest("start", F.col("hour") * MICROS_PER_HOUR).alias("s"),
+        F.least("end", (F.col("hour") + 1) * MICROS_PER_HOUR).alias("e"),
+        ((F.col("hour") == F.col("first")) | (F.col("hour") % 24 == 0)).cast("int").alias("opens_day"),
+    )
+    w = Window.partitionBy(key, "hour").orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn(
         "new_run", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0)
     ).withColumn("run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return marked.groupBy(key, "day", "run").agg(
-        F.min("s").alias("s"), F.max("e").alias("e"), F.count(F.lit(1)).alias("n")
+    runs = marked.groupBy(key, "hour", "run").agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("opens_day").alias("n")
     )
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int"))
+    return runs.select(key, day.alias("day"), "s", "e", "n")
+
+
+def _hour(micros: Column) -> Column:
+    """Number of the hour since 1970, rounded down for earlier times too."""
+    return idiv(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)), MICROS_PER_HOUR)
 
 
 def daily_busy_minutes(logs: DataFrame, key: str) -> DataFrame:
     """Busy minutes per `key` and UTC day, overlapping records counted once."""
-    return daily_busy_runs(logs, key).groupBy(key, "day").agg(
-        (exact_sum(micros_between(F.col("s"), F.col("e"))).cast("double") / F.lit(60_000_000.0)).alias("busy_minutes"),
+    return hourly_busy_runs(logs, key).groupBy(key, "day").agg(
+        (exact_sum(F.col("e") - F.col("s")).cast("double") / F.lit(60_000_000.0)).alias("busy_minutes"),
         F.sum("n").cast("long").alias("logs"),
     )
 
@@ -88,19 +91,16 @@ def equipment_idle_gaps(logs: DataFrame) -> DataFrame:
     not covered by any run; longest_gap_minutes is the longest such gap (NULL with a
     single run); first_start and last_end bound the day's busy time.
     """
-    runs = daily_busy_runs(logs)
+    runs = hourly_busy_runs(logs)
     by_day = Window.partitionBy("equipment_id", "day").orderBy("s")
-    gaps = runs.withColumn("gap", micros_between(F.lag("e").over(by_day), F.col("s")))
+    idle = F.col("s") - F.lag("e").over(by_day)  # 0 where a run goes on over a full hour
+    gaps = runs.withColumn("idle", idle).withColumn("gap", F.when(F.col("idle") > 0, F.col("idle")))
     return gaps.groupBy("equipment_id", "day").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.min("s").alias("first_start"),
-        F.max("e").alias("last_end"),
-        (exact_sum(F.col("gap")).cast("double") / F.lit(60_000_000.0)).alias("idle"),
+        F.count_if(F.col("idle").isNull() | (F.col("idle") > 0)).alias("runs"),
+        (F.coalesce(exact_sum(F.col("gap")), F.lit(0)).cast("double") / F.lit(60_000_000.0)).alias("idle_minutes"),
         (F.max("gap").cast("double") / F.lit(60_000_000.0)).alias("longest_gap_minutes"),
-    ).select(
-        "equipment_id", "day", F.col("runs").cast("long"),
-        F.coalesce(F.col("idle"), F.lit(0.0)).alias("idle_minutes"),
-        "longest_gap_minutes", "first_start", "last_end",
+        F.timestamp_add("MICROSECOND", F.min("s"), _epoch()).alias("first_start"),
+        F.timestamp_add("MICROSECOND", F.max("e"), _epoch()).alias("last_end"),
     )
 
 

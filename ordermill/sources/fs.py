@@ -1,8 +1,10 @@
-"""Small helpers over the Hadoop FileSystem of the session, so paths work on any store
-Spark can write to (local disk in tests, HDFS or object stores on a cluster)."""
+"""Small helpers over the Hadoop FileSystem of the session. Commits
+rename a finished folder into place, so outputs need a store with atomic renames (local
+disk, HDFS); tables can be read from any store."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,13 +53,23 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder for intermediate tables under the cluster's shared
-    checkpoint folder (`spark.checkpoint.dir`), which every executor can reach."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+def shared_base(spark: SparkSession) -> str:
+    """The cluster's shared folder (`spark.checkpoint.dir`), which every executor can reach."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return f"{base.rstrip('/')}/ordermill-{name}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def shared_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder for one run's tables under the shared folder."""
+    return f"{shared_base(spark)}/ordermill-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder under the shared folder that keeps `name` for the tables under `root`,
+    the same in every run."""
+    return f"{shared_base(spark)}/ordermill-{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def write_once(df, path: str, *, fmt: str = "parquet", partition_by=None, options=None) -> bool:

@@ -1,6 +1,6 @@
 """The relational database connector: parallel range reads and checked appends.
 
-Reads split a table on its integer `id` into ranges read by separate tasks (bounds
+Reads split a table on its integer id into ranges read by separate tasks (bounds
 come from one MIN/MAX query), then cast to the declared schema. Appends refuse to
 overwrite: ids that already exist in the target make the job fail before writing.
 """
@@ -13,23 +13,26 @@ from pyspark.sql import functions as F
 from ordermill.sources import fs
 from ordermill.sources.schemas import SCHEMAS, SHOP_TABLES
 
+CONNECTIONS = 16  # simultaneous reads a database is asked to serve
+
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-               partitions: int | None = None) -> DataFrame:
-    """Read `table` over JDBC in parallel id ranges, typed with its declared schema."""
+               connections: int = CONNECTIONS) -> DataFrame:
+    """Read `table` over JDBC in parallel ranges of its first declared column, an integer
+    id, typed with its declared schema. Rows without that id are read with the first range."""
     props = dict(properties or {})
+    declared = SCHEMAS[table]
+    key = declared.fields[0].name
     bounds = spark.read.jdbc(
-        url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b", properties=props
+        url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=props
     ).first()
-    declared = SCHEMAS[table]
     if bounds is None or bounds[0] is None:
         df = spark.read.jdbc(url, table, properties=props)
     else:
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         lo, hi = int(bounds[0]), int(bounds[1])
         df = spark.read.jdbc(
-            url, table, column="id", lowerBound=lo, upperBound=hi + 1,
-            numPartitions=max(1, min(n, hi - lo + 1)), properties=props,
+            url, table, column=key, lowerBound=lo, upperBound=hi + 1,
+            numPartitions=max(1, min(connections, hi - lo + 1)), properties=props,
         )
     cols = {c.lower(): c for c in df.columns}
     return df.select(*[F.col(cols[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared.fields])
@@ -80,8 +83,8 @@ class JdbcTable:
     def __init__(self, spark: SparkSession, url: str, name: str, properties: dict | None = None):
         self.spark, self.url, self.name, self.properties = spark, url, name, dict(properties or {})
 
-    def read(self, partitions: int | None = None) -> DataFrame:
-        return read_table(self.spark, self.url, self.name, self.properties, partitions)
+    def read(self, connections: int = CONNECTIONS) -> DataFrame:
+        return read_table(self.spark, self.url, self.name, self.properties, connections)
 
     def append(self, rows: DataFrame) -> DataFrame:
         return append_rows(rows, self.url, self.name, self.properties)

@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.sources import fs
 from ordermill.sources.schemas import SCHEMAS
@@ -37,15 +44,32 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         raise ValueError(f"table {name}: " + "; ".join(problems))
 
 
+def file_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The distinct schemas of the Parquet files in a folder. Tasks read the footers, and
+    one row per distinct schema comes back."""
+    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = set()
+            for file in batch["path"]:
+                store, name = (LocalFileSystem(), file[5:]) if file.startswith("file:") else FileSystem.from_uri(file)
+                found.add(from_arrow_schema(pq.read_schema(name, filesystem=store), prefer_timestamp_ntz=True).json())
+            yield pd.DataFrame({"schema": sorted(found)})
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
+    return [T.StructType.fromJson(json.loads(r.schema)) for r in files.mapInPandas(footers, "schema string").distinct().collect()]
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a named table with its fixed schema, columns in declared order.
 
-    The stored schema is checked first (Parquet footers only), then the data is read
-    with the declared schema, so column pruning and filter pushdown reach the scan.
+    The stored schema of every file is checked first (Parquet footers only), so that a
+    file without a declared column is an error, not a column of NULLs. Then the data is
+    read with the declared schema, so column pruning and filter pushdown reach the scan.
     """
     declared = schema or SCHEMAS[name]
     path = table_path(spark, root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    for found in [spark.read.parquet(path).schema] if fs.is_file(spark, path) else file_schemas(spark, path):
+        check_schema(name, found, declared)
     return spark.read.schema(declared).parquet(path)
 
 

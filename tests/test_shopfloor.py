@@ -79,6 +79,13 @@ def test_busy_minutes_match_brute_force(spark):
         assert all(v[0] <= 1440 for v in got.values())
 
 
+def test_operator_busy_minutes_match_brute_force(spark):
+    rows = random_logs(7)
+    logs = spark.createDataFrame(rows, SCHEMAS["operation_logs"])
+    got = {(r.operator_id, r.day): (round(r.busy_minutes, 6), r.logs) for r in SF.operator_daily_busy_minutes(logs).collect()}
+    assert got == brute_busy([(*r[:2], r[3], *r[3:]) for r in rows])
+
+
 def test_peak_concurrency_matches_brute_force(spark):
     for seed in range(3):
         rows = random_logs(10 + seed)
@@ -167,5 +174,7 @@ def test_status_history_analytics(spark):
     trans = {(r.from_status, r.to_status): (r.transitions, r.orders) for r in H.status_transition_counts(hist).collect()}
     assert trans == {(None, "NEW"): (2, 2), ("NEW", "DONE"): (1, 1), ("DONE", "PLANNED"): (1, 1),
                      ("NEW", "NEW"): (1, 1), (None, "DONE"): (1, 1)}
+    dwell = {r.status: tuple(r)[1:] for r in H.status_dwell_hours(hist).collect()}
+    assert dwell == {"NEW": (2, 2, 3.0, 1.5, 2.0), "DONE": (1, 1, 0.0, 0.0, 0.0)}
     asof = {r.order_id: tuple(r)[1:] for r in H.order_status_as_of(hist, T0 + dt.timedelta(hours=1)).collect()}
     assert asof == {1: (None, T0 + dt.timedelta(hours=1), True), 2: ("NEW", T0, False)}

@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordermill import jobs
 from ordermill.sources import fs
 from ordermill.sources.export import orders_json_export
 from ordermill.sources.tables import read_table
@@ -27,6 +29,36 @@ def test_typed_read_rejects_missing_or_wrong_columns(spark, scratch):
         read_table(spark, scratch, "workshops")
 
 
+def test_typed_read_checks_every_file(spark, scratch):
+    """One file of the folder lacks a column, or holds another type (made-up rows)."""
+    good = frame(spark, "shop_orders")
+    for name, bad, message in (
+        ("lacking", good.drop("due_date"), "missing column due_date"),
+        ("retyped", good.withColumn("priority", F.col("priority").cast("string")), "priority is string"),
+    ):
+        path = f"{scratch}/{name}/shop_orders"
+        good.coalesce(1).write.parquet(path)
+        assert read_table(spark, f"{scratch}/{name}", "shop_orders").count() == 6
+        bad.coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(ValueError, match=message):
+            read_table(spark, f"{scratch}/{name}", "shop_orders")
+
+
+def test_order_summary_is_stale_until_refreshed(spark, scratch):
+    orders = frame(spark, "shop_orders")
+    orders.where("id < 3").write.parquet(f"{scratch}/shop_orders")
+
+    def stored():
+        return [(str(r.day), r.status, r.orders_count) for r in jobs.order_stats(spark, scratch).collect()]
+
+    first = [("2025-03-01", "IN_PROGRESS", 1), ("2025-03-01", "PLANNED", 1)]
+    assert stored() == first
+    orders.where("id = 3").write.mode("append").parquet(f"{scratch}/shop_orders")
+    assert stored() == first
+    jobs.order_stats_refresh(spark, scratch)
+    assert stored() == [*first, ("2025-03-02", "DONE", 1)]
+
+
 def test_json_export_keeps_nulls_and_text(spark, scratch):
     orders = frame(spark, "shop_orders")
     out = {r.id: json.loads(r.json) for r in orders_json_export(orders, f"{scratch}/json").collect()}
