@@ -389,7 +389,7 @@ def stream_dashboard_stats(spark, root):
 
     t = _t(spark, root)
     out, ckpt = _stream_dirs(spark, "dashboard-stream")
-    run(SF2.start_dashboard(_requests_stream(spark, root), t.shop_orders, t.users, out, ckpt))
+    run(SF2.start_dashboard(_requests_stream(spark, root), out, ckpt))
     return SF2.dashboard_now(spark, t.shop_orders, t.users, out)
 
 

@@ -4,8 +4,8 @@ The service applies requests one at a time. Here a whole request log is applied
 once, with the same result as applying it in `seq` order: each rule is restated as
 a per-key aggregate (first or last qualifying `seq` per key) joined back on the unique
 `seq`. Aggregates are partial on every executor, so a key that receives a large share
-of the requests does not end up in one task. Every function returns
-`(outcomes, new_snapshot)`; nothing is written here (see `ordermill.plans.commands`).
+of the requests does not end up in one task. Nothing is written here (see
+`ordermill.plans.commands`).
 """
 
 from __future__ import annotations
@@ -89,45 +89,43 @@ def id_base(*columns: tuple[DataFrame, str]) -> Column:
 
 # --- orders ----------------------------------------------------------------------------
 
-def status_update_requests(api: DataFrame, orders: DataFrame) -> DataFrame:
-    """Status-change requests with the body rule applied and the target checked:
-    seq, received_at, order_id, new_status, body_outcome (NULL when the body is valid),
-    found."""
-    req = _requests(api, ROUTE_STATUS_UPDATE).select(
+def status_changes(api: DataFrame) -> DataFrame:
+    """Status-change requests with the body rule applied: seq, received_at, order_id,
+    new_status, body_outcome (NULL when the body is valid)."""
+    return _requests(api, ROUTE_STATUS_UPDATE).select(
         "seq", "received_at", "order_id", "new_status",
         F.when(~F.col("is_object"), "malformed").when(F.col("status_absent"), "missing_field").alias("body_outcome"),
     )
-    return _flag_existing(req, "order_id", orders, "found")
 
 
-def apply_order_updates(orders: DataFrame, ok_updates: DataFrame) -> DataFrame:
-    """Orders with each one's highest-seq ok update applied (status, updated_at)."""
-    last = ok_updates.groupBy("order_id").agg(
-        F.max_by(F.struct(F.col("new_status"), F.col("received_at")), F.col("seq")).alias("u")
-    )
-    return (
-        orders.join(last.withColumnRenamed("order_id", "id"), "id", "left")
-        .withColumn("status", F.when(F.col("u").isNotNull(), F.col("u.new_status")).otherwise(F.col("status")))
-        .withColumn("updated_at", F.when(F.col("u").isNotNull(), F.col("u.received_at")).otherwise(F.col("updated_at")))
-        .select(*ORDER_COLUMNS)
-    )
+def status_update_requests(api: DataFrame, orders: DataFrame) -> DataFrame:
+    """`status_changes` and whether the order exists (`found`)."""
+    return _flag_existing(status_changes(api), "order_id", orders, "found")
 
 
-def status_update_batch(api: DataFrame, orders: DataFrame):
-    """Apply status-change requests: one outcome per request and the new orders."""
-    req = status_update_requests(api, orders)
+def status_update_outcomes(api: DataFrame, orders: DataFrame) -> DataFrame:
+    """One outcome per status-change request; ok ones carry the new status and its time."""
     outcome = F.coalesce(
         F.col("body_outcome"),
         F.when(F.col("order_id").isNull() | ~F.col("found"), "not_found").otherwise("ok"),
     )
-    req = req.withColumn("outcome", outcome)
     ok = F.col("outcome") == "ok"
-    outcomes = req.select(
+    return status_update_requests(api, orders).withColumn("outcome", outcome).select(
         "seq", "order_id", "outcome",
         F.when(ok, F.col("new_status")).alias("status"),
         F.when(ok, F.col("received_at")).alias("updated_at"),
     )
-    return outcomes, apply_order_updates(orders, req.where(ok))
+
+
+def apply_order_updates(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Orders with each one's highest-seq ok update applied (status, updated_at)."""
+    last = outcomes.where(F.col("outcome") == "ok").groupBy(F.col("order_id").alias("id")).agg(
+        F.max_by(F.struct("status", "updated_at"), F.col("seq")).alias("u")
+    )
+    return orders.join(last, "id", "left").select(*[
+        F.when(F.col("u").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(c)).alias(c) if c in ("status", "updated_at") else c
+        for c in ORDER_COLUMNS
+    ])
 
 
 def _order_delete_marks(api: DataFrame, orders: DataFrame) -> DataFrame:
@@ -137,14 +135,16 @@ def _order_delete_marks(api: DataFrame, orders: DataFrame) -> DataFrame:
     return _mark(req, firsts, "first")
 
 
-def order_delete_batch(api: DataFrame, orders: DataFrame):
+def order_delete_outcomes(api: DataFrame, orders: DataFrame) -> DataFrame:
     """Delete orders by id in seq order: the first request for an existing order is ok."""
-    req = _order_delete_marks(api, orders)
-    outcomes = req.select(
+    return _order_delete_marks(api, orders).select(
         "seq", "order_id", F.when(F.col("first"), "ok").otherwise("not_found").alias("outcome")
     )
-    deleted = req.where(F.col("first")).select(F.col("order_id").alias("id"))
-    return outcomes, orders.join(deleted, "id", "left_anti")
+
+
+def without_deleted(table: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
+    """`table` without the rows whose id an ok delete request names in `key`."""
+    return table.join(outcomes.where(F.col("outcome") == "ok").select(F.col(key).alias("id")), "id", "left_anti")
 
 
 def order_intake_rows(api: DataFrame, base: Column) -> DataFrame:
@@ -258,13 +258,10 @@ def _user_delete_marks(api: DataFrame, users: DataFrame) -> DataFrame:
     return _mark(req, firsts, "first")
 
 
-def user_delete_batch(api: DataFrame, users: DataFrame):
+def user_delete_outcomes(api: DataFrame, users: DataFrame) -> DataFrame:
     """Delete accounts in seq order, refusing self-deletion."""
-    req = _user_delete_marks(api, users)
     outcome = F.when(F.col("self"), "self_delete").when(F.col("first"), "ok").otherwise("not_found")
-    outcomes = req.select("seq", "actor_id", "user_id", outcome.alias("outcome"))
-    deleted = req.where(F.col("first")).select(F.col("user_id").alias("id"))
-    return outcomes, users.join(deleted, "id", "left_anti")
+    return _user_delete_marks(api, users).select("seq", "actor_id", "user_id", outcome.alias("outcome"))
 
 
 # --- the whole log ---------------------------------------------------------------------
@@ -328,9 +325,10 @@ def command_log_replay(api: DataFrame, orders: DataFrame, users: DataFrame):
     outcomes = outcomes.unionByName(unknown)
 
     kept = orders.join(deleted_at.select(F.col("order_id").alias("id")), "id", "left_anti")
-    final_orders = apply_order_updates(
-        kept, updates.where(F.col("outcome") == "ok")
-    ).unionByName(new_orders)
+    changes = updates.select(
+        "seq", "order_id", "outcome", F.col("new_status").alias("status"), F.col("received_at").alias("updated_at")
+    )
+    final_orders = apply_order_updates(kept, changes).unionByName(new_orders)
     gone = udel.where(F.col("first")).select(F.col("user_id").alias("id"))
     final_users = users.join(gone, "id", "left_anti").select(*USER_COLUMNS).unionByName(new_users)
     return outcomes, final_orders, final_users

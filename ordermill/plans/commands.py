@@ -31,32 +31,30 @@ def parsed_log(api: DataFrame, *routes: str) -> DataFrame:
     return C.parse_request_log(api).checkpoint(eager=True)
 
 
+def _commit(df: DataFrame, path: str, table: str | None = None) -> DataFrame:
+    """Commit an output and read it back, with the declared schema of `table` if given."""
+    if not fs.write_once(df, path):
+        raise FileExistsError(f"{path} already exists; give each run a fresh output folder")
+    return df.sparkSession.read.schema(SCHEMAS[table] if table else df.schema).parquet(path)
+
+
 def _commit_all(*items):
-    """Commit outputs one after another and read each back.
-
-    `items` are (DataFrame, path, table name or None); a table name reads the
-    output back with that table's declared schema. The outputs share most of their
-    plan, so they run in turn rather than as competing concurrent jobs.
-    """
-    for df, path, _ in items:
-        if not fs.write_once(df, path):
-            raise FileExistsError(f"{path} already exists; give each run a fresh output folder")
-    spark = items[0][0].sparkSession
-    return tuple(
-        spark.read.schema(SCHEMAS[table] if table else df.schema).parquet(path) for df, path, table in items
-    )
+    """Commit (DataFrame, path, table name or None) outputs one after another. They share
+    most of their plan, so they run in turn rather than as competing concurrent jobs."""
+    return tuple(_commit(*item) for item in items)
+
 
+# Updates and deletes: the committed outcomes hold all that the new snapshot needs, so
+# requests are parsed and matched once.
 
 def run_status_update_batch(api: DataFrame, orders: DataFrame, out_root: str):
-    # A status change carries a one-field body: parsing it again for the second
-    # output is cheaper than materialising the parsed requests.
-    outcomes, snapshot = C.status_update_batch(api, orders)
-    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/shop_orders", "shop_orders"))
+    outcomes = _commit(C.status_update_outcomes(api, orders), f"{out_root}/outcomes")
+    return outcomes, _commit(C.apply_order_updates(orders, outcomes), f"{out_root}/shop_orders", "shop_orders")
 
 
 def run_order_delete_batch(api: DataFrame, orders: DataFrame, out_root: str):
-    outcomes, snapshot = C.order_delete_batch(api, orders)
-    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/shop_orders", "shop_orders"))
+    outcomes = _commit(C.order_delete_outcomes(api, orders), f"{out_root}/outcomes")
+    return outcomes, _commit(C.without_deleted(orders, outcomes, "order_id"), f"{out_root}/shop_orders", "shop_orders")
 
 
 def run_order_intake_batch(api: DataFrame, orders: DataFrame, out_root: str):
@@ -74,8 +72,8 @@ def run_user_create_batch(api: DataFrame, users: DataFrame, out_root: str):
 
 
 def run_user_delete_batch(api: DataFrame, users: DataFrame, out_root: str):
-    outcomes, snapshot = C.user_delete_batch(api, users)
-    return _commit_all((outcomes, f"{out_root}/outcomes", None), (snapshot, f"{out_root}/users", "users"))
+    outcomes = _commit(C.user_delete_outcomes(api, users), f"{out_root}/outcomes")
+    return outcomes, _commit(C.without_deleted(users, outcomes, "user_id"), f"{out_root}/users", "users")
 
 
 def run_command_log_replay(api: DataFrame, orders: DataFrame, users: DataFrame, out_root: str):

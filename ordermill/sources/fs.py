@@ -53,23 +53,25 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def shared_base(spark: SparkSession) -> str:
-    """The cluster's shared folder (`spark.checkpoint.dir`), which every executor can reach."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return base.rstrip("/")
-
-
 def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder for one run's tables under the shared folder."""
-    return f"{shared_base(spark)}/ordermill-{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder for one run's tables under the cluster's shared checkpoint
+    folder (`spark.checkpoint.dir`), which every executor can reach."""
+    base = spark.sparkContext.getCheckpointDir() or _shared_folder(spark)
+    return f"{base.rstrip('/')}/ordermill-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stored_dir(spark: SparkSession, name: str, root: str) -> str:
-    """The folder under the shared folder that keeps `name` for the tables under `root`,
-    the same in every run."""
-    return f"{shared_base(spark)}/ordermill-{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+    """The folder that keeps `name` for the tables under `root`, the same in every session
+    with the same `spark.checkpoint.dir`."""
+    key = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{_shared_folder(spark).rstrip('/')}/ordermill-{name}-{key}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    return folder
 
 
 def write_once(df, path: str, *, fmt: str = "parquet", partition_by=None, options=None) -> bool:

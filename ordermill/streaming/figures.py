@@ -22,6 +22,8 @@ from ordermill.operators.reports import equipment_load_from_counts, machine_log_
 from ordermill.sources.schemas import (
     ROUTE_ORDER_DELETE,
     ROUTE_ORDER_FORM,
+    ROUTE_STATUS_UPDATE,
+    ROUTE_USER_CREATE,
     ROUTE_USER_DELETE,
 )
 from ordermill.streaming.common import commit_changes, read_latest_by_key, trigger_kwargs
@@ -92,54 +94,41 @@ def intake_daily_counts_now(spark: SparkSession, out_root: str) -> DataFrame:
 
 # --- dashboard over the command log ----------------------------------------------------
 
-def command_facts(requests: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+def command_facts(requests: DataFrame) -> DataFrame:
     """Each request reduced to a keyed fact whose per-key aggregate is order-free:
-    ok intakes (a count), valid status changes of existing orders (last by seq),
-    deletes of existing orders (first seq), non-self deletes of existing users (first
-    seq) and valid account requests per username (last seq)."""
-    intake, _ = C.order_intake(requests, F.lit(0).cast("long"))
-    intake = intake.where(F.col("outcome") == "ok").select(
-        F.lit("intake").alias("kind"), F.lit(None).cast("long").alias("k_long"),
-        F.lit(None).cast("string").alias("k_str"), "seq",
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("timestamp_ntz").alias("ts"),
+    ok intakes (a count), valid status changes per order (last by seq), order deletes
+    (first seq), user deletes other than of oneself (first seq) and valid account
+    requests per username (last seq).
+
+    The route decides the fact, so requests are read and parsed once. Facts of unknown
+    orders or users are kept; `dashboard_from_facts` finds no row for them.
+    """
+    route, order, user = F.col("route"), F.col("order_id"), F.col("user_id")
+    rules = (  # kind, condition, numeric key, text key
+        ("intake", (route == ROUTE_ORDER_FORM) & (F.col("form_outcome") == "ok"), None, None),
+        ("upd", (route == ROUTE_STATUS_UPDATE) & F.col("is_object") & ~F.col("status_absent") & order.isNotNull(), order, None),
+        ("odel", (route == ROUTE_ORDER_DELETE) & order.isNotNull(), order, None),
+        ("udel", (route == ROUTE_USER_DELETE) & user.isNotNull() & ~user.eqNullSafe(F.col("actor_id")), user, None),
+        ("ucreate", (route == ROUTE_USER_CREATE) & F.col("is_object") & ~F.col("account_incomplete"), None, F.col("username")),
     )
-    upd = C.status_update_requests(requests, orders).where(
-        F.col("body_outcome").isNull() & F.col("found")
-    ).select(
-        F.lit("upd").alias("kind"), F.col("order_id").alias("k_long"),
-        F.lit(None).cast("string").alias("k_str"), "seq",
-        F.col("new_status").alias("status"), F.col("received_at").alias("ts"),
-    )
-    odel = requests.where(F.col("route") == ROUTE_ORDER_DELETE).join(
-        orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"
-    ).select(
-        F.lit("odel").alias("kind"), F.col("order_id").alias("k_long"),
-        F.lit(None).cast("string").alias("k_str"), "seq",
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-    )
-    udel = (
-        requests.where(F.col("route") == ROUTE_USER_DELETE)
-        .where(~F.coalesce(F.col("user_id") == F.col("actor_id"), F.lit(False)))
-        .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-        .select(
-            F.lit("udel").alias("kind"), F.col("user_id").alias("k_long"),
-            F.lit(None).cast("string").alias("k_str"), "seq",
-            F.lit(None).cast("string").alias("status"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-        )
-    )
-    ucreate = C.user_create_requests(requests).where(F.col("body_outcome").isNull()).select(
-        F.lit("ucreate").alias("kind"), F.lit(None).cast("long").alias("k_long"),
-        F.col("username").alias("k_str"), "seq",
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-    )
-    facts = intake.unionByName(upd).unionByName(odel).unionByName(udel).unionByName(ucreate)
+    fact = F.coalesce(*[
+        F.when(condition, F.struct(
+            F.lit(kind).alias("kind"),
+            (F.lit(None) if number is None else number).cast("long").alias("k_long"),
+            (F.lit(None) if text is None else text).cast("string").alias("k_str"),
+        ))
+        for kind, condition, number, text in rules
+    ])
+    facts = C.parse_request_log(requests).select(
+        fact.alias("fact"), "seq", F.struct(F.col("new_status").alias("status"), F.col("received_at").alias("ts")).alias("change")
+    ).where(F.col("fact").isNotNull()).select("fact.*", "seq", "change")
     key = F.concat_ws(":", F.col("kind"), F.coalesce(F.col("k_long").cast("string"), F.col("k_str"), F.lit("")))
     return (
         facts.withColumn("fact_key", key)
         .groupBy("fact_key", "kind", "k_long", "k_str")
         .agg(
             F.count(F.lit(1)).alias("n"), F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"),
-            F.max_by(F.struct("status", "ts"), F.col("seq")).alias("last"),
+            F.max_by("change", "seq").alias("last"),
         )
         .select("fact_key", "kind", "k_long", "k_str", "n", "min_seq", "max_seq", "last.status", "last.ts")
     )
@@ -175,10 +164,9 @@ def dashboard_from_facts(orders: DataFrame, users: DataFrame, facts: DataFrame)
     return D.dashboard_stats_weighted(order_rows, user_rows)
 
 
-def start_dashboard(requests: DataFrame, orders: DataFrame, users: DataFrame, out_root: str,
-                    checkpoint: str, available_now: bool = True, interval: str | None = None):
-    facts = command_facts(requests, orders, users)
-    return _start(facts, f"{out_root}/facts", checkpoint, available_now, interval)
+def start_dashboard(requests: DataFrame, out_root: str, checkpoint: str,
+                    available_now: bool = True, interval: str | None = None):
+    return _start(command_facts(requests), f"{out_root}/facts", checkpoint, available_now, interval)
 
 
 def dashboard_now(spark: SparkSession, orders: DataFrame, users: DataFrame, out_root: str) -> DataFrame:

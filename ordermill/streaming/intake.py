@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ordermill.operators import commands as C
 from ordermill.sources import fs
-from ordermill.sources.schemas import ORDER_COLUMNS, ROUTE_ORDER_FORM, ROUTE_STATUS_UPDATE, SCHEMAS
+from ordermill.sources.schemas import ORDER_COLUMNS, ROUTE_ORDER_FORM, SCHEMAS
 from ordermill.streaming.common import (
     batch_path,
     latest,
@@ -95,25 +95,14 @@ def start_status_updates(requests: DataFrame, orders: DataFrame, out_root: str,
     arrives late with a lower seq never wins; each batch commits a full orders
     snapshot: the previous snapshot with that batch's changed orders replaced.
     """
-    updates = C.status_update_requests(
-        requests.where(F.col("route") == ROUTE_STATUS_UPDATE), orders
-    )
-    outcome = F.coalesce(
-        F.col("body_outcome"),
-        F.when(F.col("order_id").isNull() | ~F.col("found"), "not_found").otherwise("ok"),
-    )
-    ok = outcome == "ok"
-    outcomes = updates.select(
-        "seq", "order_id", outcome.alias("outcome"),
-        F.when(ok, F.col("new_status")).alias("status"),
-        F.when(ok, F.col("received_at")).alias("updated_at"),
-    )
+    outcomes = C.status_update_outcomes(requests, orders)
 
     def write_outcomes(batch: DataFrame, batch_id: int) -> None:
         fs.write_once(batch, batch_path(f"{out_root}/outcomes", batch_id))
 
+    # Changes of unknown orders may stay in the state: the snapshot join drops them.
     last = (
-        updates.where(ok)
+        C.status_changes(requests).where(F.col("body_outcome").isNull() & F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.max_by(F.struct("new_status", "received_at", "seq"), F.col("seq")).alias("u"))
         .select(

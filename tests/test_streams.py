@@ -11,6 +11,8 @@ from ordermill.streaming import figures as SF
 from ordermill.streaming import intake as SI
 from ordermill.streaming.common import read_stream, run
 
+from tests import write_batches as W
+
 
 def split_into_files(df, folder, parts):
     """Write `df` as `parts` files, the later files holding lower seqs than earlier
@@ -72,7 +74,7 @@ def test_status_stream_highest_seq_wins(spark, data_dir, scratch):
     deliver(1)
     deliver(2)
     SI.run_all(*SI.start_status_updates(read_stream(spark, src, "api_requests", 1), t.shop_orders, out, ckpt))
-    batch_out, batch_orders = C.status_update_batch(api, t.shop_orders)
+    batch_out, batch_orders = W.status_updates(api, t.shop_orders)
     assert rows(SI.status_outcomes(spark, out)) == rows(batch_out)
     assert rows(SI.status_snapshot(spark, t.shop_orders, out)) == rows(batch_orders)
 
@@ -84,11 +86,11 @@ def test_live_figures_equal_batch(spark, data_dir, scratch):
     deliver(0)
     for i in (1, 2):
         run(SF.start_intake_daily_counts(read_stream(spark, src, "api_requests", 1), f"{scratch}/d", f"{scratch}/dc"))
-        run(SF.start_dashboard(read_stream(spark, src, "api_requests", 1), t.shop_orders, t.users,
+        run(SF.start_dashboard(read_stream(spark, src, "api_requests", 1),
                                f"{scratch}/s", f"{scratch}/sc"))
         deliver(i)
     run(SF.start_intake_daily_counts(read_stream(spark, src, "api_requests", 1), f"{scratch}/d", f"{scratch}/dc"))
-    run(SF.start_dashboard(read_stream(spark, src, "api_requests", 1), t.shop_orders, t.users,
+    run(SF.start_dashboard(read_stream(spark, src, "api_requests", 1),
                            f"{scratch}/s", f"{scratch}/sc"))
     # Daily counts equal the same counts over the whole table.
     from ordermill.operators.intake import order_form_requests, validate_order_requests
