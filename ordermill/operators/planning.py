@@ -202,9 +202,8 @@ def step_duration_model(t) -> DataFrame:
     )
 
 
-def estimate_step_minutes(steps: DataFrame, operations: DataFrame, model: DataFrame,
-                          prior_weight: float = 5) -> DataFrame:
-    """Estimated minutes for the given steps.
+def with_estimate(steps: DataFrame, operations: DataFrame, model: DataFrame, prior_weight: float = 5) -> DataFrame:
+    """The given steps with default_minutes, the model's columns, estimated_minutes and basis.
 
     A learned value counts with weight n / (n + `prior_weight`), n being the finished
     steps it comes from; what was planned has the rest. For a step with a positive plan
@@ -213,11 +212,7 @@ def estimate_step_minutes(steps: DataFrame, operations: DataFrame, model: DataFr
     `basis` names what was used.
     """
     ops = operations.select(F.col("id").alias("operation_id"), "default_minutes")
-    rows = (
-        steps.select(F.col("id").alias("route_step_id"), "order_item_id", "operation_id", "planned_minutes")
-        .join(ops, "operation_id", "left")
-        .join(model, "operation_id", "left")
-    )
+    rows = steps.join(ops, "operation_id", "left").join(model, "operation_id", "left")
     planned, prior = F.col("planned_minutes") > 0, F.coalesce("planned_minutes", "default_minutes").cast("double")
 
     def blend(learned: str, count: str, known: Column) -> Column:
@@ -235,10 +230,15 @@ def estimate_step_minutes(steps: DataFrame, operations: DataFrame, model: DataFr
         .when(F.col("planned_minutes").isNotNull(), "planned")
         .when(F.col("default_minutes").isNotNull(), "default").otherwise("none")
     )
-    return rows.select(
-        "route_step_id", "order_item_id", "operation_id", "planned_minutes", "default_minutes",
-        estimate.alias("estimated_minutes"), basis.alias("basis"),
-        F.coalesce(F.col("samples"), F.lit(0)).cast("long").alias("samples"),
+    return rows.withColumns({"estimated_minutes": estimate, "basis": basis})
+
+
+def estimate_step_minutes(steps: DataFrame, operations: DataFrame, model: DataFrame,
+                          prior_weight: float = 5) -> DataFrame:
+    """Estimated minutes for the given steps, what they rest on and how many samples."""
+    return with_estimate(steps, operations, model, prior_weight).select(
+        F.col("id").alias("route_step_id"), "order_item_id", "operation_id", "planned_minutes", "default_minutes",
+        "estimated_minutes", "basis", F.coalesce(F.col("samples"), F.lit(0)).cast("long").alias("samples"),
     )
 
 
@@ -257,13 +257,10 @@ def wip_cost_by_order_learned(t, rate: int = 1500, prior_weight: float = 5) -> D
     its planned or default minutes. Minutes stay fractional; hours are rounded to
     two decimals and cost to a whole number, half away from zero.
     """
-    est = step_duration_estimate(t, prior_weight).select("route_step_id", "estimated_minutes")
-    ops = t.operations.select(F.col("id").alias("operation_id"))
+    known = t.route_steps.join(t.operations.select(F.col("id").alias("operation_id")), "operation_id", "left_semi")
     minutes = F.when(F.col("status") != "DONE", F.coalesce(F.col("estimated_minutes"), F.lit(0.0)).cast("decimal(28,9)"))
     per_item = (
-        t.route_steps.join(ops, "operation_id")
-        .withColumnRenamed("id", "route_step_id")
-        .join(est, "route_step_id", "left")
+        with_estimate(known, t.operations, step_duration_model(t), prior_weight)
         .groupBy("order_item_id")
         .agg(F.sum(minutes).alias("minutes"))
     )

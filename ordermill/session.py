@@ -18,22 +18,6 @@ JOB_SETTINGS = {
 }
 
 
-def settings_for_input(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
-    """Partition settings for a cluster reading about `input_bytes` of Parquet.
-
-    Scan splits stay at 128 MB; the shuffle starts with about one partition per
-    `target_partition_bytes` of input (at least two per core) and adaptive execution
-    coalesces small ones and splits skewed ones at run time.
-    """
-    shuffle = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
-    return {
-        "spark.sql.files.maxPartitionBytes": str(128 << 20),
-        "spark.sql.shuffle.partitions": str(int(shuffle)),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
-    }
-
-
 def configure(spark: SparkSession) -> SparkSession:
     for k, v in JOB_SETTINGS.items():
         spark.conf.set(k, v)
