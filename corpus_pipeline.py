@@ -15,7 +15,7 @@ from ordermill.llm.mixing import mix_sources
 from ordermill.llm.quality import add_quality
 from ordermill.llm.sharding import rendezvous_shard
 from ordermill.llm.simhash import add_fingerprints, with_component
-from ordermill.llm.texts import read, with_row_number
+from ordermill.llm.texts import read, spare_name, with_row_number
 from ordermill.sources.fs import shared_work_dir
 
 MIN_QUALITY = 0.3  # below it a document goes; clean documents score far higher
@@ -24,36 +24,39 @@ SHARDS = 40
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    scored = add_quality(docs, read(spark, root, "labels"), "_quality")
-    return scored.where(F.col("_quality.score") >= MIN_QUALITY).drop("_quality")
+    quality = spare_name(docs, "quality")
+    scored = add_quality(docs, read(spark, root, "labels"), quality)
+    return scored.where(F.col(quality)["score"] >= MIN_QUALITY).drop(quality)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-copies: the one with the smallest id."""
-    prints = with_row_number(add_fingerprints(docs, "text", 3, "_fp"), "_row")
+    row, fp = spare_name(docs, "row"), spare_name(docs, "fp")
+    prints = with_row_number(add_fingerprints(docs, "text", 3, fp), row)
     # Documents without an id come last in their group; the row number parts equal ids.
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_row").alias("row"))
-    smallest = prints.groupBy(F.col("_fp").alias("fp")).agg(F.min(place).alias("first_id"))
-    keep = with_component(smallest.checkpoint(), 2).select(F.col("component_first.row").alias("_row")).distinct()
-    return prints.join(keep, "_row", "left_semi").select(*docs.columns)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))
+    smallest = prints.groupBy(F.col(fp).alias("fp")).agg(F.min(place).alias("first_id"))
+    keep = with_component(smallest.checkpoint(), 2).select(F.col("component_first.row").alias(row)).distinct()
+    return prints.join(keep, row, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = add_matches(docs, read(spark, root, "benchmark"), "_match")
-    return found.where(F.size("_match.spans") == 0).drop("_match")
+    match = spare_name(docs, "match")
+    found = add_matches(docs, read(spark, root, "benchmark"), match)
+    return found.where(F.size(F.col(match)["spans"]) == 0).drop(match)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document as often as the source mix takes it."""
-    rows = with_row_number(docs, "_row")
-    copies = mix_sources(rows, keep=["_row"]).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    row, times = spare_name(docs, "row"), spare_name(docs, "times")
+    rows = with_row_number(docs, row)
+    copies = mix_sources(rows, keep=[row]).where("copies > 0").select(row, F.col("copies").cast("int").alias(times))
+    return rows.join(copies, row).withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every row with the `shard` that its id belongs to."""
+    """Every row with the `shard` that its id belongs to; an older `shard` is replaced."""
     return docs.withColumn("shard", rendezvous_shard(F.col("doc_id"), [1.0] * SHARDS))
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.regression import logistic
@@ -116,26 +116,27 @@ def co_train(text: np.ndarray, meta: np.ndarray, labels: np.ndarray, held: np.nd
     return CoTrained(*views, logistic(design, labels[judge], penalty=0.01) if judge.any() else np.array([0.0, 1.0, 0.0]))
 
 
-def _metadata(columns: Sequence[str], docs: DataFrame) -> list:
-    """Numbers as they are; other values as a few hash buckets, so any value has a place."""
+def _metadata(columns: Sequence[str], docs: DataFrame, prefix: str = "") -> list:
+    """Numbers as they are; other values as a few hash buckets, so any value has a place.
+    `prefix` leads to the columns of `docs` if they lie in a struct."""
     numeric = {"byte", "short", "int", "long", "float", "double", "tinyint", "smallint", "bigint"}
     found = []
     for name in columns:
         if dict(docs.dtypes)[name] in numeric:
-            found.append(F.coalesce(F.col(name).cast("double"), F.lit(-1.0)))
+            found.append(F.coalesce(F.col(prefix + name).cast("double"), F.lit(-1.0)))
         else:
-            text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+            text = F.coalesce(F.col(prefix + name).cast("string"), F.lit(""))
             found += [((F.xxhash64(text, F.lit(i)) % 8 + 8) % 8).cast("double") for i in range(3)]
     return found
 
 
-def _text_column():
+def _text_features(text: Column) -> Column:
     @F.pandas_udf("array<double>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([text_features(t) for t in texts])
 
-    return features(F.col("text").cast("binary"))
+    return features(text.cast("binary")).alias("text")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], limit: int = SAMPLE) -> CoTrained:
@@ -150,9 +151,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], lim
 
     others = some(docs.select("doc_id").distinct()).join(known, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
     chosen = F.broadcast(some(known).unionByName(others))  # at most about twice `limit` rows
-    sample = docs.join(chosen, "doc_id").select(
-        "doc_id", "quality", _text_column().alias("text"), F.array(*_metadata(metadata, docs)).alias("meta")
-    ).toPandas().sort_values("doc_id", kind="stable")
+    # Features are made after the join, and one row is kept per id, however often it repeats.
+    inputs = docs.select("doc_id", F.struct("text", *metadata).alias("doc")).join(chosen, "doc_id")
+    features = F.struct(_text_features(F.col("doc.text")), F.array(*_metadata(metadata, docs, "doc.")).alias("meta"))
+    sample = inputs.groupBy("doc_id", "quality").agg(F.min(features).alias("features"))
+    sample = sample.select("doc_id", "quality", "features.*").toPandas().sort_values("doc_id")
     if not (sample["quality"] >= 0).any():
         raise ValueError("quality labels are needed to fit the classifier")
     held = pd.util.hash_array(sample["doc_id"].to_numpy()) % 4 == 0

@@ -32,6 +32,14 @@ def id_bucket(doc_id: Column, buckets: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % buckets
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """`name`, or with as many underscores before it as it takes to be no column of `df`."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_row_number(df: DataFrame, name: str) -> DataFrame:
     """`df` with a unique number per row, checkpointed so that the numbers stay the same
     when the rows are read again, also after an executor is lost."""

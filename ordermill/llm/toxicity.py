@@ -182,7 +182,9 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, training: Column, limit: int
     labelled = labelled.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = limit / max(labelled.count(), limit)
     chosen = labelled.where((F.xxhash64("doc_id") % 1_000_000 + 1_000_000) % 1_000_000 < int(share * 1_000_000))
-    sample = docs.join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("binary").alias("text"), "toxic").checkpoint()
+    # One text per id, however often an id repeats, so the sample stays small.
+    texts = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    sample = texts.select(F.col("text").cast("binary").alias("text"), "toxic").checkpoint()
     tagger = SpanTagger(_cues(sample))
 
     rows, labels_of, plain, without = [], [], 0, [0, 0]

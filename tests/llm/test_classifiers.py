@@ -79,6 +79,15 @@ def test_quality(tables):
     assert sum(r.keep == bool(truth[r.doc_id]) for r in got if r.doc_id in truth) > 0.97 * len(truth)
 
 
+def test_repeated_id_is_one_sample_row(tables):
+    from ordermill.llm.quality import fit_quality
+
+    docs, labels, *_ = tables
+    many = docs.unionByName(docs.where("doc_id = 8").crossJoin(docs.sparkSession.range(3000).select("id")).drop("id"))
+    once, often = (fit_quality(d, labels, ["lang", "source", "n_chars"]) for d in (docs, many))
+    assert (once.blend == often.blend).all() and (once.text.weights == often.text.weights).all()
+
+
 def test_empty_tables(tables):
     docs, labels, *_ = tables
     none = docs.where("doc_id < 0")

@@ -13,8 +13,8 @@ def test_stages(spark, scratch):
     bad = [t.replace(" ", "$$$ ") for t in texts[:80]]
     clean = texts[80:]
     docs = list(enumerate(bad + clean)) + [(1000, clean[5]), (1001, clean[5]), (1001, clean[5]), (1002, "ta " + leak), (None, clean[7]), (1003, None)]
-    rows = [(i, t, "en", f"s{(i or 0) % 3}", len(t or ""), "x", 1) for i, t in docs]
-    columns = "doc_id long, text string, lang string, source string, n_chars long, row string, copies int"
+    rows = [(i, t, "en", f"s{(i or 0) % 3}", len(t or ""), "x", 1, "y", 2, 3) for i, t in docs]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, row string, copies int, quality string, fp int, shard int"
     spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(i, int(i >= 80), 0) for i in range(0, 400, 2)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
@@ -31,7 +31,10 @@ def test_stages(spark, scratch):
     assert apart.columns == unique.columns == docs.columns
 
     result = P.run(spark, scratch)
-    assert result.columns == [*docs.columns, "shard"] and {r.doc_id for r in result.collect()} <= set(ids) - {1002}
+    found = result.collect()
+    assert result.columns == docs.columns and {r.doc_id for r in found} <= set(ids) - {1002}
+    # Columns that share a name with the stages' own come through unchanged; only `shard` is replaced.
+    assert {(r.row, r.copies, r.quality, r.fp) for r in found} == {("x", 1, "y", 2)} and len({r.shard for r in found}) > 20
     empty = docs.where("doc_id < 0")
     for _, stage in P.STAGES:
         assert stage(spark, empty, scratch).count() == 0
