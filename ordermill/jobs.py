@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
+from ordermill.operators import customers as CU
 from ordermill.operators import dashboard as D
 from ordermill.operators import history as H
 from ordermill.operators import intake as I
 from ordermill.operators import planning as P
+from ordermill.operators import precedents as PR
 from ordermill.operators import reports as R
 from ordermill.operators import search as S
 from ordermill.operators import shopfloor as SF
 from ordermill.plans import commands as PC
+from ordermill.plans.archive import run_order_archive
 from ordermill.plans.report_bundle import report_bundle_export as _bundle
 from ordermill.sources import fs
 from ordermill.sources.export import orders_json_export as _json_export
@@ -31,6 +34,7 @@ from ordermill.sources.tables import load_tables, read_table
 
 # Default parameters of the jobs.
 AS_OF = "2025-07-01 00:00:00"       # the "now" of lateness reports
+SPLIT = "2026-01-01 00:00:00"       # closed orders are archived, and quotes learned, up to then
 RATE = R.DEFAULT_RATE               # roubles per production hour
 STATUS_FILTER = "IN_PROGRESS"       # dashboard status filter
 SEARCH_TEXT = "рез_а"               # text search, with a one-character wildcard
@@ -349,6 +353,26 @@ def step_duration_estimate(spark, root):
     return P.step_duration_estimate(_t(spark, root))
 
 
+def order_archive(spark, root):
+    return run_order_archive(_t(spark, root), SPLIT, fs.shared_work_dir(spark, "archive"))
+
+
+def customer_identity_resolution(spark, root):
+    return CU.customer_identity_resolution(_t(spark, root).shop_orders)
+
+
+def product_standard_routes(spark, root):
+    return PR.product_standard_routes(_t(spark, root))
+
+
+def similar_finished_orders(spark, root):
+    return PR.similar_finished_orders(_t(spark, root))
+
+
+def delivery_date_quotes(spark, root):
+    return PR.delivery_date_quotes(_t(spark, root), SPLIT)
+
+
 # --- streams (run over the available rows with an available-now trigger) ----------------
 
 def _stream_dirs(spark, name):
