@@ -39,6 +39,31 @@ def load(folder: str, name: str, shard: int) -> np.ndarray:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
 
 
+class Counts:
+    """Numbers of up to 64 bits in a byte each. The few that don't fit a byte have the mark
+    255 there and stand in a list of their own."""
+
+    def __init__(self, folder: str, name: str, shard: int):
+        self.low, self.at, self.high = (load(folder, f"{name}-{part}", shard) for part in ("low", "at", "high"))
+
+    def __len__(self) -> int:
+        return len(self.low)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        found = self.low[places].astype(np.int64)
+        large = np.flatnonzero(found == 255)
+        found[large] = self.high[np.searchsorted(self.at, places[large])]
+        return found
+
+
+def save_counts(folder: str, name: str, shard: int, values: np.ndarray) -> None:
+    """Write one shard of numbers from 0 up, to be read as `Counts`."""
+    at = np.flatnonzero(values >= 255)
+    save(folder, f"{name}-at", shard, at)
+    save(folder, f"{name}-high", shard, values[at].astype(np.int64))
+    save(folder, f"{name}-low", shard, np.minimum(values, 255).astype(np.uint8))
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shard of 64-bit hashes, by their leading bits: shards in order hold keys in order."""
     return ((keys >> np.uint64(40)) * np.uint64(shards) >> np.uint64(24)).astype(np.int64)

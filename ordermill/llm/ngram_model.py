@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import array_folder, by_shard, load, merge_counts, save, shard_count, shard_of
+from ordermill.llm.arrays import Counts, array_folder, by_shard, load, merge_counts, save, save_counts, shard_count, shard_of
 
 END = b"\n"           # ends every text, and stands before its first word; no word equals it
 CHUNK = 1_000_000     # tokens handled at once
@@ -69,13 +69,16 @@ class Model:
     def arrays(self, name: str) -> list[np.ndarray]:
         return _arrays(self.folder, name, self.shards)
 
+    def counts(self, name: str) -> list[Counts]:
+        return _counts(self.folder, name, self.shards)
+
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number (-1: unknown) and count of each word."""
         number, count = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
         for rows, shard in _groups(shard_of(hashes, self.shards)):
             at, found = _find(self.arrays("words")[shard], hashes[rows])
             number[rows[found]] = at[found] + self.starts[shard]
-            count[rows[found]] = self.arrays("counts")[shard][at[found]]
+            count[rows[found]] = self.counts("counts")[shard][at[found]]
         return number, count
 
     def stats(self, number: np.ndarray, name: str) -> np.ndarray:
@@ -84,7 +87,7 @@ class Model:
         home = np.where(number < 0, -1, np.searchsorted(self.starts, number, side="right") - 1)
         for rows, shard in _groups(home):
             if shard >= 0:
-                values = self.arrays(name)[shard]
+                values = self.counts(name)[shard]
                 out[rows] = values[number[rows] - self.starts[shard]] if len(values) else 0
         return out
 
@@ -100,6 +103,11 @@ def _arrays(folder: str, name: str, shards: int) -> list[np.ndarray]:
     return [load(folder, name, i) for i in range(shards)]
 
 
+@functools.lru_cache(maxsize=32)
+def _counts(folder: str, name: str, shards: int) -> list[Counts]:
+    return [Counts(folder, name, i) for i in range(shards)]
+
+
 def _groups(shards: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """Rows of each shard."""
     order = np.argsort(shards, kind="stable")
@@ -153,7 +161,7 @@ def _count_words(texts: DataFrame, model: Model) -> Model:
     def store(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
         hashes, counts = merge_counts(rows["hash"].to_numpy().view(np.uint64), rows["n"].to_numpy())
         save(folder, "words", shard, hashes)
-        save(folder, "counts", shard, counts)
+        save_counts(folder, "counts", shard, counts)
         return pd.DataFrame({"shard": [shard], "words": [len(hashes)], "tokens": [int(counts.sum())]})
 
     done = by_shard(texts.mapInPandas(count, "shard long, hash long, n long"), shards, store, "shard long, words long, tokens long")
@@ -178,7 +186,7 @@ def _count_pairs(texts: DataFrame, model: Model) -> Model:
         """Keep the pairs, and pass on what they add to the statistics of their words."""
         keys, n = merge_counts(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy())
         save(model.folder, "pairs", shard, keys)
-        save(model.folder, "pair_counts", shard, n.astype(np.uint32))
+        save_counts(model.folder, "pair_counts", shard, n)
         first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
         edges = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
         added = [np.add.reduceat(x.astype(np.int64), edges) for x in (n, n > 0, n == 1, n == 2, n == 3, n == 4)]
@@ -196,7 +204,7 @@ def _count_pairs(texts: DataFrame, model: Model) -> Model:
             sums[name] = np.zeros(size, np.int64)
             np.add.at(sums[name], at, rows[name].to_numpy())
             if name not in ("n3", "n4"):
-                save(model.folder, name, shard, sums[name].astype(np.uint32) if name != "total" else sums[name])
+                save_counts(model.folder, name, shard, sums[name])
         row = {name: [int(v.sum())] for name, v in sums.items()}
         row |= {f"b{k}": [int((sums["before"] == k).sum())] for k in (1, 2, 3, 4)}
         return pd.DataFrame(row | {"preceded": [int((sums["before"] > 0).sum())]})
@@ -238,7 +246,7 @@ def score_texts(texts, model: Model) -> pd.DataFrame:
         keys, counts = _pair_key(first[seen], second[seen]), np.zeros(len(codes), np.int64)
         for rows, shard in _groups(model.pair_shard(first[seen], often[before[seen]], second[seen])):
             at, found = _find(model.arrays("pairs")[shard], keys[rows])
-            counts[seen[rows[found]]] = model.arrays("pair_counts")[shard][at[found]]
+            counts[seen[rows[found]]] = model.counts("pair_counts")[shard][at[found]]
         context = total[before]
         pair = _discounted(counts, model.pair_discounts) / np.maximum(context, 1) + backoff[before] * single[codes]
         chosen = np.log10(np.where(context > 0, pair, single[codes]))

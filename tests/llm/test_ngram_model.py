@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from ordermill.llm.arrays import Counts, save_counts
 from ordermill.llm.ngram_model import _discounts, language_model
 
 
@@ -62,3 +64,10 @@ def test_empty_tables(spark):
     assert language_model(docs.where("doc_id > 0"), F.lit(False)).count() == 0
     untrained = language_model(docs, F.lit(True)).first()
     assert untrained.train_tokens == untrained.n_known == 0 and untrained.score == untrained.base_score == 0
+
+
+def test_counts_beyond_32_bits(scratch):
+    values = np.array([0, 1, 254, 255, 256, 2**32 - 1, 2**32, 2**32 + 5, 3, 2**62])
+    save_counts(scratch, "n", 0, values)
+    places = np.array([9, 0, 7, 7, 3, 8, 6, 5, 4, 2, 1])
+    assert Counts(scratch, "n", 0)[places].tolist() == values[places].tolist()
