@@ -77,16 +77,20 @@ def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def by_shard(rows: DataFrame, shards: int, task: Callable[[int, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def by_shard(
+    rows: DataFrame, shards: int, task: Callable[[int, pd.DataFrame], pd.DataFrame], schema: str, keep: bool = True
+) -> DataFrame:
     """Bring the rows of each `shard` together and call `task` on them. A shard's rows fit
     in a worker because callers choose shards in proportion to the data and spread keys
-    evenly; the result is checkpointed, so that `task` may write files."""
+    evenly; the result is checkpointed, so that `task` may write files. Without `keep` it
+    is not, for a result that one further step reads once."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = [b for b in batches if len(b)]
         for shard, part in pd.concat(held).groupby("shard") if held else ():
             yield task(int(shard), part)
 
-    return rows.repartitionById(shards, F.col("shard").cast("int")).mapInPandas(run, schema).checkpoint()
+    found = rows.repartitionById(shards, F.col("shard").cast("int")).mapInPandas(run, schema)
+    return found.checkpoint() if keep else found
 
 
 def shard_count(spark: SparkSession) -> int:

@@ -1,31 +1,36 @@
-"""Text scores from an interpolated, modified Kneser-Ney bigram model.
+"""Text scores from an interpolated, modified Kneser-Ney trigram model.
 
-Spark counts words and word pairs over the training texts; the counts are kept as sorted
-arrays of hashes and keys in the shared folder, and workers memory-map them to score every
-text. Nothing but a few sums passes through the driver.
+Spark counts words and runs of three words over the training texts; the counts are kept as
+sorted arrays in the shared folder, and workers memory-map them to score every text.
+Nothing but a few sums passes through the driver.
 
-A word's number is its place in the sorted word hashes, and a pair is one 64-bit key made
-of two numbers. Pairs are dealt to shards by their first word; a frequent first word is
-spread over several shards by the second, in proportion to its share of the tokens.
+A word's number is its place in the sorted word hashes. Pairs and triples are known by a
+64-bit hash of their words' numbers; equal hashes are taken as equal runs. A pair counts
+once for every distinct word before it, and a pair that starts a text as often as it occurs.
+
+Pairs are dealt to shards by their first word and triples by their middle word; a frequent
+word is spread over several shards by the others, in proportion to its share of the tokens.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import Counts, array_folder, by_shard, load, merge_counts, save, save_counts, shard_count, shard_of
 
 END = b"\n"           # ends every text, and stands before its first word; no word equals it
 CHUNK = 1_000_000     # tokens handled at once
-STATS = ["total", "types", "n1", "n2", "n3", "n4", "before"]
+PACKED = "shard long, size long, data binary"
+STATS = ["total", "types", "n1", "n2"]  # of what follows a word or pair: sum, entries, entries of one and of two
 
 
 def chunks(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -43,8 +48,9 @@ def chunks(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         words.append(END)
         sizes.append(len(found) + 1)
         if len(words) >= CHUNK:
-            yield encoded()
-            words, sizes = [], []
+            done = encoded()
+            words, sizes = [], []  # given back before the chunk is used
+            yield done
     if sizes:
         yield encoded()
 
@@ -57,8 +63,7 @@ class Model:
     shards: int
     starts: tuple[int, ...] = ()          # number of the first word of each shard, then their total
     tokens: int = 0
-    pair_discounts: tuple[float, ...] = ()
-    word_discounts: tuple[float, ...] = ()
+    discounts: tuple[tuple[float, ...], ...] = ()  # of words, pairs and triples
     pair_types: int = 0                   # distinct pairs
     word_backoff: float = 1.0             # share that unigrams leave to the uniform distribution
 
@@ -91,11 +96,20 @@ class Model:
                 out[rows] = values[number[rows] - self.starts[shard]] if len(values) else 0
         return out
 
-    def pair_shard(self, first: np.ndarray, first_count: np.ndarray, second: np.ndarray) -> np.ndarray:
-        spread = 1 + first_count * 4 * self.shards // max(self.tokens, 1)
-        mix = np.uint64(0x9E3779B97F4A7C15)
-        a, b = ((x.astype(np.uint64) * mix >> np.uint64(33)).astype(np.int64) for x in (first, second))
-        return (a + b % spread) % self.shards
+    def home(self, word: np.ndarray, often: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Shard of runs that belong to a word seen `often`; `others` is a hash of the other words."""
+        spread = 1 + often // max(self.tokens // (4 * self.shards), 1)
+        a, b = ((x >> np.uint64(1)).astype(np.int64) for x in (_key(word), others))
+        return (a % self.shards + b % spread) % self.shards
+
+    def find(self, name: str, keys: np.ndarray, homes: np.ndarray, values: list[str]) -> np.ndarray:
+        """The values (one row each) of pairs or triples; 0 for those never seen."""
+        out = np.zeros((len(values), len(keys)), np.int64)
+        for rows, shard in _groups(homes):
+            at, found = _find(self.arrays(name)[shard], keys[rows])
+            for row, value in zip(out, values):
+                row[rows[found]] = self.counts(value)[shard][at[found]]
+        return out
 
 
 @functools.lru_cache(maxsize=32)
@@ -124,15 +138,65 @@ def _find(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, values[at] == keys
 
 
-def _previous(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each token's predecessor; a text's first word follows the end token."""
-    before = np.empty_like(codes)
-    before[1:], before[0] = codes[:-1], codes[sizes[0] - 1]
-    return before
-
-
-def _pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+def _history(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens two before and one before each. A text's first word follows the end token,
+    and before that is nothing (-1)."""
+    starts, end = np.cumsum(sizes) - sizes, codes[sizes[0] - 1]
+    one = np.r_[end, codes[:-1]]
+    two = np.r_[end, one[:-1]]
+    two[starts] = -1
+    return two, one
+
+
+def _key(*words: np.ndarray) -> np.ndarray:
+    """64-bit hash of runs of words given by number; one word's hashes are all different."""
+    key = np.uint64(0)
+    for word in words:
+        key = key + word.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+        key = (key ^ key >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        key = (key ^ key >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        key = key ^ key >> np.uint64(31)
+    return key
+
+
+def _merged(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order, a row of each, and the sums of the values of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[edges], order[edges], [np.add.reduceat(v[order], edges) if len(edges) else v for v in values]
+
+
+def _packed(shards: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
+    """The rows of some columns of numbers as one compressed value per shard. Rows in order of
+    the first column, kept as differences, and bytes of like weight side by side make it small."""
+    order = np.lexsort((columns[0], shards))
+    shards = shards[order]
+    edges = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]][:len(shards)])
+    ends, data = np.r_[edges[1:], len(shards)], []
+    for start, end in zip(edges, ends):
+        part = np.stack([c[order[start:end]] for c in columns])
+        part[0] = np.diff(part[0], prepend=0)
+        weights = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
+        data.append(pa.compress(weights.tobytes(), codec="zstd", asbytes=True))
+    return pd.DataFrame({"shard": shards[edges], "size": ends[:len(edges)] - edges, "data": data})
+
+
+def _unpacked(rows: pd.DataFrame, columns: int) -> np.ndarray:
+    """The columns of all values."""
+    table, end = np.empty((columns, int(rows["size"].sum())), np.int64), 0
+    for size, data in zip(rows["size"], rows["data"]):
+        weights = np.frombuffer(pa.decompress(data, size * columns * 8, codec="zstd"), np.uint8).reshape(columns, 8, size)
+        part = np.ascontiguousarray(weights.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+        table[:, end:end + size] = part
+        table[0, end:end + size] = np.cumsum(part[0])
+        end += size
+    return table
+
+
+def _following(n: np.ndarray) -> list[np.ndarray]:
+    """What an entry seen n times adds to the `STATS` of the word or pair before it."""
+    return [n, *((x.astype(np.int64)) for x in (n > 0, n == 1, n == 2))]
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -170,62 +234,95 @@ def _count_words(texts: DataFrame, model: Model) -> Model:
     return Model(folder, shards, tuple(starts.tolist()), sum(r.tokens for r in sizes.values()))
 
 
-def _count_pairs(texts: DataFrame, model: Model) -> Model:
+def _count_runs(texts: DataFrame, model: Model) -> None:
+    """Count triples, from them pairs, and from those what precedes and follows each word."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for hashes, codes, sizes in chunks(batch["text"]):
                 number, often = model.lookup(hashes)
-                before = _previous(codes, sizes)
-                keys, n = merge_counts(_pair_key(number[before], number[codes]), np.ones(len(codes), np.int64))
-                first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                order = np.argsort(number)
-                frequency = often[order[np.searchsorted(number[order], first)]]
-                yield pd.DataFrame({"shard": model.pair_shard(first, frequency, second), "key": keys.view(np.int64), "n": n})
-
-    def store(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
-        """Keep the pairs, and pass on what they add to the statistics of their words."""
-        keys, n = merge_counts(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy())
+                two, one = _history(codes, sizes)
+                number = np.append(number, -1)  # of nothing
+                _, at, (n,) = _merged(_key(number[two], number[one], number[codes]), [np.ones(len(codes), np.int64)])
+                first, middle, last = number[two[at]], number[one[at]], number[codes[at]]
+                yield _packed(model.home(middle, often[one[at]], _key(first, last)), middle, first, last, n)
+
+    def store_triples(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
+        middle, first, last, n = _unpacked(rows, 4)
+        keys, at, (n,) = _merged(_key(first, middle, last), [n])
+        first, middle, last = first[at], middle[at], last[at]
+        inner = first >= 0
+        save(model.folder, "triples", shard, keys[inner])
+        save_counts(model.folder, "triple_counts", shard, n[inner])
+        preceded = pairs_of(middle, last, [np.where(inner, 1, n)])
+        followed = pairs_of(first[inner], middle[inner], _following(n[inner]))
+        return pd.concat([preceded, followed])
+
+    def pairs_of(first: np.ndarray, second: np.ndarray, values: list[np.ndarray]) -> pd.DataFrame:
+        """Either how often pairs count or their `STATS`, with zeros for the other."""
+        keys, at, values = _merged(_key(first, second), values)
+        first, second, none = first[at], second[at], np.zeros(len(keys), np.int64)
+        values = [*values, *[none] * len(STATS)] if len(values) == 1 else [none, *values]
+        return _packed(model.home(first, model.stats(first, "counts"), _key(second)), first, second, *values)
+
+    def store_pairs(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
+        first, second, *values = _unpacked(rows, 3 + len(STATS))
+        keys, at, values = _merged(_key(first, second), values)
         save(model.folder, "pairs", shard, keys)
-        save_counts(model.folder, "pair_counts", shard, n)
-        first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        edges = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
-        added = [np.add.reduceat(x.astype(np.int64), edges) for x in (n, n > 0, n == 1, n == 2, n == 3, n == 4)]
-        contexts = pd.DataFrame(dict(zip(STATS, added)), index=first[edges])
-        followers, before = np.unique(second, return_counts=True)
-        out = contexts.join(pd.DataFrame({"before": before}, index=followers), how="outer").fillna(0).astype(np.int64)
-        out.insert(0, "number", out.index)
-        out.insert(0, "shard", np.searchsorted(model.starts, out["number"], side="right") - 1)
-        return out
+        for name, value in zip(("counts", *STATS), values):
+            save_counts(model.folder, f"pair_{name}", shard, value)
+        none = np.zeros(len(keys), np.int64)
+        followed, preceded = [first[at], none, *_following(values[0])], [second[at], none + 1, *[none] * len(STATS)]
+        word, *values = [np.concatenate(x) for x in zip(followed, preceded)]
+        _, at, values = _merged(word, values)
+        return _packed(np.searchsorted(model.starts, word[at], side="right") - 1, word[at], *values)
+
+    def store_words(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
+        word, *values = _unpacked(rows, 2 + len(STATS))
+        for name, value in zip(("before", *STATS), values):
+            sums = np.zeros(model.starts[shard + 1] - model.starts[shard], np.int64)
+            np.add.at(sums, word - model.starts[shard], value)
+            save_counts(model.folder, name, shard, sums)
+        return pd.DataFrame({"shard": [shard]})
+
+    rows = texts.mapInPandas(count, PACKED)
+    for store in (store_triples, store_pairs):
+        rows = by_shard(rows, model.shards, store, PACKED, keep=False)
+    by_shard(rows, model.shards, store_words, "shard long")
+
+
+def _with_discounts(spark: SparkSession, model: Model) -> Model:
+    names = ["before", "pair_counts", "triple_counts"]
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How many entries each array has, and how many of one to four."""
+        for batch in batches:
+            for shard in batch["id"]:
+                for name in names:
+                    low = Counts(model.folder, name, shard).low
+                    kinds = np.bincount(low.astype(np.int64), minlength=5)
+                    yield pd.DataFrame([[name, int(kinds[1:].sum()), *kinds[1:5].tolist()]], columns=["name", "entries", "n1", "n2", "n3", "n4"])
 
-    def gather(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
-        size, at = model.starts[shard + 1] - model.starts[shard], rows["number"].to_numpy() - model.starts[shard]
-        sums = {}
-        for name in STATS:
-            sums[name] = np.zeros(size, np.int64)
-            np.add.at(sums[name], at, rows[name].to_numpy())
-            if name not in ("n3", "n4"):
-                save_counts(model.folder, name, shard, sums[name])
-        row = {name: [int(v.sum())] for name, v in sums.items()}
-        row |= {f"b{k}": [int((sums["before"] == k).sum())] for k in (1, 2, 3, 4)}
-        return pd.DataFrame(row | {"preceded": [int((sums["before"] > 0).sum())]})
-
-    pairs = texts.mapInPandas(count, "shard long, key long, n long")
-    stats = by_shard(pairs, model.shards, store, "shard long, number long, " + ", ".join(f"{n} long" for n in STATS))
-    names = [*STATS, "b1", "b2", "b3", "b4", "preceded"]
-    sums = by_shard(stats, model.shards, gather, ", ".join(f"{n} long" for n in names))
-    total = {n: v or 0 for n, v in sums.agg(*[F.sum(n).alias(n) for n in names]).first().asDict().items()}
-    d = _discounts(*[total[f"b{k}"] for k in (1, 2, 3, 4)])
-    left = d[0] * total["b1"] + d[1] * total["b2"] + d[2] * (total["preceded"] - total["b1"] - total["b2"])
-    return Model(
-        model.folder, model.shards, model.starts, model.tokens, _discounts(*[total[f"n{k}"] for k in (1, 2, 3, 4)]), d,
-        total["before"], left / total["before"] if total["before"] else 1.0,
-    )
+    found = spark.range(0, model.shards, 1, model.shards).mapInPandas(tally, "name string, entries long, n1 long, n2 long, n3 long, n4 long")
+    sums = {r.name: r[1:] for r in found.groupBy("name").agg(*[F.sum(c) for c in found.columns[1:]]).collect()}
+    discounts = tuple(_discounts(*sums[name][1:]) for name in names)
+    (preceded, n1, n2, *_), d, pairs = sums["before"], discounts[0], sums["pair_counts"][0]
+    left = d[0] * n1 + d[1] * n2 + d[2] * (preceded - n1 - n2)
+    return replace(model, discounts=discounts, pair_types=pairs, word_backoff=left / pairs if pairs else 1.0)
 
 
 def fit(texts: DataFrame) -> Model:
     """Count the model over the `text` column (binary) of all rows."""
     spark = texts.sparkSession
-    return _count_pairs(texts, _count_words(texts, Model(array_folder(spark, "ngrams"), shard_count(spark))))
+    model = _count_words(texts, Model(array_folder(spark, "ngrams"), shard_count(spark)))
+    _count_runs(texts, model)
+    return _with_discounts(spark, model)
+
+
+def _interpolated(counts: np.ndarray, discounts: tuple[float, ...], context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probability after a context with the given `STATS`; after one never seen, the lower order's."""
+    total, types, n1, n2 = context
+    backoff = np.stack([n1, n2, types - n1 - n2], axis=1) @ np.array(discounts)
+    return np.where(total > 0, (_discounted(counts, discounts) + backoff * lower) / np.maximum(total, 1), lower)
 
 
 def score_texts(texts, model: Model) -> pd.DataFrame:
@@ -234,22 +331,26 @@ def score_texts(texts, model: Model) -> pd.DataFrame:
     for hashes, codes, sizes in chunks(texts):
         number, often = model.lookup(hashes)
         base = np.log10((often + 1) / (model.tokens + model.words + 1))
+        words, pairs, triples = model.discounts
         preceded = model.stats(number, "before")
-        single = model.word_backoff / (model.words + 1) + _discounted(preceded, model.word_discounts) / max(model.pair_types, 1)
-        total = model.stats(number, "total")
-        n1, n2, types = (model.stats(number, n) for n in ("n1", "n2", "types"))
-        backoff = np.stack([n1, n2, types - n1 - n2], axis=1) @ np.array(model.pair_discounts) / np.maximum(total, 1)
-
-        before = _previous(codes, sizes)
-        first, second = number[before], number[codes]
-        seen = np.flatnonzero((first >= 0) & (second >= 0))
-        keys, counts = _pair_key(first[seen], second[seen]), np.zeros(len(codes), np.int64)
-        for rows, shard in _groups(model.pair_shard(first[seen], often[before[seen]], second[seen])):
-            at, found = _find(model.arrays("pairs")[shard], keys[rows])
-            counts[seen[rows[found]]] = model.counts("pair_counts")[shard][at[found]]
-        context = total[before]
-        pair = _discounted(counts, model.pair_discounts) / np.maximum(context, 1) + backoff[before] * single[codes]
-        chosen = np.log10(np.where(context > 0, pair, single[codes]))
+        single = model.word_backoff / (model.words + 1) + _discounted(preceded, words) / max(model.pair_types, 1)
+        after_word = np.stack([model.stats(number, name) for name in STATS])
+
+        two, one = _history(codes, sizes)
+        number = np.append(number, -1)
+        first, middle, last = number[two], number[one], number[codes]
+        seen = np.flatnonzero((middle >= 0) & (last >= 0))
+        pair = np.zeros((1 + len(STATS), len(codes)), np.int64)
+        homes = model.home(middle[seen], often[one[seen]], _key(last[seen]))
+        pair[:, seen] = model.find("pairs", _key(middle[seen], last[seen]), homes, [f"pair_{n}" for n in ("counts", *STATS)])
+        # The pair before a token is the one that ended a token earlier.
+        after_pair = np.where(two >= 0, np.roll(pair[1:], 1, axis=1), 0)
+        seen = np.flatnonzero((after_pair[0] > 0) & (pair[0] > 0))
+        triple = np.zeros(len(codes), np.int64)
+        a, b, c = first[seen], middle[seen], last[seen]
+        triple[seen] = model.find("triples", _key(a, b, c), model.home(b, often[one[seen]], _key(a, c)), ["triple_counts"])[0]
+        by_word = _interpolated(pair[0], pairs, after_word[:, one], single[codes])
+        chosen = np.log10(_interpolated(triple, triples, after_pair, by_word))
 
         starts = np.cumsum(sizes) - sizes
         sums = [np.add.reduceat(x, starts) for x in ((often[codes] > 0).astype(np.int64), base[codes], chosen)]

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import Counts, save_counts
-from ordermill.llm.ngram_model import _discounts, language_model
+from ordermill.llm.ngram_model import _discounts, _key, language_model
 
 
 def _tokens(text):
@@ -19,25 +19,28 @@ def _tokens(text):
 def _scores(rows):
     train = [_tokens(t) for i, t in rows if i % 5]
     words = Counter(w for t in train for w in t)
-    pairs = Counter(p for t in train for p in zip(["\n"] + t, t))
+    triples = Counter(x for t in train for x in zip(["\n"] + t, t, t[1:]))
+    pairs = Counter((b, c) for _, b, c in triples) + Counter(("\n", t[0]) for t in train)
     before, after = Counter(b for _, b in pairs), {}
-    for (a, _), n in pairs.items():
-        after.setdefault(a, []).append(n)
+    for (*context, _), n in [*pairs.items(), *triples.items()]:
+        after.setdefault(tuple(context), []).append(n)
 
     def discount(counts):
         d = _discounts(*[sum(c == k for c in counts) for k in (1, 2, 3, 4)])
         return lambda c: d[min(c, 3) - 1] if c else 0
 
-    dp, dw = discount(pairs.values()), discount(before.values())
+    dt, dp, dw = (discount(x.values()) for x in (triples, pairs, before))
     reserve = sum(map(dw, before.values())) / len(pairs)
     out = {}
     for i, text in rows:
         tokens, score = _tokens(text), 0
-        for a, b in zip(["\n"] + tokens, tokens):
-            p = (before[b] - dw(before[b])) / len(pairs) + reserve / (len(words) + 1)
-            if a in after:
-                n, c = sum(after[a]), pairs[a, b]
-                p = (c - dp(c)) / n + sum(map(dp, after[a])) / n * p
+        for at, c in enumerate(tokens):
+            run = (["\n"] + tokens)[max(at - 1, 0):at + 2]
+            p = (before[c] - dw(before[c])) / len(pairs) + reserve / (len(words) + 1)
+            for seen, d, part in ((pairs, dp, tuple(run[-2:])), (triples, dt, tuple(run))):
+                if len(part) == (2 if seen is pairs else 3) and part[:-1] in after:
+                    n, often = sum(after[part[:-1]]), seen[part]
+                    p = (often - d(often)) / n + sum(map(d, after[part[:-1]])) / n * p
             score += math.log10(p)
         base = sum(math.log10((words[w] + 1) / (words.total() + len(words) + 1)) for w in tokens)
         out[i] = len(tokens), sum(w in words for w in tokens), words.total(), base, score
@@ -71,3 +74,15 @@ def test_counts_beyond_32_bits(scratch):
     save_counts(scratch, "n", 0, values)
     places = np.array([9, 0, 7, 7, 3, 8, 6, 5, 4, 2, 1])
     assert Counts(scratch, "n", 0)[places].tolist() == values[places].tolist()
+
+
+def test_more_than_32_bits_of_words():
+    first, second = np.array([1, 0, 2**32, 0]), np.array([0, 2**32, 1, 2**32 + 1])
+    assert len(set(_key(first, second).tolist())) == 4
+
+
+def test_fluent_only_pair_by_pair(spark):
+    texts = ["red cats sleep", "big cats hunt"] * 20 + ["red cats hunt", "red cats sleep"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model(docs, F.col("doc_id") >= 40).collect()}
+    assert score[41] > score[40] + 0.5
