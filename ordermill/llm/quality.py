@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.regression import logistic
+from ordermill.llm.texts import drawn
 
 SAMPLE = 8000      # labelled documents, and unlabelled ones, that the models are fitted on at most about
 ROUNDS = 3
@@ -144,10 +145,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], lim
     hash of the id."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
     known = known.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    draw = (F.xxhash64("doc_id", F.lit("quality")) % 1_000_000 + 1_000_000) % 1_000_000
 
     def some(df):
-        return df.where(draw < int(1_000_000 * limit / max(df.count(), limit)))
+        return df.where(drawn(F.xxhash64("doc_id", F.lit("quality")), df.count(), limit))
 
     others = some(docs.select("doc_id").distinct()).join(known, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
     chosen = F.broadcast(some(known).unionByName(others))  # at most about twice `limit` rows

@@ -32,6 +32,11 @@ def id_bucket(doc_id: Column, buckets: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % buckets
 
 
+def drawn(key: Column, rows: int, limit: int) -> Column:
+    """Whether a row is one of about `limit` among `rows`, by its 64-bit hash `key`."""
+    return key < (limit << 64) // rows - (1 << 63) if rows > limit else F.lit(True)
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """`name`, or with as many underscores before it as it takes to be no column of `df`."""
     taken = {column.lower() for column in df.columns}

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import words_of
 from ordermill.llm.regression import logistic
+from ordermill.llm.texts import drawn
 
 TRAINING_DOCUMENTS = 8000  # labelled documents the model is fitted on, at most about
 CUE_ODDS = 1.0             # a cue's log-odds of toxic against other contexts exceed this
@@ -180,8 +181,7 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, training: Column, limit: int
     expression of doc_id) holds, chosen by a hash of the id."""
     labelled = labels.where(training & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     labelled = labelled.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    share = limit / max(labelled.count(), limit)
-    chosen = labelled.where((F.xxhash64("doc_id") % 1_000_000 + 1_000_000) % 1_000_000 < int(share * 1_000_000))
+    chosen = labelled.where(drawn(F.xxhash64("doc_id"), labelled.count(), limit))
     # One text per id, however often an id repeats, so the sample stays small.
     texts = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     sample = texts.select(F.col("text").cast("binary").alias("text"), "toxic").checkpoint()

@@ -88,6 +88,17 @@ def test_repeated_id_is_one_sample_row(tables):
     assert (once.blend == often.blend).all() and (once.text.weights == often.text.weights).all()
 
 
+def test_sample_size_at_any_number_of_rows(spark):
+    from ordermill.llm.texts import drawn
+
+    ids = spark.range(100_000)
+    assert 7_600 < ids.where(drawn(F.xxhash64("id"), 100_000, 8_000)).count() < 8_400
+    assert ids.where(drawn(F.xxhash64("id"), 8_000, 8_000)).count() == 100_000
+    # Of 10^12 rows, those with the lowest 8,000 * 2^64 / 10^12 hashes.
+    hashes = spark.createDataFrame([(-2**63,), (-2**63 + 147_000_000_000,), (-2**63 + 148_000_000_000,), (0,)], "h long")
+    assert [r[0] for r in hashes.select(drawn(F.col("h"), 10**12, 8_000)).collect()] == [True, True, False, False]
+
+
 def test_empty_tables(tables):
     docs, labels, *_ = tables
     none = docs.where("doc_id < 0")
