@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.decontamination import add_matches
 from ordermill.llm.mixing import mix_sources
-from ordermill.llm.quality import add_quality
+from ordermill.llm.quality import KEEP_FROM, add_quality
 from ordermill.llm.sharding import rendezvous_shard
 from ordermill.llm.simhash import add_fingerprints, with_component
 from ordermill.llm.texts import read, spare_name, with_row_number
 from ordermill.sources.fs import shared_work_dir
 
-MIN_QUALITY = 0.3  # below it a document goes; clean documents score far higher
 SHARDS = 40
 
 
@@ -26,7 +25,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Documents that the quality classifier does not reject."""
     quality = spare_name(docs, "quality")
     scored = add_quality(docs, read(spark, root, "labels"), quality)
-    return scored.where(F.col(quality)["score"] >= MIN_QUALITY).drop(quality)
+    return scored.where(F.col(quality)["score"] >= KEEP_FROM).drop(quality)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

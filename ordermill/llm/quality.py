@@ -22,6 +22,7 @@ from ordermill.llm.regression import logistic
 from ordermill.llm.texts import drawn
 
 SAMPLE = 8000      # labelled documents, and unlabelled ones, that the models are fitted on at most about
+KEEP_FROM = 0.5    # score from which a document stays; held-out errors hardly change from 0.2 to 0.8
 ROUNDS = 3
 CONFIDENT = 0.95   # probability from which a pseudo-label is handed over
 BINS = 8
@@ -188,7 +189,7 @@ def add_quality(
     return docs.withColumn(name, score(F.col("text").cast("binary"), F.array(*_metadata(metadata, docs))))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, limit: int = SAMPLE) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = KEEP_FROM, limit: int = SAMPLE) -> DataFrame:
     """Quality of every document by both views, and whether it stays: `keep` is true if
     the combined score reaches `threshold`. See `add_quality` for odd rows.
 

@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as P
+from ordermill.llm import quality
 
 
 def test_stages(spark, scratch):
@@ -38,3 +41,13 @@ def test_stages(spark, scratch):
     empty = docs.where("doc_id < 0")
     for _, stage in P.STAGES:
         assert stage(spark, empty, scratch).count() == 0
+
+
+def test_quality_stage_drops_what_the_classifier_rejects(spark, monkeypatch):
+    scored = lambda docs, labels, name, *args, **options: docs.withColumn(name, F.struct((F.col("doc_id") / 10).alias("score")))
+    monkeypatch.setattr(P, "add_quality", scored)
+    monkeypatch.setattr(quality, "add_quality", scored)
+    monkeypatch.setattr(P, "read", lambda *_: None)
+    docs = spark.range(11).select(F.col("id").alias("doc_id"), *[F.lit("").alias(c) for c in ("text", "lang", "source", "n_chars")])
+    left = {r.doc_id for r in P.drop_low_quality(spark, docs, "").collect()}
+    assert left == {r.doc_id for r in quality.quality_scores(docs, None).where("keep").collect()}
