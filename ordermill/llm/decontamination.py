@@ -21,17 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.texts import TO_WORDS
+
 WINDOW = 10
 BLOCK_BYTES = 32 << 20  # benchmark text per broadcast
 
-# Words are runs of ASCII letters and digits and of any character beyond ASCII.
-_TO_WORDS = bytes(
-    b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
-)
-
 
 def words_of(text: bytes | None) -> list[bytes]:
-    return text.translate(_TO_WORDS).split() if text else []
+    return text.translate(TO_WORDS).split() if text else []
 
 
 class PatternTable:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.byte_pairs import tokenized
 from ordermill.llm.decontamination import find_contamination
 from ordermill.llm.exact_dedup import exact_duplicates
 from ordermill.llm.line_dedup import drop_boilerplate
@@ -12,6 +15,7 @@ from ordermill.llm.mixing import mix_sources
 from ordermill.llm.ngram_model import language_model
 from ordermill.llm.quality import quality_scores
 from ordermill.llm.repeated_passages import repeated_passages
+from ordermill.llm.resampling import resampled
 from ordermill.llm.sharding import assign_shards
 from ordermill.llm.simhash import near_duplicates
 from ordermill.llm.texts import id_bucket, read
@@ -70,3 +74,17 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     bucket = id_bucket(F.col("doc_id"), 3)
     found = toxicity_scores(read(spark, root, "documents"), read(spark, root, "labels"), bucket != 1)
     return found.select("doc_id", (bucket == 1).alias("held_out"), "score", "predicted", "spans")
+
+
+def token_ids(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+    `vocabulary` is a file of ranks; by default the 50k one in the folder TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tokenized(read(spark, root, "documents"), path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their likeness to the benchmark."""
+    return resampled(read(spark, root, "documents"), read(spark, root, "benchmark"))

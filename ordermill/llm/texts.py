@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 # A word is a maximal run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# For bytes.translate: lower-cases A-Z and turns everything but ASCII letters, digits and
+# bytes of characters beyond ASCII into a space.
+TO_WORDS = bytes(
+    b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
+)
+
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
