@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,6 +10,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,11 @@ def save(folder: str, name: str, shard: int, values: np.ndarray) -> None:
     os.replace(attempt, f"{folder}/{name}-{shard}.npy")
 
 
+@functools.lru_cache(maxsize=10_000)
 def load(folder: str, name: str, shard: int) -> np.ndarray:
-    """Map one shard of an array; a shard that got no rows is empty."""
-    path = f"{folder}/{name}-{shard}.npy"
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
+    """Map one shard of an array; a worker opens each file once. Every shard has a file, so a
+    missing one is an error: the folder is not mounted here, or the file was removed."""
+    return np.load(f"{folder}/{name}-{shard}.npy", mmap_mode="r")
 
 
 class Counts:
@@ -80,18 +83,25 @@ def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 def by_shard(
     rows: DataFrame, shards: int, task: Callable[[int, pd.DataFrame], pd.DataFrame], schema: str, keep: bool = True
 ) -> DataFrame:
-    """Bring the rows of each `shard` together and call `task` on them. A shard's rows fit
-    in a worker because callers choose shards in proportion to the data and spread keys
-    evenly; the result is checkpointed, so that `task` may write files. Without `keep` it
-    is not, for a result that one further step reads once."""
+    """Bring the rows of each `shard` together and call `task` on them, also for a shard
+    without rows. A shard's rows fit in a worker because there are as many shards as
+    `shard_count` says and keys are spread evenly; the result is checkpointed, so that
+    `task` may write files. Without `keep` it is not, for a result that one further step
+    reads once."""
+    none = {f.name: pd.Series(dtype=_DTYPES[f.dataType.simpleString()]) for f in rows.schema}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = [b for b in batches if len(b)]
-        for shard, part in pd.concat(held).groupby("shard") if held else ():
-            yield task(int(shard), part)
+        yield task(TaskContext.get().partitionId(), pd.concat(held) if held else pd.DataFrame(none))
 
     found = rows.repartitionById(shards, F.col("shard").cast("int")).mapInPandas(run, schema)
     return found.checkpoint() if keep else found
 
 
-def shard_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+_DTYPES = {"bigint": "int64", "boolean": "bool", "binary": "object"}
+
+
+def shard_count(texts: DataFrame, shard_bytes: int) -> int:
+    """Number of shards for the `text` column (binary), each for about `shard_bytes` of text."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 + total // shard_bytes

@@ -29,6 +29,7 @@ from ordermill.llm.arrays import Counts, array_folder, by_shard, load, merge_cou
 
 END = b"\n"           # ends every text, and stands before its first word; no word equals it
 CHUNK = 1_000_000     # tokens handled at once
+SHARD_BYTES = 16 << 20  # text per shard of the arrays
 PACKED = "shard long, size long, data binary"
 STATS = ["total", "types", "n1", "n2"]  # of what follows a word or pair: sum, entries, entries of one and of two
 
@@ -313,7 +314,7 @@ def _with_discounts(spark: SparkSession, model: Model) -> Model:
 def fit(texts: DataFrame) -> Model:
     """Count the model over the `text` column (binary) of all rows."""
     spark = texts.sparkSession
-    model = _count_words(texts, Model(array_folder(spark, "ngrams"), shard_count(spark)))
+    model = _count_words(texts, Model(array_folder(spark, "ngrams"), shard_count(texts, SHARD_BYTES)))
     _count_runs(texts, model)
     return _with_discounts(spark, model)
 

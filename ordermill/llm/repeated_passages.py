@@ -33,6 +33,7 @@ from ordermill.llm.arrays import array_folder, by_shard, load, merge_counts, sav
 ANCHOR = 64
 CHUNK = 2 << 20        # bytes of text hashed at once
 BATCH = 1 << 19        # suffixes per new suffix array
+SHARD_BYTES = 16 << 20 # text per shard of the arrays
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -305,9 +306,8 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
-    spark = docs.sparkSession
-    folder, shards = array_folder(spark, "passages"), shard_count(spark)
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    folder, shards = array_folder(docs.sparkSession, "passages"), shard_count(docs, SHARD_BYTES)
     _classify(docs.select("text"), folder, shards, length)
     _index(docs.select("text"), folder, shards, length)
 
