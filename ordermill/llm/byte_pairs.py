@@ -10,6 +10,7 @@ applied in the order of their ranks. A merge touches only the pairs to its left
 from __future__ import annotations
 
 import base64
+import functools
 import itertools
 import unicodedata
 from collections import defaultdict
@@ -27,8 +28,8 @@ from tokenizers.pre_tokenizers import Split
 
 # The words of the 50k vocabularies: contractions, letters, numbers and signs with the space before them, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 1 << 23     # bytes of distinct words replayed together
-KNOWN_WORDS = 500_000      # encoded words that a task remembers
+REPLAY_BYTES = 1 << 20     # bytes of distinct words replayed together
+KNOWN_WORDS = 300_000      # encoded words that a task remembers
 WORDS_AT_ONCE = 1 << 18
 
 
@@ -167,10 +168,11 @@ def split_words(text: str) -> Iterator[list[str]]:
 
 
 class Encoder:
-    """Encodes batches of texts and remembers the words it has met."""
+    """Encodes batches of texts and remembers the words it has met; decodes ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.merges = Merges(ranks)
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.forget()
 
     def forget(self) -> None:
@@ -201,6 +203,16 @@ class Encoder:
                 part, size = [], 0
 
 
+    def decode(self, ids: bytes | None) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(ranks: Broadcast) -> Encoder:
+    """A worker's encoder; the words it knows serve the next task too."""
+    return Encoder(ranks.value)
+
+
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
     """A vocabulary for all tasks. Its size is that of the file, whatever the texts."""
     return spark.sparkContext.broadcast(read_ranks(path))
@@ -211,10 +223,8 @@ def encoded(text: Column, ranks: Broadcast) -> Column:
     jobs read them. Strings of special tokens are ordinary text. A null text is empty and
     has no ids. Texts of any length are encoded whole."""
     @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(ranks.value)
-        for texts in batches:
-            yield pd.Series(encoder.encode(texts), dtype=object)
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series(_encoder(ranks).encode(texts), dtype=object)
 
     return encode(text)
 
@@ -223,10 +233,8 @@ def decoded(ids: Column, ranks: Broadcast) -> Column:
     """The bytes that token ids (as from `encoded`) stand for; null counts as no ids. An id
     that the vocabulary doesn't have is an error."""
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in ranks.value.items()}.__getitem__
-        for batch in batches:
-            yield pd.Series([b"".join(map(tokens, np.frombuffer(x or b"", "<u4").tolist())) for x in batch], dtype=object)
+    def decode(batch: pd.Series) -> pd.Series:
+        return pd.Series([_encoder(ranks).decode(ids) for ids in batch], dtype=object)
 
     return decode(ids)
 
@@ -240,5 +248,11 @@ def tokenized(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
     Columns: doc_id, n_tokens, ids, decoded.
     """
     ranks = shared_ranks(docs.sparkSession, path)
-    ids = docs.select("doc_id", encoded(F.col(text_col), ranks).alias("ids"))
-    return ids.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", decoded(F.col("ids"), ranks).alias("decoded"))
+
+    @F.pandas_udf("struct<ids: binary, decoded: binary>")
+    def both(texts: pd.Series) -> pd.DataFrame:  # in one function, so in one worker per task
+        ids = _encoder(ranks).encode(texts)
+        return pd.DataFrame({"ids": ids, "decoded": map(_encoder(ranks).decode, ids)}, dtype=object)
+
+    found = docs.select("doc_id", both(text_col).alias("t")).select("doc_id", "t.*")
+    return found.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", "decoded")

@@ -29,7 +29,7 @@ from ordermill.functions.positions import with_position
 from ordermill.llm.texts import TO_WORDS, fold_ascii
 
 BUCKETS = 10_000
-WORDS = 50_000     # words in the automaton; the others only take longer
+SHARE = 250_000    # a word is in the automaton if it fills one in so many bytes of all texts
 LONGEST = 64       # bytes of a word in it
 CHUNK = 1 << 20    # bytes of text scanned at once
 
@@ -137,12 +137,15 @@ def _parts(text: bytes | None) -> Iterator[tuple[bytes, int]]:
         start, last = end, part.rsplit(None, 2)[-2:] if end < len(text) else []
 
 
-def frequent_words(docs: DataFrame, size: int = WORDS) -> list[bytes]:
-    """The words that occur most often in all texts; `size` of them at most."""
+def frequent_words(docs: DataFrame, share: int = SHARE) -> list[bytes]:
+    """The words that fill at least one in `share` bytes of all texts, so that there can be no
+    more than `share` of them. The others are no different but for the time they take."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     words = F.explode(F.split(fold_ascii(F.col("text")), "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"))
     counts = docs.select(words.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    usable = counts.where((F.col("word") != "") & (F.octet_length("word") <= LONGEST))
-    return [r.word.encode() for r in usable.orderBy(F.desc("n"), "word").limit(size).collect()]
+    length = F.octet_length("word")
+    frequent = counts.where(length.between(1, LONGEST) & (F.col("n") * length * share >= size)).select("word")
+    return [r.word.encode() for r in frequent.collect()]
 
 
 def bucket_counts(docs: DataFrame, scanner: Broadcast) -> np.ndarray:
@@ -190,7 +193,7 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: i
     Columns: doc_id, n_features, weight, score, rank.
     """
     context = docs.sparkSession.sparkContext
-    scanner = context.broadcast(frequent_words(docs))  # at most WORDS words of LONGEST bytes
+    scanner = context.broadcast(frequent_words(docs))  # at most SHARE words of LONGEST bytes
     gains = context.broadcast(bucket_gains(bucket_counts(docs, scanner), bucket_counts(target, scanner)))
 
     @F.pandas_udf("struct<n_features: long, n_words: long, weight: long>")

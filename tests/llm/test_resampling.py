@@ -47,10 +47,10 @@ def _documents():
     return docs, [text(30) for _ in range(20)] + [None, "", "the of the of " * 30]
 
 
-@pytest.mark.parametrize("chunk, dictionary", [(1 << 20, 50_000), (100, 5)])
-def test_matches_spelled_out_features(spark, monkeypatch, chunk, dictionary):
+@pytest.mark.parametrize("chunk, share", [(1 << 20, 250_000), (100, 5)])
+def test_matches_spelled_out_features(spark, monkeypatch, chunk, share):
     monkeypatch.setattr(resampling, "CHUNK", chunk)
-    monkeypatch.setattr(resampling.frequent_words, "__defaults__", (dictionary,))
+    monkeypatch.setattr(resampling.frequent_words, "__defaults__", (share,))
     docs, target = _documents()
     if chunk == 100:
         scanner = resampling.Scanner([b"the", b"of", b"w1"])
