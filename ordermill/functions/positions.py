@@ -45,3 +45,25 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", partiti
         .withColumn(name, F.col("_pos_off") + F.col("_pos_local") + 1)
         .drop("_pos_part", "_pos_local", "_pos_off")
     )
+
+
+def with_running_total(df: DataFrame, groups: list[str], order: list[Column], value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add `name`, the sum of `value` over the rows of the same group that come before in
+    `order`, a total order within each group; `groups` are never NULL.
+
+    Rows are range-partitioned on group and order, so a group that holds most rows lies in
+    many tasks. Each sums its own part; the totals of the parts before it, one small row per
+    part and group, are added.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *groups, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("_part", *groups).agg(F.sum(value).alias("_sum"))
+    starts = totals.select("_part", *groups, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    return (
+        tagged.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .join(starts, ["_part", *groups])
+        .withColumn(name, F.col(name) + F.col("_start"))
+        .drop("_part", "_start")
+    )

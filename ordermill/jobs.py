@@ -21,6 +21,7 @@ from ordermill.operators import intake as I
 from ordermill.operators import planning as P
 from ordermill.operators import precedents as PR
 from ordermill.operators import reports as R
+from ordermill.operators import scheduling as SC
 from ordermill.operators import search as S
 from ordermill.operators import shopfloor as SF
 from ordermill.plans import commands as PC
@@ -35,6 +36,7 @@ from ordermill.sources.tables import load_tables, read_table
 # Default parameters of the jobs.
 AS_OF = "2025-07-01 00:00:00"       # the "now" of lateness reports
 SPLIT = "2026-01-01 00:00:00"       # closed orders are archived, and quotes learned, up to then
+PLAN_FROM = "2026-07-01 00:00:00"   # from when open steps are scheduled
 RATE = R.DEFAULT_RATE               # roubles per production hour
 STATUS_FILTER = "IN_PROGRESS"       # dashboard status filter
 SEARCH_TEXT = "рез_а"               # text search, with a one-character wildcard
@@ -271,6 +273,10 @@ def order_status_as_of(spark, root):
     return H.order_status_as_of(_t(spark, root).order_status_history, AS_OF)
 
 
+def log_order_status(spark, root):
+    return H.log_order_status(_t(spark, root))
+
+
 def order_lead_times(spark, root):
     t = _t(spark, root)
     return H.order_lead_times(t.shop_orders, t.order_status_history)
@@ -321,6 +327,10 @@ def order_current_step(spark, root):
     return P.order_current_step(_t(spark, root))
 
 
+def production_schedule(spark, root):
+    return SC.production_schedule(_t(spark, root), PLAN_FROM)
+
+
 def order_route_progress(spark, root):
     return P.order_route_progress(_t(spark, root))
 

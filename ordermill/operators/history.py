@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ordermill.functions.asof import as_of_join
 from ordermill.functions.exprs import exact_sum, hours_between, micros_between, ts_literal
 
 HISTORY_COLUMNS = ["order_id", "status", "changed_at", "changed_by", "comment"]
@@ -148,3 +149,28 @@ def delivery_promise_accuracy(orders: DataFrame, customers: DataFrame, history:
             (F.col("on_time_orders") / F.col("finished_orders")).alias("on_time_share"),
         )
     )
+
+
+def log_order_status(t) -> DataFrame:
+    """The status each order had when work on it began, one row per operation record.
+
+    `order_status` is what the history says at or before the record's start, as stored;
+    `status_since` is when it was set. Where the history gives several statuses for that
+    moment, `ambiguous` is true and the status NULL. Records without a known order or start,
+    and those older than the order's history, have no status.
+    """
+    steps = t.route_steps.select(F.col("id").alias("route_step_id"), "order_item_id")
+    lines = t.order_items.select(F.col("id").alias("order_item_id"), "order_id")
+    logs = (
+        t.operation_logs.select(F.col("id").alias("log_id"), "route_step_id", "started_at")
+        .join(steps.join(lines, "order_item_id"), "route_step_id", "left")
+        .select("log_id", "order_id", "started_at")
+    )
+    changes = t.order_status_history.groupBy("order_id", "changed_at").agg(
+        F.min("status").alias("status"), (F.min("status") != F.max("status")).alias("ambiguous")
+    )
+    found, ambiguous = as_of_join(logs, changes, "order_id", "started_at", "changed_at", "latest"), F.col("latest.ambiguous")
+    return found.select(
+        "log_id", "order_id", "started_at", F.when(~ambiguous, F.col("latest.status")).alias("order_status"),
+        F.col("latest.changed_at").alias("status_since"), F.coalesce(ambiguous, F.lit(False)).alias("ambiguous"),
+    )
