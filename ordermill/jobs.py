@@ -26,6 +26,7 @@ from ordermill.operators import search as S
 from ordermill.operators import shopfloor as SF
 from ordermill.plans import commands as PC
 from ordermill.plans.archive import run_order_archive
+from ordermill.plans.order_store import merge_request_log
 from ordermill.plans.report_bundle import report_bundle_export as _bundle
 from ordermill.sources import fs
 from ordermill.sources.export import orders_json_export as _json_export
@@ -37,6 +38,7 @@ from ordermill.sources.tables import load_tables, read_table
 AS_OF = "2025-07-01 00:00:00"       # the "now" of lateness reports
 SPLIT = "2026-01-01 00:00:00"       # closed orders are archived, and quotes learned, up to then
 PLAN_FROM = "2026-07-01 00:00:00"   # from when open steps are scheduled
+MERGE_BATCHES = 4                   # parts in which the request log reaches the stored orders
 RATE = R.DEFAULT_RATE               # roubles per production hour
 STATUS_FILTER = "IN_PROGRESS"       # dashboard status filter
 SEARCH_TEXT = "рез_а"               # text search, with a one-character wildcard
@@ -255,6 +257,13 @@ def command_log_replay(spark, root):
     return PC.run_command_log_replay(t.api_requests, t.shop_orders, t.users, out)[0]
 
 
+def order_snapshot_merge(spark, root):
+    """The orders left after the request log, applied in a few batches to a stored table."""
+    t = _t(spark, root)
+    store = merge_request_log(t.shop_orders, t.api_requests, fs.shared_work_dir(spark, "order-store"), MERGE_BATCHES)
+    return store.read().select("id", "customer_name", "customer_phone", "status", "created_at", "updated_at", "last_seq")
+
+
 # --- history, shop floor and planning ----------------------------------------------------
 
 def status_history_dedup(spark, root):
