@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -67,6 +68,51 @@ def save_counts(folder: str, name: str, shard: int, values: np.ndarray) -> None:
     save(folder, f"{name}-low", shard, np.minimum(values, 255).astype(np.uint8))
 
 
+class Keys:
+    """Sorted 64-bit hashes in about five bytes each. Their leading bits lead to a short
+    stretch, in which the next 32 bits are kept and searched for; the rest is given up, so a
+    hash that is not there is found by mistake once in some hundred million searches."""
+
+    def __init__(self, folder: str, name: str, shard: int):
+        self.low, self.starts = (load(folder, f"{name}-{part}", shard) for part in ("low", "starts"))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash, and whether it is there."""
+        home, wanted = _stretches(keys, len(self.starts) - 1)
+        first, end = self.starts[home].astype(np.int64), self.starts[home + 1].astype(np.int64)
+        if not len(keys) or not len(self.low):
+            return first, np.zeros(len(keys), bool)
+        last = len(self.low) - 1
+        for _ in range(int((end - first).max()).bit_length()):
+            middle = first + end >> 1
+            below = (first < end) & (self.low[np.minimum(middle, last)] < wanted)
+            first, end = np.where(below, middle + 1, first), np.where(below, end, middle)
+        inside = first < self.starts[home + 1]
+        return np.minimum(first, last), inside & (self.low[np.minimum(first, last)] == wanted)
+
+
+def _stretches(keys: np.ndarray, stretches: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stretch of each hash, and its next 32 bits. The number of stretches is a power of 2."""
+    bits = np.uint64(stretches.bit_length() - 1)
+    home = (keys >> np.uint64(1) >> (np.uint64(63) - bits)).astype(np.int64)
+    return home, ((keys << bits) >> np.uint64(32)).astype(np.uint32)
+
+
+def save_keys(folder: str, name: str, shard: int, keys: np.ndarray) -> None:
+    """Write one shard of sorted hashes, to be read as `Keys`."""
+    stretches = 1 << max(len(keys) // 8, 1).bit_length() - 1
+    home, low = _stretches(keys, stretches)
+    save(folder, f"{name}-low", shard, low)
+    save(folder, f"{name}-starts", shard, np.searchsorted(home, np.arange(stretches + 1)).astype(np.uint32))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the files of finished shuffles deleted now. Spark does so when the JVM collects
+    the plans that made them, which may otherwise be long after the last use."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shard of 64-bit hashes, by their leading bits: shards in order hold keys in order."""
     return ((keys >> np.uint64(40)) * np.uint64(shards) >> np.uint64(24)).astype(np.int64)

@@ -25,7 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import Counts, array_folder, by_shard, load, merge_counts, save, save_counts, shard_count, shard_of
+from ordermill.llm.arrays import (
+    Counts, Keys, array_folder, by_shard, load, merge_counts, release_shuffles, save, save_counts, save_keys, shard_count, shard_of,
+)
 
 END = b"\n"           # ends every text, and stands before its first word; no word equals it
 CHUNK = 1_000_000     # tokens handled at once
@@ -107,7 +109,7 @@ class Model:
         """The values (one row each) of pairs or triples; 0 for those never seen."""
         out = np.zeros((len(values), len(keys)), np.int64)
         for rows, shard in _groups(homes):
-            at, found = _find(self.arrays(name)[shard], keys[rows])
+            at, found = _keys(self.folder, name, self.shards)[shard].find(keys[rows])
             for row, value in zip(out, values):
                 row[rows[found]] = self.counts(value)[shard][at[found]]
         return out
@@ -123,6 +125,11 @@ def _counts(folder: str, name: str, shards: int) -> list[Counts]:
     return [Counts(folder, name, i) for i in range(shards)]
 
 
+@functools.lru_cache(maxsize=32)
+def _keys(folder: str, name: str, shards: int) -> list[Keys]:
+    return [Keys(folder, name, i) for i in range(shards)]
+
+
 def _groups(shards: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """Rows of each shard."""
     order = np.argsort(shards, kind="stable")
@@ -252,7 +259,7 @@ def _count_runs(texts: DataFrame, model: Model) -> None:
         keys, at, (n,) = _merged(_key(first, middle, last), [n])
         first, middle, last = first[at], middle[at], last[at]
         inner = first >= 0
-        save(model.folder, "triples", shard, keys[inner])
+        save_keys(model.folder, "triples", shard, keys[inner])
         save_counts(model.folder, "triple_counts", shard, n[inner])
         preceded = pairs_of(middle, last, [np.where(inner, 1, n)])
         followed = pairs_of(first[inner], middle[inner], _following(n[inner]))
@@ -268,7 +275,7 @@ def _count_runs(texts: DataFrame, model: Model) -> None:
     def store_pairs(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
         first, second, *values = _unpacked(rows, 3 + len(STATS))
         keys, at, values = _merged(_key(first, second), values)
-        save(model.folder, "pairs", shard, keys)
+        save_keys(model.folder, "pairs", shard, keys)
         for name, value in zip(("counts", *STATS), values):
             save_counts(model.folder, f"pair_{name}", shard, value)
         none = np.zeros(len(keys), np.int64)
@@ -315,7 +322,9 @@ def fit(texts: DataFrame) -> Model:
     """Count the model over the `text` column (binary) of all rows."""
     spark = texts.sparkSession
     model = _count_words(texts, Model(array_folder(spark, "ngrams"), shard_count(texts, SHARD_BYTES)))
+    release_shuffles(spark)
     _count_runs(texts, model)
+    release_shuffles(spark)
     return _with_discounts(spark, model)
 
 
