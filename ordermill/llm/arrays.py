@@ -144,7 +144,7 @@ def by_shard(
     return found.checkpoint() if keep else found
 
 
-_DTYPES = {"bigint": "int64", "boolean": "bool", "binary": "object"}
+_DTYPES = {"bigint": "int64", "boolean": "bool", "binary": "object", "string": "object"}
 
 
 def shard_count(texts: DataFrame, shard_bytes: int) -> int:

@@ -6,25 +6,27 @@ pattern; most word pairs are in no pattern, so the search reads about one word i
 Where the shift is zero, a bucket keyed by that pair holds the patterns that end in it,
 and a direct comparison decides.
 
-The patterns are broadcast in blocks of a fixed size, each with its own search over all
-documents, so a benchmark of any size can be searched for.
+A benchmark of any size can be searched for: tasks write its tables in blocks to the shared
+folder, and each block has its own pass over all documents. A worker holds one block.
 """
 
 from __future__ import annotations
 
+import functools
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.texts import TO_WORDS
+from ordermill.llm.arrays import array_folder, by_shard, load, save, shard_count
+from ordermill.llm.texts import TO_WORDS, WORDS, spare_name
 
 WINDOW = 10
-BLOCK_BYTES = 32 << 20  # benchmark text per broadcast
+BLOCK_BYTES = 4 << 20  # benchmark text per block; its tables take some fifty times as much memory
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -74,44 +76,57 @@ def build_tables(benchmark: list[tuple[object, bytes | None]], window: int) -> l
     return [PatternTable(length, dict(found)) for length, found in sorted(patterns.items())]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
-    """The benchmark's rows in lists of about `block_bytes` of text, one at a time; a single
-    empty list if it has none."""
-    block, size, blocks = [], 0, 0
-    for item, text in benchmark.toLocalIterator():
-        block.append((item, bytes(text) if text is not None else None))
-        size += len(text or b"") + 64
-        if size >= block_bytes:
-            yield block
-            block, size, blocks = [], 0, blocks + 1
-    if block or not blocks:
-        yield block
+def _store_tables(benchmark: DataFrame, window: int, block_bytes: int) -> tuple[str, int]:
+    """Have tasks build and save the search tables of the benchmark; returns the folder and
+    the number of blocks."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
+    folder, blocks = array_folder(benchmark.sparkSession, "patterns"), shard_count(items, block_bytes)
 
+    def store(block: int, rows: pd.DataFrame) -> pd.DataFrame:
+        tables = build_tables(list(zip(rows["item"].where(rows["item"].notna(), None), rows["text"])), window)
+        save(folder, "tables", block, np.frombuffer(pickle.dumps(tables), np.uint8))
+        return pd.DataFrame({"block": [block]})
 
-_MATCH = "struct<n_words: long, spans: array<struct<start: long, end: long>>, items: array<string>>"
+    by_shard(items.withColumn("shard", F.pmod(F.xxhash64("item", "text"), F.lit(blocks))), blocks, store, "block long")
+    return folder, blocks
 
 
-def _searcher(shared: Broadcast, window: int):
-    """A function of text and earlier matches that adds the matches of one benchmark block."""
-    def search(body: bytes | None, earlier: tuple, tables: list[PatternTable]) -> tuple:
-        words, (_, spans, items) = words_of(body), earlier
-        hit, found = np.zeros(len(words) + 2, bool), set(() if items is None else items)
-        for span in () if spans is None else spans:
-            hit[span["start"] + 1:span["end"] + 1] = True
+@functools.lru_cache(maxsize=1)
+def _tables(folder: str, block: int) -> list[PatternTable]:
+    return pickle.loads(load(folder, "tables", block).tobytes())
+
+
+_SPANS = "array<struct<start: long, end: long>>"
+
+
+def _matches(text: Column, folder: str, block: int) -> Column:
+    """Words of a text, and where which items of one block occur."""
+    def search(body: bytes | None, tables: list[PatternTable]) -> tuple:
+        words, found = words_of(body), set()
+        hit = np.zeros(len(words) + 2, bool)
         for table in tables:
             table.search(words, hit[1:-1], found)
         edges = np.flatnonzero(hit[1:] != hit[:-1]).tolist()
         runs = [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])]
         return len(words), runs, sorted(found - {None})
 
-    @F.pandas_udf(_MATCH)
-    def searched(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        tables = build_tables(shared.value, window)
-        for texts, earlier in batches:
-            rows = [search(t, e, tables) for t, e in zip(texts, earlier.itertuples(index=False))]
-            yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+    @F.pandas_udf(f"struct<n_words: long, spans: {_SPANS}, items: array<string>>")
+    def searched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tables = _tables(folder, block)
+        for texts in batches:
+            yield pd.DataFrame([search(t, tables) for t in texts], columns=["n_words", "spans", "items"])
+
+    return searched(text.cast("binary"))
 
-    return searched
+
+def _joined(spans: Column) -> Column:
+    """Spans in order, with those that touch or overlap made one."""
+    def add(runs: Column, span: Column) -> Column:
+        last = F.get(runs, F.size(runs) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(last["end"] >= span["start"], F.concat(F.slice(runs, F.lit(1), F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), add)
 
 
 def add_matches(
@@ -119,13 +134,29 @@ def add_matches(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """`docs` with a struct column `name`: n_words, spans (start and end of each run of hit
-    words) and items (ids of the items that occur, as text, sorted)."""
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    docs = docs.withColumn(name, F.lit(None).cast(_MATCH))
-    for block in _blocks(rows, block_bytes):
-        search = _searcher(docs.sparkSession.sparkContext.broadcast(block), window)
-        docs = docs.withColumn(name, search(F.col(text_col).cast("binary"), F.col(name)))
-    return docs
+    words) and items (ids of the items that occur, as text, sorted).
+
+    With several blocks, each pass stores the matches of the texts that have any, and these
+    are put together in the end."""
+    text, (folder, blocks) = F.col(text_col), _store_tables(benchmark, window, block_bytes)
+    if blocks == 1:
+        return docs.withColumn(name, _matches(text, folder, 0))
+    passes = []
+    for block in range(blocks):
+        found = docs.select(F.sha2(text.cast("binary"), 256).alias("digest"), _matches(text, folder, block).alias("m"))
+        passes.append(found.where(F.size("m.spans") > 0).dropDuplicates(["digest"]).checkpoint())
+    match = F.struct(
+        F.any_value("m.n_words").alias("n_words"), _joined(F.flatten(F.collect_list("m.spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("m.items")))).alias("items"),
+    )
+    digest = spare_name(docs, "digest")
+    matches = functools.reduce(DataFrame.unionByName, passes).groupBy(F.col("digest").alias(digest)).agg(match.alias(name))
+    nothing = F.struct(
+        F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("n_words"),
+        F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("items"),
+    )
+    kept = docs.withColumn(digest, F.sha2(text.cast("binary"), 256)).drop(name)
+    return kept.join(matches, digest, "left").withColumn(name, F.coalesce(name, nothing)).drop(digest)
 
 
 def find_contamination(
@@ -136,7 +167,7 @@ def find_contamination(
 
     A null or empty text has no words. An item without words matches nothing; an item
     without an id still marks words but is not counted or listed. Repeated items count
-    once and repeated documents come out once each. Other input columns are not read. An
+    once and repeated documents come out once each. Texts of any length are searched whole. Other input columns are not read. An
     empty benchmark leaves every document clean; no documents give an empty result.
 
     Columns: doc_id, n_words, n_hit, n_items, items_sha256, contaminated, items, spans.

@@ -9,29 +9,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RATIO = 0.2  # share of a host's pages from which a line is boilerplate
-MIN_PAGES = 3    # pages that must share it: fewer say nothing about the site
+MAX_RATIO = 0.2  # share of a host's other pages from which a line is boilerplate
 
-_HIDDEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+# What is not closed reaches to the end of the page.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+_END = "\0>"  # put behind a page, where it closes an open tag
 _BREAKS = r"(?i)</?(?:address|article|aside|blockquote|body|br|div|dd|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 
 
 def text_lines(html: Column) -> Column:
     """Visible lines of a page: block elements and line breaks end a line, other tags
     vanish, white space is trimmed and empty lines are left out."""
-    plain = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, _HIDDEN, " "), _BREAKS, "\n"), "<[^>]*>", "")
+    plain = F.concat(html, F.lit(_END))
+    for pattern, instead in ((_HIDDEN, " "), (_BREAKS, "\n"), ("<[^>]*>", ""), (_END, "")):
+        plain = F.regexp_replace(plain, pattern, instead)
     lines = F.transform(F.split(plain, "[\r\n]+"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
     return F.coalesce(F.filter(lines, lambda line: line != ""), F.array().cast("array<string>"))
 
 
-def drop_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """The text of every page without the lines that more than `max_ratio` of its host's
-    pages, and at least `min_pages` of them, contain.
+def drop_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO) -> DataFrame:
+    """The text of every page without its host's boilerplate: lines that, seen from a page
+    that has them, more than `max_ratio` of the host's other pages have too. So a host's only
+    page keeps all its lines.
 
     A repeated row counts as one page and comes out as often as it went in. Pages whose
     address has no host, or a missing one, form one site. A page without text comes out
-    with an empty one. Columns other than page_id, url and html are not read. An empty
-    table gives an empty result.
+    with an empty one, and pages of any length are read whole. Columns other than page_id,
+    url and html are not read. An empty table gives an empty result.
 
     Columns: page_id, host, n_lines, n_dropped, text.
     """
@@ -46,9 +50,8 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages:
     on_pages = distinct.select("page", "host", F.explode("hashes").alias("line"))
     common = (
         on_pages.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_pages)
         .join(totals, "host")
-        .where(F.col("n") > max_ratio * F.col("total"))
+        .where(F.col("n") - 1 > max_ratio * (F.col("total") - 1))
         .select("host", "line")
     )
     drops = on_pages.join(common, ["host", "line"]).groupBy("page").agg(F.collect_set("line").alias("drop"))

@@ -14,13 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.components import connected_components
 
 SEED = 42
 ROWS_AT_ONCE = 1024  # fingerprints compared with a tile in one numpy operation
+SLICE = 1 << 15      # fingerprints of a tile, and visitors to it, that one task compares, about
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -78,14 +79,15 @@ def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _compare_tile(tile: pd.DataFrame, radius: int) -> pd.DataFrame:
-    """Link the fingerprints at home in a tile with each other and with the visitors from
-    neighbouring tiles. Returns a spanning forest of the links, not every pair."""
+    """Link the fingerprints at home in a slice of a tile with the visitors, and in the first
+    slice of visitors also with each other. Returns a spanning forest of the links, not
+    every pair."""
     tile = tile.sort_values("visitor", kind="stable")
     bits = tile["fp"].to_numpy().view(np.uint64)
     home = int((~tile["visitor"]).sum())
     labels = np.arange(len(bits))
     for at in range(0, home, ROWS_AT_ONCE):
-        for other in range(at, len(bits), 16 * ROWS_AT_ONCE):
+        for other in range(home if tile["guests"].iloc[0] else at, len(bits), 16 * ROWS_AT_ONCE):
             left, right = bits[at:min(at + ROWS_AT_ONCE, home)], bits[other:other + 16 * ROWS_AT_ONCE]
             a, b = np.nonzero(np.bitwise_count(left[:, None] ^ right[None, :]) <= radius)
             labels = _merge(labels, a + at, b + other)
@@ -96,20 +98,41 @@ def _compare_tile(tile: pd.DataFrame, radius: int) -> pd.DataFrame:
 
 def fingerprint_links(fingerprints: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:
     """Links (columns a, b) that connect all distinct fingerprints (column fp) within
-    `radius` bits of each other, directly or through a chain of such pairs."""
+    `radius` bits of each other, directly or through a chain of such pairs.
+
+    A tile with many fingerprints or visitors is cut into slices of both, and each slice of
+    the one meets each of the other in a task of its own."""
     blocks = blocks or _blocks(fingerprints.count())
     edges = [64 * i // blocks for i in range(blocks + 1)]
     base = 128
     counts = [F.bit_count(F.col("fp").bitwiseAND(F.lit(_mask(a, b)))).cast("long") for a, b in zip(edges, edges[1:])]
     tile = sum((c * F.lit(base**i) for i, c in enumerate(counts)), F.lit(0).cast("long"))
     moves = [F.lit(sum(d * base**i for i, d in enumerate(offset))).cast("long") for offset in _tile_offsets(blocks, radius)]
+    neighbours = F.explode(F.array(*[F.col("tile") + m for m in moves])).alias("tile")
+
     at_home = fingerprints.select("fp", tile.alias("tile"))
-    # A copy is sent to a neighbouring tile only if some fingerprint is at home there.
-    homes = at_home.select("tile").distinct()
-    visits = at_home.select("fp", F.explode(F.array(*[F.col("tile") + m for m in moves])).alias("tile"))
-    visits = visits.join(homes, "tile", "left_semi")
-    placed = at_home.withColumn("visitor", F.lit(False)).unionByName(visits.withColumn("visitor", F.lit(True)))
-    return placed.groupBy("tile").applyInPandas(lambda t: _compare_tile(t, radius), "a long, b long")
+    homes = at_home.groupBy("tile").agg(F.count(F.lit(1)).alias("n"))
+    visitors = homes.select("n", neighbours).groupBy("tile").agg(F.sum("n").alias("visitors"))
+    own = F.when(F.col("n") > SLICE, F.col("n")).otherwise(0)  # those of other slices visit too
+    sizes = homes.join(visitors, "tile", "left").select(
+        "tile", F.ceil(F.col("n") / SLICE).alias("slices"),
+        F.ceil(F.greatest(F.coalesce("visitors", F.lit(0)) + own, F.lit(1)) / SLICE).alias("guest_slices"),
+    )
+    slice_of, guests_of = (F.pmod(F.xxhash64("fp", F.lit(i)), n) for i, n in enumerate(("slices", "guest_slices")))
+
+    def placed(rows: DataFrame, visitor: bool, slices: Column, guests: Column) -> DataFrame:
+        """Rows in the tasks that they belong to, in a tile where some are at home."""
+        rows = rows.join(sizes, "tile").withColumn("slice", slices).withColumn("guests", guests)
+        return rows.select("tile", "slice", "guests", "fp", F.lit(visitor).alias("visitor"))
+
+    every_slice, every_guest = (F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("slices", "guest_slices"))
+    earlier = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1), lambda i: i < slice_of))
+    tasks = (
+        placed(at_home, False, slice_of, every_guest)
+        .unionByName(placed(at_home.select("fp", neighbours), True, every_slice, guests_of))
+        .unionByName(placed(at_home, True, earlier, guests_of))
+    )
+    return tasks.groupBy("tile", "slice", "guests").applyInPandas(lambda t: _compare_tile(t, radius), "a long, b long")
 
 
 def _mask(start: int, end: int) -> int:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A word is a maximal run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Or, where only letters and digits matter, a run of those and of characters beyond ASCII.
+WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 # For bytes.translate: lower-cases A-Z and turns everything but ASCII letters, digits and
 # bytes of characters beyond ASCII into a space.
 TO_WORDS = bytes(

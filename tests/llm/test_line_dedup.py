@@ -26,6 +26,20 @@ def test_lines_dropped_by_site(spark):
     assert len(got) == len(rows)
     for r in got:
         host, own = lines[r.page_id]
-        kept = [t for t in own if not (len(seen[host, t]) >= 3 and len(seen[host, t]) > 0.2 * total[host])]
+        kept = [t for t in own if not len(seen[host, t]) - 1 > 0.2 * (total[host] - 1)]
         assert (r.host, r.n_lines, r.n_dropped, r.text) == (host, len(own), len(own) - len(kept), "\n".join(kept))
     assert drop_boilerplate(pages.where("page_id < 0")).count() == 0
+
+
+def test_long_pages_and_open_tags(spark):
+    """Time grows with a page's length, however many tags are left open."""
+    line = "Word " * 20
+    pages = [
+        "".join(f"<p>{line}{i}</p>" for i in range(50_000)),
+        "<p>kept</p>" + "<!-- a " * 200_000, "<p>kept</p>" + "<script " * 200_000, "<p>kept</p>" + "<style>x" * 200_000,
+        "<p>kept</p>" + "<div " * 200_000, "<p>kept > and more", "a <!-- b --> c <script>d</script > e <b",
+    ]
+    rows = spark.createDataFrame([(i, f"http://s{i}.example/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r for r in drop_boilerplate(rows).collect()}
+    assert (got[0].n_lines, got[0].n_dropped) == (50_000, 0)
+    assert [got[i].text for i in range(1, 7)] == ["kept"] * 4 + ["kept > and more", "a c e"]

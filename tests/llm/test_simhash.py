@@ -6,6 +6,7 @@ import re
 import pytest
 import xxhash
 
+from ordermill.llm import simhash
 from ordermill.llm.simhash import fingerprint, near_duplicates
 
 
@@ -44,8 +45,9 @@ def _texts():
     return texts + texts[20:25]
 
 
-@pytest.mark.parametrize("radius", [2, 6])
-def test_groups(spark, radius):
+@pytest.mark.parametrize("radius, slice", [(2, 1 << 15), (6, 1 << 15), (2, 3), (6, 3)])
+def test_groups(spark, monkeypatch, radius, slice):
+    monkeypatch.setattr(simhash, "SLICE", slice)
     texts = _texts()
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, fp long")
     got = {r.doc_id: r for r in near_duplicates(docs, radius=radius).collect()}
@@ -62,3 +64,13 @@ def test_long_text_and_empty_table(spark):
     assert near_duplicates(empty).count() == 0
     ids = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b"), (None, "c d")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(ids).collect()) == [(0, 0), (0, 4), (4, 4), (4, 4)]
+
+
+def test_no_task_gets_a_whole_full_tile(spark, monkeypatch):
+    """Many fingerprints with equal bit counts share one tile."""
+    rng, sizes = random.Random(8), []
+    monkeypatch.setattr(simhash, "SLICE", 100)
+    monkeypatch.setattr(simhash, "_compare_tile", lambda tile, radius: tile.assign(a=len(tile), b=0)[["a", "b"]].head(1))
+    prints = {sum(1 << (i * 21 + b) for i in range(3) for b in rng.sample(range(21), 10)) for _ in range(3000)}
+    tiles = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fp long"), 2, blocks=3).collect()
+    assert len(tiles) > 400 and max(t.a for t in tiles) < 300
