@@ -30,7 +30,7 @@ from ordermill.llm.arrays import (
 )
 
 END = b"\n"           # ends every text, and stands before its first word; no word equals it
-CHUNK = 1_000_000     # tokens handled at once
+CHUNK = 500_000       # tokens handled at once
 SHARD_BYTES = 16 << 20  # text per shard of the arrays
 PACKED = "shard long, size long, data binary"
 STATS = ["total", "types", "n1", "n2"]  # of what follows a word or pair: sum, entries, entries of one and of two
