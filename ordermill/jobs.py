@@ -455,3 +455,12 @@ def stream_intake_daily_counts(spark, root):
     out, ckpt = _stream_dirs(spark, "daily-intake-stream")
     run(SF2.start_intake_daily_counts(_requests_stream(spark, root), out, ckpt))
     return SF2.intake_daily_counts_now(spark, out)
+
+
+def stream_request_bursts(spark, root):
+    from ordermill.streaming import bursts
+    from ordermill.streaming.common import run
+
+    out, ckpt = _stream_dirs(spark, "burst-stream")
+    run(bursts.start_request_bursts(_requests_stream(spark, root), out, ckpt))
+    return bursts.request_bursts_now(spark, out)

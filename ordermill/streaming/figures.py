@@ -45,7 +45,8 @@ FACTS = T.StructType([
 ])
 
 
-def _start(agg: DataFrame, root: str, checkpoint: str, available_now: bool, interval):
+def start_keyed(agg: DataFrame, root: str, checkpoint: str, available_now: bool, interval):
+    """Start a streaming aggregation that commits the keys each micro-batch changed."""
     def commit(batch: DataFrame, batch_id: int) -> None:
         commit_changes(batch, root, batch_id)
 
@@ -65,7 +66,7 @@ def start_equipment_load(logs: DataFrame, out_root: str, checkpoint: str,
     counts = machine_log_counts(logs).select(
         "equipment_id", F.col("active_ops").cast("long"), F.col("total_logs").cast("long")
     )
-    return _start(counts, f"{out_root}/machine_counts", checkpoint, available_now, interval)
+    return start_keyed(counts, f"{out_root}/machine_counts", checkpoint, available_now, interval)
 
 
 def equipment_load_now(spark: SparkSession, equipment: DataFrame, workshops: DataFrame, out_root: str) -> DataFrame:
@@ -85,7 +86,7 @@ def start_intake_daily_counts(requests: DataFrame, out_root: str, checkpoint: st
         forms.groupBy(F.to_date("received_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(accepted).alias("accepted"))
     )
-    return _start(daily, f"{out_root}/daily", checkpoint, available_now, interval)
+    return start_keyed(daily, f"{out_root}/daily", checkpoint, available_now, interval)
 
 
 def intake_daily_counts_now(spark: SparkSession, out_root: str) -> DataFrame:
@@ -166,7 +167,7 @@ def dashboard_from_facts(orders: DataFrame, users: DataFrame, facts: DataFrame)
 
 def start_dashboard(requests: DataFrame, out_root: str, checkpoint: str,
                     available_now: bool = True, interval: str | None = None):
-    return _start(command_facts(requests), f"{out_root}/facts", checkpoint, available_now, interval)
+    return start_keyed(command_facts(requests), f"{out_root}/facts", checkpoint, available_now, interval)
 
 
 def dashboard_now(spark: SparkSession, orders: DataFrame, users: DataFrame, out_root: str) -> DataFrame:
