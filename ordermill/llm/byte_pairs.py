@@ -28,8 +28,8 @@ from tokenizers.pre_tokenizers import Split
 
 # The words of the 50k vocabularies: contractions, letters, numbers and signs with the space before them, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 1 << 20     # bytes of distinct words replayed together
-KNOWN_WORDS = 300_000      # encoded words that a task remembers
+REPLAY_BYTES = 1 << 21     # bytes of distinct words replayed together
+KNOWN_WORDS = 500_000      # encoded words that a task remembers
 WORDS_AT_ONCE = 1 << 18
 
 
