@@ -1,5 +1,7 @@
 """Physical plans stay JVM-side and pair rows only through equi-joins."""
 
+from collections import Counter
+
 import pytest
 
 from ordermill import jobs
@@ -43,4 +45,6 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
 @pytest.mark.parametrize("name", sorted(set(PLANNED) | {"sort_orders", "order_search", "duplicate_order_requests",
                                                        "status_transition_counts"}))
 def test_jobs_run_on_odd_rows(spark, data_dir, name):
-    assert getattr(jobs, name)(spark, f"{data_dir}/odd").count() >= 0
+    """Odd rows raise no error, and a second run gives the same rows."""
+    first, second = (Counter(map(str, getattr(jobs, name)(spark, f"{data_dir}/odd").collect())) for _ in range(2))
+    assert first == second
