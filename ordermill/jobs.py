@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_fields as J
+from ordermill.operators import bundles as B
 from ordermill.operators import customers as CU
 from ordermill.operators import dashboard as D
 from ordermill.operators import history as H
@@ -26,6 +27,7 @@ from ordermill.operators import search as S
 from ordermill.operators import shopfloor as SF
 from ordermill.plans import commands as PC
 from ordermill.plans.archive import run_order_archive
+from ordermill.plans import customer_days, message_index
 from ordermill.plans.order_store import merge_request_log
 from ordermill.plans.report_bundle import report_bundle_export as _bundle
 from ordermill.sources import fs
@@ -42,6 +44,7 @@ MERGE_BATCHES = 4                   # parts in which the request log reaches the
 RATE = R.DEFAULT_RATE               # roubles per production hour
 STATUS_FILTER = "IN_PROGRESS"       # dashboard status filter
 SEARCH_TEXT = "рез_а"               # text search, with a one-character wildcard
+MESSAGE_SEARCH = "срочно чертёж вал"  # ranked search in messages and notes
 SORT, DIRECTION = "customer_name", "asc"
 SEARCH = {"q": "ов", "status": "DONE", "sort": "status", "direction": "DESC"}
 
@@ -388,6 +391,24 @@ def similar_finished_orders(spark, root):
     return PR.similar_finished_orders(_t(spark, root))
 
 
+def product_bundles(spark, root):
+    return B.product_bundles(_t(spark, root))
+
+
+def message_search(spark, root):
+    """Index all messages and notes, then answer a search from the index."""
+    t, folder = _t(spark, root), fs.shared_work_dir(spark, "message-index")
+    message_index.store_message_index(t.shop_orders, t.order_items, folder)
+    return message_index.search_messages(spark, folder, MESSAGE_SEARCH)
+
+
+def active_customers_by_period(spark, root):
+    """Store a summary per day, then count the last 7, 30 and 365 days from the summaries."""
+    t, folder = _t(spark, root), fs.shared_work_dir(spark, "customer-days")
+    customer_days.store_customer_days(t.shop_orders, folder)
+    return customer_days.active_customers(spark, folder)
+
+
 def delivery_date_quotes(spark, root):
     return PR.delivery_date_quotes(_t(spark, root), SPLIT)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.exprs import hours_between, ts_literal
 
-SIMILARITY_STEPS = (1.0, 0.5, 0.0)
+FEW_PRODUCTS = 10  # up to 1,023 sets of names an order
 
 
 def product_standard_routes(t) -> DataFrame:
@@ -50,61 +50,59 @@ def product_standard_routes(t) -> DataFrame:
 
 
 def _contents(t) -> DataFrame:
-    """Per NEW or DONE order the distinct product names on it, rarest first."""
+    """Per NEW or DONE order the distinct product names on it, sorted."""
     orders = t.shop_orders.where(F.col("status").isin("NEW", "DONE")).select(F.col("id").alias("order_id"), "status")
     products = t.catalog.where("name IS NOT NULL").select(F.col("id").alias("product_id"), "name")
-    named = t.order_items.join(products, "product_id").join(orders, "order_id").select("order_id", "status", "name").distinct()
-    uses = named.groupBy("name").agg(F.count(F.lit(1)).alias("uses"))  # as many rows as products
-    ranked = named.join(uses, "name").groupBy("order_id", "status").agg(
-        F.array_sort(F.collect_list(F.struct("uses", "name"))).alias("ranked")
-    )
-    return ranked.select("order_id", "status", F.col("ranked.name").alias("names"))
+    named = t.order_items.join(products, "product_id").join(orders, "order_id")
+    return named.groupBy("order_id", "status").agg(F.array_sort(F.collect_set("name")).alias("names"))
+
+
+def _subsets(names: Column) -> Column:
+    """All subsets of a few names but the empty one."""
+    start = F.array(F.slice(names, 1, 0))
+    every = F.aggregate(names, start, lambda sets, name: F.concat(sets, F.transform(sets, lambda s: F.concat(s, F.array(name)))))
+    return F.filter(every, lambda s: F.size(s) > 0)
 
 
-def _search_keys(names: Column, least: float) -> Column:
-    """Keys of which two sets with at least `least` similarity share one: the whole set for
-    equality, else its rarest names, as many as cannot all be missing from the other."""
-    if least == 1:
-        return F.array(F.to_json(names))
-    shared = F.greatest(F.ceil(F.size(names) * F.lit(least)), F.lit(1))
-    return F.slice(names, F.lit(1), (F.size(names) - shared + 1).cast("int"))
+def _similarity(common: Column) -> Column:
+    return common / (F.size("names") + F.col("other_size") - common)
 
 
-def similar_finished_orders(t, limit: int = 5) -> DataFrame:
+def similar_finished_orders(t, limit: int = 5, few: int = FEW_PRODUCTS) -> DataFrame:
     """For each NEW order the `limit` DONE orders whose products overlap most, by the share
     of common names among all names of the two; the newest of equally similar ones first.
 
-    Orders with the same products are searched once, and of finished ones only the newest
-    `limit` can matter. The search starts with equal contents and lowers the similarity
-    step by step, only for contents that have not found enough yet.
+    Of the finished orders with as many products that hold the same common names, only the
+    newest `limit` can be among the best. So every set of names keeps that many per order
+    size, and a new order looks up each of its own sets: its candidates do not grow with the
+    number of finished orders, however popular a product is. Orders with more than `few`
+    products have too many sets and are compared by single names instead.
     """
     contents = _contents(t).checkpoint()
-    newest = Window.partitionBy("names").orderBy(F.desc("order_id"))
-    finished = (
-        contents.where("status = 'DONE'").withColumn("place", F.row_number().over(newest)).where(F.col("place") <= limit)
-        .groupBy(F.col("names").alias("other")).agg(F.collect_list("order_id").alias("orders"))
-        .checkpoint()
+    new = contents.where("status = 'NEW'").select("order_id", "names")
+    wanted = new.select("names").distinct()
+    finished = contents.where("status = 'DONE'").select(F.col("order_id").alias("similar_order_id"), F.col("names").alias("other"))
+    finished = finished.withColumn("other_size", F.size("other"))
+
+    newest = Window.partitionBy("common", "other_size").orderBy(F.desc("similar_order_id"))
+    sets = finished.where(F.col("other_size") <= few).select("similar_order_id", "other_size", F.explode(_subsets(F.col("other"))).alias("common"))
+    sets = sets.withColumn("place", F.row_number().over(newest)).where(F.col("place") <= limit)
+    small = F.size("names") <= few
+    by_set = wanted.where(small).withColumn("common", F.explode(_subsets(F.col("names")))).join(sets, "common")
+    # An order found by some of the common names only gets less than its due, never more.
+    by_set = by_set.groupBy("names", "similar_order_id").agg(F.max(_similarity(F.size("common"))).alias("similarity"))
+
+    def by_name(left, right):
+        pairs = left.withColumn("name", F.explode("names")).join(right.withColumn("name", F.explode("other")), "name")
+        common = pairs.groupBy("names", "similar_order_id", "other_size").agg(F.count(F.lit(1)).alias("common"))
+        return common.select("names", "similar_order_id", _similarity(F.col("common")).alias("similarity"))
+
+    found = by_set.unionByName(by_name(wanted.where(~small), finished)).unionByName(
+        by_name(wanted.where(small), finished.where(F.col("other_size") > few))
     )
-    new = contents.where("status = 'NEW'")
-    wanted, found = new.select("names").distinct(), None
     best = Window.partitionBy("names").orderBy(F.desc("similarity"), F.desc("similar_order_id"))
-    for least in SIMILARITY_STEPS:
-        left = wanted.withColumn("keys", _search_keys(F.col("names"), least))
-        right = finished.withColumn("other_keys", _search_keys(F.col("other"), least))
-        pairs = left.withColumn("key", F.explode("keys")).join(right.withColumn("key", F.explode("other_keys")), "key")
-        pairs = pairs.where(F.col("key") == F.array_intersect("keys", "other_keys")[0])  # each pair once
-        similarity = F.size(F.array_intersect("names", "other")) / F.size(F.array_union("names", "other"))
-        ranked = (
-            pairs.select("names", "orders", similarity.alias("similarity")).where(F.col("similarity") >= least)
-            .select("names", "similarity", F.explode("orders").alias("similar_order_id"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
-            .checkpoint()
-        )
-        enough = ranked.where(F.col("rank") == limit).select("names")
-        settled = ranked if least == SIMILARITY_STEPS[-1] else ranked.join(enough, "names", "left_semi")
-        found = settled if found is None else found.unionByName(settled)
-        wanted = wanted.join(enough, "names", "left_anti").checkpoint()
-    return new.join(found, "names").select("order_id", "rank", "similar_order_id", "similarity")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
+    return new.join(ranked, "names").select("order_id", "rank", "similar_order_id", "similarity")
 
 
 def delivery_date_quotes(t, split, kept: float = 0.9, prior_weight: float = 200) -> DataFrame:

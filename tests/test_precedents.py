@@ -4,6 +4,7 @@ on made-up rows against plain Python versions or results worked out by hand."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermill import jobs
@@ -35,7 +36,9 @@ def test_standard_routes(spark):
     ]
 
 
-def test_similar_orders_match_all_pairs(spark):
+@pytest.mark.parametrize("few", [10, 2])
+def test_similar_orders_match_all_pairs(spark, few):
+    """Also where orders with three or more products are compared by single names."""
     rng = random.Random(3)
     catalog = [(i, "product", None if i == 13 else f"p{min(i, 11)}") for i in range(1, 14)]
     orders = [order(i, status=rng.choice(["NEW", "DONE", "DONE", "PLANNED", None])) for i in range(300)]
@@ -50,7 +53,7 @@ def test_similar_orders_match_all_pairs(spark):
         if status.get(a) == "NEW":
             near = [(len(contents[a] & contents[b]) / len(contents[a] | contents[b]), b) for b in contents if status.get(b) == "DONE"]
             want += [(a, rank, b, s) for rank, (s, b) in enumerate(sorted((n for n in near if n[0]), reverse=True)[:5], 1)]
-    assert sorted(map(tuple, PR.similar_finished_orders(t).collect())) == sorted(want)
+    assert sorted(map(tuple, PR.similar_finished_orders(t, few=few).collect())) == sorted(want)
 
 
 def test_quotes_on_later_orders(spark, data_dir):
