@@ -485,3 +485,12 @@ def stream_request_bursts(spark, root):
     out, ckpt = _stream_dirs(spark, "burst-stream")
     run(bursts.start_request_bursts(_requests_stream(spark, root), out, ckpt))
     return bursts.request_bursts_now(spark, out)
+
+
+def stream_status_then_delete(spark, root):
+    from ordermill.streaming import deletions
+    from ordermill.streaming.common import run
+
+    out, ckpt = _stream_dirs(spark, "deletion-stream")
+    run(deletions.start_deletion_watch(_requests_stream(spark, root), out, ckpt))
+    return deletions.deletion_alerts(spark, _t(spark, root).shop_orders, out)

@@ -90,10 +90,10 @@ def id_base(*columns: tuple[DataFrame, str]) -> Column:
 # --- orders ----------------------------------------------------------------------------
 
 def status_changes(api: DataFrame) -> DataFrame:
-    """Status-change requests with the body rule applied: seq, received_at, order_id,
-    new_status, body_outcome (NULL when the body is valid)."""
+    """Status-change requests with the body rule applied: seq, received_at, actor_id,
+    order_id, new_status, body_outcome (NULL when the body is valid)."""
     return _requests(api, ROUTE_STATUS_UPDATE).select(
-        "seq", "received_at", "order_id", "new_status",
+        "seq", "received_at", "actor_id", "order_id", "new_status",
         F.when(~F.col("is_object"), "malformed").when(F.col("status_absent"), "missing_field").alias("body_outcome"),
     )
 
