@@ -1,6 +1,7 @@
 """Quality classifier by co-training.
 
-Two logistic models look at a document separately: one at its text, one at its metadata.
+Two logistic models look at a document separately: one at its text (its shape, and which
+words and word pairs it holds), one at its metadata.
 Both start from the labelled documents. In each round either model labels the unlabelled
 documents it is most sure of and hands them to the other as training data. At the end a
 calibration on labelled documents that neither model has seen weighs the two views, and
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ KEEP_FROM = 0.5    # score from which a document stays; held-out errors hardly c
 ROUNDS = 3
 CONFIDENT = 0.95   # probability from which a pseudo-label is handed over
 BINS = 8
+WORD_BUCKETS = 8192  # words and pairs are told apart by a hash; a document takes 1 KB, however long
 _ALNUM = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 
 
@@ -57,6 +60,45 @@ _UPPER = [bytes([b]) for b in range(65, 91)]
 _DIGITS = [bytes([b]) for b in range(48, 58)]
 
 
+def word_buckets(text: bytes | None) -> bytes:
+    """The hash buckets of a text's words and pairs of neighbouring words, one bit each."""
+    hashes = np.fromiter(map(crc32, (text or b"").lower().split()), np.uint64)
+    held = np.zeros(WORD_BUCKETS, bool)
+    held[hashes % WORD_BUCKETS] = True
+    held[(hashes[:-1] * np.uint64(31) + hashes[1:]) % np.uint64(65521) % WORD_BUCKETS] = True
+    return np.packbits(held).tobytes()
+
+
+def _log_odds(good: np.ndarray, n_good: int, bad: np.ndarray, n_bad: int) -> np.ndarray:
+    return np.log((good + 1) / (n_good + 2)) - np.log((bad + 1) / (n_bad + 2))
+
+
+def evidence(words: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Mean log odds of good quality over the buckets of each document."""
+    found = np.zeros(len(words))
+    for start in range(0, len(words), 512):  # unpacked bits take 8 times the room
+        bits = np.unpackbits(words[start:start + 512], axis=1)
+        found[start:start + 512] = bits @ odds / np.maximum(bits.sum(axis=1), 1)
+    return found
+
+
+def learn_words(words: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of good quality per bucket, and the evidence of every document. That of a
+    labelled one leaves its own label out, as if it had not been seen."""
+    counts = [np.zeros(WORD_BUCKETS), np.zeros(WORD_BUCKETS)]
+    for label in (0, 1):
+        rows = words[labels == label]
+        for start in range(0, len(rows), 512):
+            counts[label] += np.unpackbits(rows[start:start + 512], axis=1).sum(axis=0)
+    (bad, good), n_bad, n_good = counts, (labels == 0).sum(), (labels == 1).sum()
+    odds = _log_odds(good, n_good, bad, n_bad)
+    found = np.zeros(len(words))
+    found[labels < 0] = evidence(words[labels < 0], odds)
+    found[labels == 1] = evidence(words[labels == 1], _log_odds(np.maximum(good - 1, 0), n_good - 1, bad, n_bad))
+    found[labels == 0] = evidence(words[labels == 0], _log_odds(good, n_good, np.maximum(bad - 1, 0), n_bad - 1))
+    return odds, found
+
+
 @dataclass
 class View:
     """Logistic regression on features cut into quantile bins."""
@@ -87,23 +129,28 @@ class View:
 class CoTrained:
     text: View
     meta: View
+    odds: np.ndarray   # per bucket of words
     blend: np.ndarray  # constant, weight of the text view, weight of the metadata view
 
-    def score(self, text: np.ndarray, meta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def score(self, text: np.ndarray, words: np.ndarray, meta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probabilities of good quality: by text, by metadata and combined."""
-        a, b = self.text.logit(text), self.meta.logit(meta)
+        a, b = self.text.logit(np.column_stack([text, evidence(words, self.odds)])), self.meta.logit(meta)
         both = self.blend[0] + self.blend[1] * a + self.blend[2] * b
         return tuple(1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (a, b, both))
 
 
-def co_train(text: np.ndarray, meta: np.ndarray, labels: np.ndarray, held: np.ndarray, rounds: int = ROUNDS) -> CoTrained:
+def co_train(
+    text: np.ndarray, words: np.ndarray, meta: np.ndarray, labels: np.ndarray, held: np.ndarray, rounds: int = ROUNDS
+) -> CoTrained:
     """Fit both views. `labels` is 1, 0 or, for unlabelled rows, -1; the labelled rows
-    marked in `held` are kept for the calibration."""
-    values = [text, meta]
-    views = [View.of(v) for v in values]
+    marked in `held` are kept for the calibration. What words tell is learned anew in
+    every round, from the labels that the text view has by then."""
     known = np.where(held, -1, labels)
     taught = [known.copy(), known.copy()]
     for turn in range(rounds + 1):
+        odds, told = learn_words(words, taught[0])
+        values = [np.column_stack([text, told]), meta]
+        views = [View.of(v) for v in values]
         for view, v, y in zip(views, values, taught):
             view.fit(v[y >= 0], y[y >= 0])
         if turn == rounds:
@@ -114,8 +161,8 @@ def co_train(text: np.ndarray, meta: np.ndarray, labels: np.ndarray, held: np.nd
             taught[other][free & (p >= CONFIDENT)] = 1
             taught[other][free & (p <= 1 - CONFIDENT)] = 0
     judge = held & (labels >= 0)
-    design = np.stack([np.ones(judge.sum()), views[0].logit(text[judge]), views[1].logit(meta[judge])], axis=1)
-    return CoTrained(*views, logistic(design, labels[judge], penalty=0.01) if judge.any() else np.array([0.0, 1.0, 0.0]))
+    design = np.stack([np.ones(judge.sum()), views[0].logit(values[0][judge]), views[1].logit(meta[judge])], axis=1)
+    return CoTrained(*views, odds, logistic(design, labels[judge], penalty=0.01) if judge.any() else np.array([0.0, 1.0, 0.0]))
 
 
 def _metadata(columns: Sequence[str], docs: DataFrame, prefix: str = "") -> list:
@@ -132,11 +179,15 @@ def _metadata(columns: Sequence[str], docs: DataFrame, prefix: str = "") -> list
     return found
 
 
+def _packed(words) -> np.ndarray:
+    return np.frombuffer(b"".join(words), np.uint8).reshape(-1, WORD_BUCKETS // 8)
+
+
 def _text_features(text: Column) -> Column:
-    @F.pandas_udf("array<double>")
-    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<shape: array<double>, words: binary>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([text_features(t) for t in texts])
+            yield pd.DataFrame({"shape": [text_features(t) for t in texts], "words": [word_buckets(t) for t in texts]})
 
     return features(text.cast("binary")).alias("text")
 
@@ -156,11 +207,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], lim
     inputs = docs.select("doc_id", F.struct("text", *metadata).alias("doc")).join(chosen, "doc_id")
     features = F.struct(_text_features(F.col("doc.text")), F.array(*_metadata(metadata, docs, "doc.")).alias("meta"))
     sample = inputs.groupBy("doc_id", "quality").agg(F.min(features).alias("features"))
-    sample = sample.select("doc_id", "quality", "features.*").toPandas().sort_values("doc_id")
+    sample = sample.select("doc_id", "quality", "features.text.*", "features.meta").toPandas().sort_values("doc_id")
     if not (sample["quality"] >= 0).any():
         raise ValueError("quality labels are needed to fit the classifier")
     held = pd.util.hash_array(sample["doc_id"].to_numpy()) % 4 == 0
-    return co_train(np.stack(sample["text"]), np.stack(sample["meta"]), sample["quality"].to_numpy(), held)
+    return co_train(np.stack(sample["shape"]), _packed(sample["words"]), np.stack(sample["meta"]), sample["quality"].to_numpy(), held)
 
 
 def add_quality(
@@ -170,7 +221,8 @@ def add_quality(
     probability of good quality.
 
     Labels without an id or a value are passed over; of several for one id the lowest
-    counts. Null texts count as empty and null metadata as a value of its own. An empty
+    counts. Null texts count as empty and null metadata as a value of its own. Very long
+    texts are read whole; the more words, the less one of them tells. An empty
     table stays empty; without any label the classifier cannot be fitted, an error.
     """
     if not docs.head(1):
@@ -182,7 +234,8 @@ def add_quality(
         for texts, meta in batches:
             if len(texts):
                 features = np.array([text_features(t) for t in texts])
-                yield pd.DataFrame(np.stack(shared.value.score(features, np.stack(meta)), axis=1), columns=["text_score", "meta_score", "score"])
+                words = _packed(map(word_buckets, texts))
+                yield pd.DataFrame(np.stack(shared.value.score(features, words, np.stack(meta)), axis=1), columns=["text_score", "meta_score", "score"])
             else:
                 yield pd.DataFrame({"text_score": [], "meta_score": [], "score": []}, dtype=float)
 

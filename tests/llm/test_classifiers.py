@@ -79,6 +79,46 @@ def test_quality(tables):
     assert sum(r.keep == bool(truth[r.doc_id]) for r in got if r.doc_id in truth) > 0.97 * len(truth)
 
 
+def test_words_tell_quality(spark):
+    """Texts of one shape that differ in their words only; the metadata says nothing."""
+    rng = random.Random(8)
+    words = [f"{a}{b}" for a in "bdfgklmn" for b in ("aro", "ilu", "emi", "oda")]
+    docs, labels = [], []
+    for i in range(1500):
+        good = rng.randrange(2)
+        text = " ".join(rng.choices(words[:20] if good else words[12:], k=rng.randint(15, 40)))
+        docs.append((i, text, "en", "s", 1, 0))
+        labels.append((i, good, 0))
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    got = quality_scores(spark.createDataFrame(docs, DOCS), known.where("doc_id % 3 <> 1")).collect()
+    held = [r for r in got if r.doc_id % 3 == 1]
+    assert sum((r.text_score >= 0.5) == labels[r.doc_id][1] for r in held) > 0.95 * len(held)
+
+
+def test_word_evidence_matches_plain_counts():
+    import math
+
+    import numpy as np
+
+    from ordermill.llm import quality as Q
+
+    texts = [b"good plain text", b"plain text", b"BUY now buy", b"", b"buy text", b"good now"]
+    labels = np.array([1, 1, 0, 0, -1, -1])
+    packed = np.stack([np.frombuffer(Q.word_buckets(t), np.uint8) for t in texts])
+    held = [set(np.flatnonzero(np.unpackbits(row))) for row in packed]
+    assert [len(h) for h in held] == [5, 3, 4, 0, 3, 3]  # words and pairs, no two in one bucket here
+    _, found = Q.learn_words(packed, labels)
+    for i, own in enumerate(held):
+        others = [(h, y) for j, (h, y) in enumerate(zip(held, labels)) if j != i and y >= 0]
+
+        def share(bucket, label):
+            of_label = [h for h, y in others if y == label]
+            return (sum(bucket in h for h in of_label) + 1) / (len(of_label) + 2)
+
+        plain = [math.log(share(b, 1) / share(b, 0)) for b in own]
+        assert found[i] == pytest.approx(sum(plain) / max(len(plain), 1))
+
+
 def test_repeated_id_is_one_sample_row(tables):
     from ordermill.llm.quality import fit_quality
 
