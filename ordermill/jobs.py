@@ -19,6 +19,7 @@ from ordermill.operators import customers as CU
 from ordermill.operators import dashboard as D
 from ordermill.operators import history as H
 from ordermill.operators import intake as I
+from ordermill.operators import lead_times as L
 from ordermill.operators import planning as P
 from ordermill.operators import precedents as PR
 from ordermill.operators import reports as R
@@ -391,6 +392,14 @@ def similar_finished_orders(spark, root):
     return PR.similar_finished_orders(_t(spark, root))
 
 
+def order_time_breakdown(spark, root):
+    return L.order_time_breakdown(_t(spark, root))
+
+
+def machine_slowdowns(spark, root):
+    return L.machine_slowdowns(_t(spark, root))
+
+
 def product_bundles(spark, root):
     return B.product_bundles(_t(spark, root))
 
