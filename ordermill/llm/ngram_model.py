@@ -14,7 +14,6 @@ word is spread over several shards by the others, in proportion to its share of
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -26,7 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import (
-    Counts, Keys, array_folder, by_shard, load, merge_counts, release_shuffles, save, save_counts, save_keys, shard_count, shard_of,
+    Counts, Keys, array_folder, by_shard, counted, find_sorted, load, merge_counts, release_shuffles, save, save_counts, save_keys,
+    shard_count, shard_of,
 )
 
 END = b"\n"           # ends every text, and stands before its first word; no word equals it
@@ -74,29 +74,23 @@ class Model:
     def words(self) -> int:
         return self.starts[-1]
 
-    def arrays(self, name: str) -> list[np.ndarray]:
-        return _arrays(self.folder, name, self.shards)
-
-    def counts(self, name: str) -> list[Counts]:
-        return _counts(self.folder, name, self.shards)
-
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number (-1: unknown) and count of each word."""
         number, count = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
         for rows, shard in _groups(shard_of(hashes, self.shards)):
-            at, found = _find(self.arrays("words")[shard], hashes[rows])
+            at, found = find_sorted(load(self.folder, "words", shard), hashes[rows])
             number[rows[found]] = at[found] + self.starts[shard]
-            count[rows[found]] = self.counts("counts")[shard][at[found]]
+            count[rows[found]] = Counts(self.folder, "words", shard)[at[found]]
         return number, count
 
-    def stats(self, number: np.ndarray, name: str) -> np.ndarray:
-        """A statistic of known words by number; 0 for unknown ones."""
-        out = np.zeros(len(number), np.int64)
+    def stats(self, number: np.ndarray, name: str, *width: int) -> np.ndarray:
+        """What a file has on known words, by number: one value each, or `width` of them; 0
+        for unknown ones."""
+        out = np.zeros((len(number), *width), np.int64)
         home = np.where(number < 0, -1, np.searchsorted(self.starts, number, side="right") - 1)
         for rows, shard in _groups(home):
             if shard >= 0:
-                values = self.counts(name)[shard]
-                out[rows] = values[number[rows] - self.starts[shard]] if len(values) else 0
+                out[rows] = Counts(self.folder, name, shard)[number[rows] - self.starts[shard]]
         return out
 
     def home(self, word: np.ndarray, often: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -105,31 +99,15 @@ class Model:
         a, b = ((x >> np.uint64(1)).astype(np.int64) for x in (_key(word), others))
         return (a % self.shards + b % spread) % self.shards
 
-    def find(self, name: str, keys: np.ndarray, homes: np.ndarray, values: list[str]) -> np.ndarray:
-        """The values (one row each) of pairs or triples; 0 for those never seen."""
-        out = np.zeros((len(values), len(keys)), np.int64)
+    def find(self, name: str, keys: np.ndarray, homes: np.ndarray, *width: int) -> np.ndarray:
+        """The value, or `width` values, of pairs or triples; 0 for those never seen."""
+        out = np.zeros((len(keys), *width), np.int64)
         for rows, shard in _groups(homes):
-            at, found = _keys(self.folder, name, self.shards)[shard].find(keys[rows])
-            for row, value in zip(out, values):
-                row[rows[found]] = self.counts(value)[shard][at[found]]
+            at, found = Keys(self.folder, name, shard).find(keys[rows])
+            out[rows[found]] = Counts(self.folder, name, shard)[at[found]]
         return out
 
 
-@functools.lru_cache(maxsize=32)
-def _arrays(folder: str, name: str, shards: int) -> list[np.ndarray]:
-    return [load(folder, name, i) for i in range(shards)]
-
-
-@functools.lru_cache(maxsize=32)
-def _counts(folder: str, name: str, shards: int) -> list[Counts]:
-    return [Counts(folder, name, i) for i in range(shards)]
-
-
-@functools.lru_cache(maxsize=32)
-def _keys(folder: str, name: str, shards: int) -> list[Keys]:
-    return [Keys(folder, name, i) for i in range(shards)]
-
-
 def _groups(shards: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """Rows of each shard."""
     order = np.argsort(shards, kind="stable")
@@ -138,14 +116,6 @@ def _groups(shards: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         yield rows, int(shards[rows[0]])
 
 
-def _find(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each key in the sorted values, and whether it is there."""
-    if not len(values):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(values, keys), len(values) - 1)
-    return at, values[at] == keys
-
-
 def _history(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens two before and one before each. A text's first word follows the end token,
     and before that is nothing (-1)."""
@@ -232,8 +202,7 @@ def _count_words(texts: DataFrame, model: Model) -> Model:
 
     def store(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
         hashes, counts = merge_counts(rows["hash"].to_numpy().view(np.uint64), rows["n"].to_numpy())
-        save(folder, "words", shard, hashes)
-        save_counts(folder, "counts", shard, counts)
+        save(folder, "words", shard, hashes, *counted(counts))
         return pd.DataFrame({"shard": [shard], "words": [len(hashes)], "tokens": [int(counts.sum())]})
 
     done = by_shard(texts.mapInPandas(count, "shard long, hash long, n long"), shards, store, "shard long, words long, tokens long")
@@ -259,8 +228,7 @@ def _count_runs(texts: DataFrame, model: Model) -> None:
         keys, at, (n,) = _merged(_key(first, middle, last), [n])
         first, middle, last = first[at], middle[at], last[at]
         inner = first >= 0
-        save_keys(model.folder, "triples", shard, keys[inner])
-        save_counts(model.folder, "triple_counts", shard, n[inner])
+        save_keys(model.folder, "triples", shard, keys[inner], *counted(n[inner]))
         preceded = pairs_of(middle, last, [np.where(inner, 1, n)])
         followed = pairs_of(first[inner], middle[inner], _following(n[inner]))
         return pd.concat([preceded, followed])
@@ -270,14 +238,12 @@ def _count_runs(texts: DataFrame, model: Model) -> None:
         keys, at, values = _merged(_key(first, second), values)
         first, second, none = first[at], second[at], np.zeros(len(keys), np.int64)
         values = [*values, *[none] * len(STATS)] if len(values) == 1 else [none, *values]
-        return _packed(model.home(first, model.stats(first, "counts"), _key(second)), first, second, *values)
+        return _packed(model.home(first, model.stats(first, "words"), _key(second)), first, second, *values)
 
     def store_pairs(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
         first, second, *values = _unpacked(rows, 3 + len(STATS))
         keys, at, values = _merged(_key(first, second), values)
-        save_keys(model.folder, "pairs", shard, keys)
-        for name, value in zip(("counts", *STATS), values):
-            save_counts(model.folder, f"pair_{name}", shard, value)
+        save_keys(model.folder, "pairs", shard, keys, *counted(np.stack(values, axis=1)))
         none = np.zeros(len(keys), np.int64)
         followed, preceded = [first[at], none, *_following(values[0])], [second[at], none + 1, *[none] * len(STATS)]
         word, *values = [np.concatenate(x) for x in zip(followed, preceded)]
@@ -286,10 +252,9 @@ def _count_runs(texts: DataFrame, model: Model) -> None:
 
     def store_words(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
         word, *values = _unpacked(rows, 2 + len(STATS))
-        for name, value in zip(("before", *STATS), values):
-            sums = np.zeros(model.starts[shard + 1] - model.starts[shard], np.int64)
-            np.add.at(sums, word - model.starts[shard], value)
-            save_counts(model.folder, name, shard, sums)
+        sums = np.zeros((model.starts[shard + 1] - model.starts[shard], len(values)), np.int64)
+        np.add.at(sums, word - model.starts[shard], np.stack(values, axis=1))
+        save_counts(model.folder, "around", shard, sums)
         return pd.DataFrame({"shard": [shard]})
 
     rows = texts.mapInPandas(count, PACKED)
@@ -299,21 +264,22 @@ def _count_runs(texts: DataFrame, model: Model) -> None:
 
 
 def _with_discounts(spark: SparkSession, model: Model) -> Model:
-    names = ["before", "pair_counts", "triple_counts"]
+    names = ["around", "pairs", "triples"]  # the first number of each is the count
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """How many entries each array has, and how many of one to four."""
         for batch in batches:
             for shard in batch["id"]:
                 for name in names:
-                    low = Counts(model.folder, name, shard).low
-                    kinds = np.bincount(low.astype(np.int64), minlength=5)
-                    yield pd.DataFrame([[name, int(kinds[1:].sum()), *kinds[1:5].tolist()]], columns=["name", "entries", "n1", "n2", "n3", "n4"])
+                    rows, often = Counts(model.folder, name, shard).distinct()
+                    n = rows.reshape(len(rows), -1)[:, 0]
+                    kinds = [int(often[x].sum()) for x in (n > 0, n == 1, n == 2, n == 3, n == 4)]
+                    yield pd.DataFrame([[name, *kinds]], columns=["name", "entries", "n1", "n2", "n3", "n4"])
 
     found = spark.range(0, model.shards, 1, model.shards).mapInPandas(tally, "name string, entries long, n1 long, n2 long, n3 long, n4 long")
     sums = {r.name: r[1:] for r in found.groupBy("name").agg(*[F.sum(c) for c in found.columns[1:]]).collect()}
     discounts = tuple(_discounts(*sums[name][1:]) for name in names)
-    (preceded, n1, n2, *_), d, pairs = sums["before"], discounts[0], sums["pair_counts"][0]
+    (preceded, n1, n2, *_), d, pairs = sums["around"], discounts[0], sums["pairs"][0]
     left = d[0] * n1 + d[1] * n2 + d[2] * (preceded - n1 - n2)
     return replace(model, discounts=discounts, pair_types=pairs, word_backoff=left / pairs if pairs else 1.0)
 
@@ -330,7 +296,7 @@ def fit(texts: DataFrame) -> Model:
 
 def _interpolated(counts: np.ndarray, discounts: tuple[float, ...], context: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Probability after a context with the given `STATS`; after one never seen, the lower order's."""
-    total, types, n1, n2 = context
+    total, types, n1, n2 = context.T
     backoff = np.stack([n1, n2, types - n1 - n2], axis=1) @ np.array(discounts)
     return np.where(total > 0, (_discounted(counts, discounts) + backoff * lower) / np.maximum(total, 1), lower)
 
@@ -342,24 +308,24 @@ def score_texts(texts, model: Model) -> pd.DataFrame:
         number, often = model.lookup(hashes)
         base = np.log10((often + 1) / (model.tokens + model.words + 1))
         words, pairs, triples = model.discounts
-        preceded = model.stats(number, "before")
-        single = model.word_backoff / (model.words + 1) + _discounted(preceded, words) / max(model.pair_types, 1)
-        after_word = np.stack([model.stats(number, name) for name in STATS])
+        around = model.stats(number, "around", 1 + len(STATS))
+        single = model.word_backoff / (model.words + 1) + _discounted(around[:, 0], words) / max(model.pair_types, 1)
 
         two, one = _history(codes, sizes)
         number = np.append(number, -1)
         first, middle, last = number[two], number[one], number[codes]
         seen = np.flatnonzero((middle >= 0) & (last >= 0))
-        pair = np.zeros((1 + len(STATS), len(codes)), np.int64)
+        pair = np.zeros((len(codes), 1 + len(STATS)), np.int64)
         homes = model.home(middle[seen], often[one[seen]], _key(last[seen]))
-        pair[:, seen] = model.find("pairs", _key(middle[seen], last[seen]), homes, [f"pair_{n}" for n in ("counts", *STATS)])
+        pair[seen] = model.find("pairs", _key(middle[seen], last[seen]), homes, 1 + len(STATS))
         # The pair before a token is the one that ended a token earlier.
-        after_pair = np.where(two >= 0, np.roll(pair[1:], 1, axis=1), 0)
-        seen = np.flatnonzero((after_pair[0] > 0) & (pair[0] > 0))
+        after_pair = np.roll(pair[:, 1:], 1, axis=0)
+        after_pair[two < 0] = 0
+        seen = np.flatnonzero((after_pair[:, 0] > 0) & (pair[:, 0] > 0))
         triple = np.zeros(len(codes), np.int64)
         a, b, c = first[seen], middle[seen], last[seen]
-        triple[seen] = model.find("triples", _key(a, b, c), model.home(b, often[one[seen]], _key(a, c)), ["triple_counts"])[0]
-        by_word = _interpolated(pair[0], pairs, after_word[:, one], single[codes])
+        triple[seen] = model.find("triples", _key(a, b, c), model.home(b, often[one[seen]], _key(a, c)))
+        by_word = _interpolated(pair[:, 0], pairs, around[one, 1:], single[codes])
         chosen = np.log10(_interpolated(triple, triples, after_pair, by_word))
 
         starts = np.cumsum(sizes) - sizes

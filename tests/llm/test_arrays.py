@@ -1,12 +1,15 @@
 """Arrays in the shared folder."""
 
 import os
+import resource
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import Keys, array_folder, by_shard, load, save, save_keys, shard_count
+from ordermill.llm.arrays import Counts, Keys, array_folder, by_shard, load, save, save_counts, save_keys, shard_count
 
 
 @pytest.mark.parametrize("count", [0, 1, 7, 9, 5000])
@@ -22,6 +25,27 @@ def test_keys_are_found(scratch, count):
     assert (at[3000:] == np.arange(len(keys))).all()
 
 
+def test_more_shards_than_files_may_be_open(scratch):
+    for i in range(200):
+        save(scratch, "n", i, np.array([i, 2 * i]))
+    read = f"from ordermill.llm.arrays import load; print(sum(int(load({scratch!r}, 'n', i)[1]) for i in range(200)))"
+    found = subprocess.run(
+        [sys.executable, "-c", read], capture_output=True, text=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)},
+        preexec_fn=lambda: resource.setrlimit(resource.RLIMIT_NOFILE, (100, 100)),
+    )
+    assert found.stdout.strip() == str(200 * 199), found.stderr
+
+
+def test_rows_of_counts_take_a_byte_each(scratch):
+    rng = np.random.default_rng(5)
+    rows = rng.geometric(0.8, (200_000, 1)) + np.arange(5)
+    rows[[0, 7, -1]] = [[2**40, 1, 0, 0, 0], [0, 0, 0, 0, 2**62], [255, 256, 0, 254, 1]]
+    save_counts(scratch, "rows", 0, rows)
+    places = rng.permutation(len(rows))
+    assert (Counts(scratch, "rows", 0)[places] == rows[places]).all()
+    assert os.path.getsize(f"{scratch}/rows-0.npy") < 1.1 * len(rows)
+
+
 def test_missing_file_is_an_error(spark, scratch):
     save(scratch, "values", 0, np.arange(3))
     assert load(scratch, "values", 0).tolist() == [0, 1, 2]
