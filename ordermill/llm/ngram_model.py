@@ -31,6 +31,7 @@ from ordermill.llm.arrays import (
 
 END = b"\n"           # ends every text, and stands before its first word; no word equals it
 CHUNK = 500_000       # tokens handled at once
+WORDS = 2_000_000     # word counts that a task brings together before it passes them on
 SHARD_BYTES = 16 << 20  # text per shard of the arrays
 PACKED = "shard long, size long, data binary"
 STATS = ["total", "types", "n1", "n2"]  # of what follows a word or pair: sum, entries, entries of one and of two
@@ -195,17 +196,28 @@ def _count_words(texts: DataFrame, model: Model) -> Model:
     shards, folder = model.shards, model.folder
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             for hashes, codes, _ in chunks(batch["text"]):
-                n = np.bincount(codes, minlength=len(hashes))
-                yield pd.DataFrame({"shard": shard_of(hashes, shards), "hash": hashes.view(np.int64), "n": n})
+                held.append((hashes, np.bincount(codes, minlength=len(hashes))))
+                size += len(hashes)
+                if size >= WORDS:
+                    yield together(held)
+                    held, size = [], 0
+        if held:
+            yield together(held)
+
+    def together(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        hashes, n = merge_counts(*map(np.concatenate, zip(*held)))
+        return _packed(shard_of(hashes, shards), hashes.view(np.int64), n)
 
     def store(shard: int, rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, counts = merge_counts(rows["hash"].to_numpy().view(np.uint64), rows["n"].to_numpy())
+        hashes, n = _unpacked(rows, 2)
+        hashes, counts = merge_counts(hashes.view(np.uint64), n)
         save(folder, "words", shard, hashes, *counted(counts))
         return pd.DataFrame({"shard": [shard], "words": [len(hashes)], "tokens": [int(counts.sum())]})
 
-    done = by_shard(texts.mapInPandas(count, "shard long, hash long, n long"), shards, store, "shard long, words long, tokens long")
+    done = by_shard(texts.mapInPandas(count, PACKED), shards, store, "shard long, words long, tokens long")
     sizes = {r.shard: r for r in done.collect()}  # one row per shard
     starts = np.cumsum([0] + [sizes[i].words if i in sizes else 0 for i in range(shards)])
     return Model(folder, shards, tuple(starts.tolist()), sum(r.tokens for r in sizes.values()))
