@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.sources.fs import shared_work_dir
+
 MAX_RATIO = 0.2  # share of a host's other pages from which a line is boilerplate
 
 # What is not closed reaches to the end of the page.
@@ -35,15 +37,19 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO) -> DataFram
     A repeated row counts as one page and comes out as often as it went in. Pages whose
     address has no host, or a missing one, form one site. A page without text comes out
     with an empty one, and pages of any length are read whole. Columns other than page_id,
-    url and html are not read. An empty table gives an empty result.
+    url and html are not read. An empty table gives an empty result. The lines are taken from
+    the pages once and kept in a new folder beside the session's checkpoints.
 
     Columns: page_id, host, n_lines, n_dropped, text.
     """
     host = F.lower(F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit("")))
-    lines = pages.select(
+    found = pages.select(
         "page_id", host.alias("host"), text_lines(F.col("html")).alias("lines"),
         F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "html")))).alias("page"),
     )
+    folder = shared_work_dir(pages.sparkSession, "lines")
+    found.write.parquet(folder)
+    lines = pages.sparkSession.read.schema(found.schema).parquet(folder)
     hashed = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     distinct = lines.select("page", "host", hashed.alias("hashes")).dropDuplicates(["page"]).checkpoint()
     totals = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("total"))

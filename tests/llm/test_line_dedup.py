@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from ordermill.llm.line_dedup import drop_boilerplate
 
 
@@ -43,3 +45,18 @@ def test_long_pages_and_open_tags(spark):
     got = {r.page_id: r for r in drop_boilerplate(rows).collect()}
     assert (got[0].n_lines, got[0].n_dropped) == (50_000, 0)
     assert [got[i].text for i in range(1, 7)] == ["kept"] * 4 + ["kept > and more", "a c e"]
+
+
+def test_pages_are_parsed_once(spark):
+    """Pages are read while the lines are taken, and not again for the result."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(html):
+        reads.add(1)
+        return html
+
+    rows = spark.createDataFrame([(i, "http://a.example/", f"<p>Menu</p><p>Story {i}</p>") for i in range(20)], "page_id long, url string, html string")
+    got = drop_boilerplate(rows.withColumn("html", counted("html"))).collect()
+    assert sorted(r.text for r in got) == sorted(f"Story {i}" for i in range(20))
+    assert reads.value == 20
