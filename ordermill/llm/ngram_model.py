@@ -29,8 +29,9 @@ from ordermill.llm.arrays import (
     shard_count, shard_of,
 )
 
-END = b"\n"           # ends every text, and stands before its first word; no word equals it
-CHUNK = 500_000       # tokens handled at once
+END = np.uint64(0)    # in place of a hash: ends every text, and stands before its first word
+CHUNK = 3 << 20       # bytes of text handled at once
+LONG = 64             # bytes of a word that are hashed together with those of other words
 WORDS = 2_000_000     # word counts that a task brings together before it passes them on
 SHARD_BYTES = 16 << 20  # text per shard of the arrays
 PACKED = "shard long, size long, data binary"
@@ -38,25 +39,42 @@ STATS = ["total", "types", "n1", "n2"]  # of what follows a word or pair: sum, e
 
 
 def chunks(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Tokens of the texts, about `CHUNK` at a time: the hashes of the distinct words, each
-    token's index among them, and the number of tokens per text."""
-    words, sizes = [], []
-
-    def encoded():
-        codes, unique = pd.factorize(np.array(words, dtype=object))
-        return np.fromiter(map(xxhash.xxh64_intdigest, unique), np.uint64, len(unique)), codes, np.array(sizes)
-
+    """Tokens of the texts, about `CHUNK` bytes at a time: the hashes of the distinct words,
+    each token's index among them, and the number of tokens per text."""
+    held, size = [], 0
     for text in texts:
-        found = text.lower().split() if text else []
-        words += found
-        words.append(END)
-        sizes.append(len(found) + 1)
-        if len(words) >= CHUNK:
-            done = encoded()
-            words, sizes = [], []  # given back before the chunk is used
-            yield done
-    if sizes:
-        yield encoded()
+        held.append(text or b"")
+        size += len(held[-1]) + 1
+        if size >= CHUNK:
+            yield _tokens(held)
+            held, size = [], 0
+    if held:
+        yield _tokens(held)
+
+
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    data = b" ".join([*texts, bytes(8)]).lower()
+    letters = np.frombuffer(data, np.uint8)[:-8]
+    inside = (letters != 32) & (letters - np.uint8(9) > 4)  # white space is 32 and 9 to 13
+    edges = np.flatnonzero(np.diff(inside, prepend=False))  # where words start and end, by turns
+    before = np.searchsorted(edges[::2], ends)              # words up to the end of each text
+    codes, found = pd.factorize(np.insert(_word_hashes(data, edges[::2], edges[1::2]), before, END))
+    return found, codes, np.diff(before, prepend=0) + 1
+
+
+def _word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words, eight bytes of each at a time; there are as many behind the last."""
+    sizes = ends - starts
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = _key(sizes)
+    for at in range(0, min(int(sizes.max(initial=0)), LONG), 8):
+        rows = np.flatnonzero(sizes > at)
+        beyond = np.maximum(at + 8 - sizes[rows], 0).astype(np.uint64)
+        hashes[rows] = _mixed(hashes[rows], eights[starts[rows] + at] << np.uint64(8) * beyond)
+    for row in np.flatnonzero(sizes > LONG):
+        hashes[row] = xxhash.xxh64_intdigest(data[starts[row]:ends[row]])
+    return hashes
 
 
 @dataclass(frozen=True)
@@ -131,16 +149,33 @@ def _key(*words: np.ndarray) -> np.ndarray:
     """64-bit hash of runs of words given by number; one word's hashes are all different."""
     key = np.uint64(0)
     for word in words:
-        key = key + word.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        key = (key ^ key >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-        key = (key ^ key >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-        key = key ^ key >> np.uint64(31)
+        key = _mixed(key, word.astype(np.uint64))
     return key
 
 
+def _mixed(key: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Hash of what `key` stands for, followed by a number."""
+    key = key + number + np.uint64(0x9E3779B97F4A7C15)
+    key = (key ^ key >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    key = (key ^ key >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return key ^ key >> np.uint64(31)
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Rows in order of their keys, numbers from 0 up. Numbers that hold the leading bits of a
+    key and its row sort in half the time of `np.argsort`; what the other bits tell is mended."""
+    free = np.uint64(64 - int(keys.max(initial=1)).bit_length())
+    places = np.uint64(len(keys).bit_length())
+    held = keys.astype(np.uint64) << free >> places << places | np.arange(len(keys), dtype=np.uint64)
+    held.sort()
+    rows = (held & (np.uint64(1) << places) - np.uint64(1)).astype(np.int64)
+    found = keys[rows]
+    return rows[np.argsort(found, kind="stable")] if (found[1:] < found[:-1]).any() else rows
+
+
 def _merged(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Distinct keys in order, a row of each, and the sums of the values of each."""
-    order = np.argsort(keys)
+    order = _order(keys)
     keys = keys[order]
     edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
     return keys[edges], order[edges], [np.add.reduceat(v[order], edges) if len(edges) else v for v in values]
@@ -149,15 +184,17 @@ def _merged(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.
 def _packed(shards: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
     """The rows of some columns of numbers as one compressed value per shard. Rows in order of
     the first column, kept as differences, and bytes of like weight side by side make it small."""
-    order = np.lexsort((columns[0], shards))
-    shards = shards[order]
+    order = _order(columns[0].view(np.uint64))
+    shards = shards[order].astype(np.min_scalar_type(shards.max(initial=0)))  # small numbers sort faster
+    again = np.argsort(shards, kind="stable")
+    order, shards = order[again], shards[again].astype(np.int64)
     edges = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]][:len(shards)])
     ends, data = np.r_[edges[1:], len(shards)], []
     for start, end in zip(edges, ends):
         part = np.stack([c[order[start:end]] for c in columns])
         part[0] = np.diff(part[0], prepend=0)
-        weights = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
-        data.append(pa.compress(weights.tobytes(), codec="zstd", asbytes=True))
+        weights = np.ascontiguousarray(part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1))
+        data.append(pa.compress(weights, codec="zstd", asbytes=True))
     return pd.DataFrame({"shard": shards[edges], "size": ends[:len(edges)] - edges, "data": data})
 
 

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from ordermill.llm import ngram_model
 from ordermill.llm.arrays import Counts, save_counts
-from ordermill.llm.ngram_model import _discounts, _key, language_model
+from ordermill.llm.ngram_model import _discounts, _key, _order, chunks, language_model
 
 
 def _tokens(text):
@@ -81,6 +82,32 @@ def test_more_than_32_bits_of_words():
     assert len(set(_key(first, second).tolist())) == 4
 
 
+def test_tokens_of_odd_texts():
+    long = "x" * 63
+    texts = [
+        "A b\x0bA\x0c\rc\x1cd", None, "", " \t\n", f"{long} {long}x {long}xx {long}xy {long}XX",
+        "a\0 a \0a É é 12345678 123456789 12345678\0", "b",
+    ]
+    (hashes, codes, sizes), = chunks([t and t.encode() for t in texts])
+    expected = [w for t in texts for w in _tokens(t)]
+    assert sizes.tolist() == [len(_tokens(t)) for t in texts]
+    assert len(set(hashes.tolist())) == len(hashes) == len(set(expected))
+    assert len(set(zip(codes.tolist(), expected))) == len(hashes)
+
+
+def test_common_words_are_hashed_together(monkeypatch):
+    alone = []
+    monkeypatch.setattr(ngram_model.xxhash, "xxh64_intdigest", lambda word: alone.append(word) or len(alone))
+    list(chunks([b"some words and one of seventy bytes " + b"y" * 70] * 2))
+    assert set(alone) == {b"y" * 70}
+
+
+def test_order_of_keys_that_share_leading_bits():
+    keys = np.array([2**63 + 5, 3, 2**63 + 1, 0, 2**63 + 3, 2**63 + 1, 2**64 - 1], np.uint64)
+    assert keys[_order(keys)].tolist() == sorted(keys.tolist())
+    assert _order(keys[:0]).tolist() == []
+
+
 def test_fluent_only_pair_by_pair(spark):
     texts = ["red cats sleep", "big cats hunt"] * 20 + ["red cats hunt", "red cats sleep"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
