machine_slowdowns: put each machine's records in order once

Symptom: machine_slowdowns wrote 271 MB of shuffle data for 60 MB of tables, most of it the same operation records moved again and again.
Evidence: Each running total sorted all records by range and shuffled them a second time, twice over; the totals per machine joined records and steps anew, and a last join brought all records of a machine into one task.
Fix: One call of with_running_total now sums several columns and gives the totals of the group too. The records of a machine are cut by week, which needs no sort by range, and the best split comes from one partial aggregate.
Effect: at 1 GB of input CPU 712 -> 327 s, shuffle 2.70 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2116 -> 1160 s, shuffle 16.19 -> 5.93 GB, spill 0.16 -> 0.00 GB, read 4.83 -> 2.53 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 872 -> 236 MB; with hot keys, at 1 GB of input CPU 682 -> 448 s, shuffle 2.71 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.42 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -47,23 +47,36 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", partiti
     )
 
 
-def with_running_total(df: DataFrame, groups: list[str], order: list[Column], value: str, name: str, partitions: int | None = None) -> DataFrame:
+def with_running_total(
+    df: DataFrame, groups: list[str], order: list[Column], value: str | list[str], name: str | list[str],
+    partitions: int | None = None, part: Column | None = None,
+) -> DataFrame:
     """Add `name`, the sum of `value` over the rows of the same group that come before in
-    `order`, a total order within each group; `groups` are never NULL.
+    `order`, a total order within each group, and `<name>_all`, the sum over the whole group;
+    `groups` are never NULL. Lists of values and names are summed in one pass.
 
-    Rows are range-partitioned on group and order, so a group that holds most rows lies in
-    many tasks. Each sums its own part; the totals of the parts before it, one small row per
-    part and group, are added.
+    A group that holds most rows is cut into parts that lie in many tasks. Each sums its own
+    part; the totals of the parts before it, one small row per part and group, are added.
+    Parts are equal ranges of groups and order, which costs a sort of all rows by range. Where
+    `part`, never NULL, rises with `order` and takes a bounded number of rows of a group, such
+    as the week of an event, it cuts them without that.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *groups, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    inside = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = tagged.groupBy("_part", *groups).agg(F.sum(value).alias("_sum"))
-    starts = totals.select("_part", *groups, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    sums = {name: value} if isinstance(name, str) else dict(zip(name, value, strict=True))
+    if part is None:
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df, part = df.repartitionByRange(n, *groups, *order), F.spark_partition_id()
+    tagged = df.withColumn("_part", part).checkpoint()
+    inside = Window.partitionBy(*groups, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(*groups, "_part").agg(*[F.sum(v).alias(f"{n}_all") for n, v in sums.items()])
+    starts = totals.select(
+        *groups, "_part", *[F.coalesce(F.sum(f"{n}_all").over(earlier), F.lit(0)).alias(f"_start_{n}") for n in sums],
+        *[F.sum(f"{n}_all").over(whole).alias(f"{n}_all") for n in sums],
+    )
     return (
-        tagged.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .join(starts, ["_part", *groups])
-        .withColumn(name, F.col(name) + F.col("_start"))
-        .drop("_part", "_start")
+        tagged.withColumns({n: F.coalesce(F.sum(v).over(inside), F.lit(0)) for n, v in sums.items()})
+        .join(starts, [*groups, "_part"])
+        .withColumns({n: F.col(n) + F.col(f"_start_{n}") for n in sums})
+        .drop("_part", *[f"_start_{n}" for n in sums])
     )

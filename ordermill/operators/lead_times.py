@@ -49,18 +49,20 @@ def machine_slowdowns(t, least: int = MIN_RECORDS) -> DataFrame:
     records = t.operation_logs.where(F.col("equipment_id").isNotNull() & valid_interval())
     ratio = interval_micros() / F.lit(float(MICROS_PER_MINUTE)) / F.col("planned_minutes")
     records = records.join(plans, "route_step_id").select("equipment_id", "started_at", "id", ratio.alias("ratio"), F.lit(1).alias("one"))
-    machine, order = ["equipment_id"], [F.col("started_at"), F.col("id")]
-    sums = with_running_total(records, machine, order, "ratio", "sum_before")
-    sums = with_running_total(sums, machine, order, "one", "k")
-    whole = records.groupBy("equipment_id").agg(
-        F.count("ratio").alias("n"), F.sum("ratio").alias("sum"), F.stddev_pop("ratio").alias("spread"), (F.max("ratio") > F.min("ratio")).alias("varies")
+    # However many records there are, a machine makes only so many in a week.
+    sums = with_running_total(
+        records, ["equipment_id"], [F.col("started_at"), F.col("id")], ["ratio", "one"], ["sum", "k"], part=F.trunc("started_at", "week")
     )
-    k, n = F.col("k"), F.col("n")
-    before, after = F.col("sum_before") / k, (F.col("sum") - F.col("sum_before")) / (n - k)
-    splits = sums.join(whole.where("varies"), "equipment_id").where((k >= least) & (n - k >= least))
-    score = (after - before) / F.col("spread") * F.sqrt(k * (n - k) / n)
-    best = F.max(F.struct(score.alias("score"), (-k).alias("earliest"), "started_at", before.alias("before"), after.alias("after")))
-    return splits.groupBy("equipment_id").agg(best.alias("best")).where("best.score > 0").select(
-        "equipment_id", F.col("best.started_at").alias("changed_at"), F.col("best.before").alias("ratio_before"),
-        F.col("best.after").alias("ratio_after"), "best.score",
+    k, n = F.col("k"), F.col("k_all")
+    before, after = F.col("sum") / k, (F.col("sum_all") - F.col("sum")) / (n - k)
+    weight = F.sqrt(k * (n - k) / n)
+    # All splits of a machine are measured in the same deviation, so the best one is known without it.
+    split = F.struct(((after - before) * weight).alias("gain"), (-k).alias("earliest"), "started_at", before.alias("before"), after.alias("after"), weight.alias("weight"))
+    machines = sums.groupBy("equipment_id").agg(
+        F.max(F.when((k >= least) & (n - k >= least), split)).alias("best"),
+        F.stddev_pop("ratio").alias("spread"), (F.max("ratio") > F.min("ratio")).alias("varies"),
+    )
+    return machines.where("varies and best.gain > 0").select(
+        "equipment_id", F.col("best.started_at").alias("changed_at"), F.col("best.before").alias("ratio_before"), F.col("best.after").alias("ratio_after"),
+        ((F.col("best.after") - F.col("best.before")) / F.col("spread") * F.col("best.weight")).alias("score"),
     )

@@ -75,3 +75,18 @@ def test_slowdowns(spark):
     assert found.keys() == want.keys() == {1, 2, 5}
     for machine, row in want.items():
         assert found[machine][0] == row[0] and found[machine][1:] == pytest.approx(row[1:])
+
+
+def test_slowdown_of_repeated_and_incomplete_records(spark):
+    def record(place, minutes, machine=1, step=1):
+        begin = START + dt.timedelta(days=place)  # over several months
+        return place, step, machine, None, begin, None if minutes is None else begin + dt.timedelta(minutes=minutes), None, None
+
+    logs = 2 * [record(place, 10 if place < 40 else 20) for place in range(80)]
+    logs += [record(100, 99, machine=None), record(101, None), record(102, 99, step=None), record(103, 99, step=7), (104, 1, 1, None, None, None, None, None)]
+    steps = [(1, 1, 1, None, None, None, 10, None, None), (2, 1, 2, None, None, None, None, None, None)]
+    found = machine_slowdowns(shop(spark, route_steps=steps, operation_logs=logs))
+    assert [tuple(r) for r in found.collect()] == [(1, START + dt.timedelta(days=40), 1.0, 2.0, pytest.approx(2 * 40**0.5))]
+    # The records meet their steps once, before they are put in order.
+    assert "planned_minutes" not in found._jdf.queryExecution().toString()
+    assert machine_slowdowns(shop(spark, operation_logs=[])).collect() == []

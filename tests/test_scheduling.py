@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.functions.positions import with_running_total
 from ordermill.operators.scheduling import production_schedule
@@ -99,3 +100,16 @@ def test_running_total_of_a_large_group(spark):
         expected[i] = sums[g]
         sums[g] += v
     assert {r.i: r.total for r in got.collect()} == expected
+
+
+def test_running_totals_by_ranges_and_by_given_parts(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([1, 1, 1, 2]), i, rng.choice([None, 1, 5])) for i in range(900)]
+    df = spark.createDataFrame(rows, "g long, i long, v long").withColumn("one", F.lit(1)).repartition(5)
+    expected = []
+    for group in (1, 2):
+        values = [(i, v or 0) for g, i, v in rows if g == group]
+        expected += [(i, sum(v for _, v in values[:k]), k, sum(v for _, v in values), len(values)) for k, (i, _) in enumerate(values)]
+    for part in (None, F.expr("i div 70")):
+        got = with_running_total(df, ["g"], [F.col("i")], ["v", "one"], ["sum", "k"], part=part)
+        assert sorted(map(tuple, got.select("i", "sum", "k", "sum_all", "k_all").collect())) == sorted(expected)
