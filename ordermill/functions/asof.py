@@ -12,30 +12,32 @@ def as_of_join(
     """`rows` with a struct `name` of the columns of the change that held at time `at`: the
     one of the same `key` with the greatest `since` at or before it, NULL if there is none.
 
-    `changes` has one row per key and time. Both tables are put in one order of key and time
-    and cut into ranges, so a key that holds most rows or most changes lies in many tasks and
-    no row meets more than one change. A range that starts within a key takes over the last
-    change of the ranges before it: one small row for each such range.
+    `changes` has one row per key and time, and `since` the type of `at`. Both tables are put in
+    one order of key and time and cut into ranges, so a key that holds most rows or most changes
+    lies in many tasks and no row meets more than one change. A range that starts within a key
+    takes over the last change of the ranges before it: one small row for each range.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row, change = F.struct(*rows.columns), F.struct(*[c for c in changes.columns if c != key])
-    none = {"_row": F.lit(None).cast(rows.select(row).schema[0].dataType), "_change": F.lit(None).cast(changes.select(change).schema[0].dataType)}
+    change = F.struct(*[c for c in changes.columns if c != key])
     events = (
         changes.where(F.col(key).isNotNull() & F.col(since).isNotNull())
-        .select(F.col(key).alias("_key"), F.col(since).alias("_at"), F.lit(0).alias("_turn"), none["_row"].alias("_row"), change.alias("_change"))
-        .unionByName(rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_turn"), row.alias("_row"), none["_change"].alias("_change")))
-        .withColumn("_tie", F.xxhash64("_row"))  # also rows of one key and time can lie in several ranges
+        .select(key, F.col(since).alias(at), change.alias(name))
+        .unionByName(rows, allowMissingColumns=True)
     )
-    order = ["_at", "_turn", "_tie"]
-    tagged = events.repartitionByRange(n, "_key", *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    is_row = F.col(name).isNull()
+    order = [F.col(at), is_row]
+    others = F.xxhash64(*[c for c in rows.columns if c not in (key, at)])  # also rows of one key and time can lie in several ranges
+    tagged = events.repartitionByRange(n, key, *order, others).withColumn("_part", F.spark_partition_id()).checkpoint()
 
-    so_far = Window.partitionBy("_part", "_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ranges = tagged.groupBy("_part", "_key").agg(F.max_by("_change", F.when(F.col("_turn") == 0, F.col("_at"))).alias("_last"))
-    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ranges.select("_part", "_key", F.last("_last", ignorenulls=True).over(before).alias("_carried")).where("_carried is not null")
+    so_far = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = tagged.groupBy("_part").agg(F.max_by(F.struct(key, name), F.when(~is_row, F.struct(key, at))).alias("_last"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.select("_part", F.last("_last", ignorenulls=True).over(before).alias("_last")).select(
+        "_part", F.col("_last")[key].alias(key), F.col("_last")[name].alias("_carried")
+    )
     return (
-        tagged.withColumn("_change", F.last("_change", ignorenulls=True).over(so_far))
-        .where("_turn = 1")
-        .join(carried, ["_part", "_key"], "left")
-        .select("_row.*", F.coalesce("_change", "_carried").alias(name))
+        tagged.withColumn("_found", F.last(name, ignorenulls=True).over(so_far))
+        .where(is_row)
+        .join(carried, ["_part", key], "left")
+        .select(*rows.columns, F.coalesce("_found", "_carried").alias(name))
     )

@@ -57,3 +57,21 @@ def test_empty_tables(spark):
     assert log_order_status(shop(spark, operation_logs=[])).collect() == []
     got = log_order_status(shop(spark, order_status_history=[])).collect()
     assert len(got) == 3 and all(r.order_status is None and r.ambiguous is False for r in got)
+
+
+def test_missing_and_repeated_values_in_narrow_rows(spark):
+    rng = random.Random(12)
+    rows = 2 * [(i, rng.choice([None, 1, 1, 1, 2, 3]), rng.choice([None, rng.randrange(60)])) for i in range(400)]
+    held = {(k, since): f"{k} {since}" for k in (None, 1, 2, 4) for since in (None, *range(5, 60, 9))}
+    changes = spark.createDataFrame([(*at, value) for at, value in held.items()], "k long, since long, value string")
+    found = as_of_join(spark.createDataFrame(rows, "id long, k long, at long"), changes, "k", "at", "since", "latest", partitions=7)
+
+    def expected(k, at):
+        times = [s for key, s in held if None not in (k, at, s) and key == k and s <= at]
+        return (max(times), held[k, max(times)]) if times else None
+
+    got = [(r.id, r.k, r["at"], r.latest and tuple(r.latest)) for r in found.collect()]
+    assert sorted(got, key=repr) == sorted(((i, k, at, expected(k, at)) for i, k, at in rows), key=repr)
+    # What is put in order holds each key and time once.
+    leaf = found._jdf.queryExecution().optimizedPlan().collectLeaves().apply(0).output()
+    assert {leaf.apply(i).name() for i in range(leaf.size())} <= {"id", "k", "at", "latest", "_part"}
