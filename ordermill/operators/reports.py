@@ -5,6 +5,9 @@ Each report takes the table bundle (`ordermill.sources.tables.Tables`) and retur
 lazy, sorted DataFrame. Joins against the small fixed directories (workshops,
 operations, equipment, users, catalog) are left to Spark's size-checked broadcast
 choice; large tables are aggregated before they are joined wherever the result allows.
+Long reports are dealt out in ranges of their sort order before names are looked up, so the
+shuffle moves ids; the final `orderBy` then sorts in place, and shuffles again only where a
+directory has outgrown a broadcast.
 """
 
 from __future__ import annotations
@@ -47,40 +50,48 @@ def _existing_items(t) -> DataFrame:
 
 def order_contents(t) -> DataFrame:
     """Product, material, quantity and notes of every line of an existing order."""
-    items = _existing_items(t)
+    order = ["order_id", "id"]
+    items = _existing_items(t).repartitionByRange(*order)
     return (
         items.join(_names(t.catalog, "product"), "product_id")
         .join(_names(t.catalog, "material"), "material_id", "left")
-        .orderBy("order_id", "id")
+        .orderBy(*order)
         .select("order_id", "product", "material", "quantity", "notes")
     )
 
 
-def step_context(t) -> DataFrame:
+def step_lines(t) -> DataFrame:
+    """Route steps with their line and its order and product, all by id: the join of large
+    tables that the route reports share."""
+    items = _existing_items(t).select(F.col("id").alias("item_id"), "order_id", "product_id")
+    return t.route_steps.withColumnsRenamed({"id": "route_step_id", "order_item_id": "item_id"}).join(items, "item_id")
+
+
+def step_context(t, lines: DataFrame | None = None, order: list | None = None) -> DataFrame:
     """Route steps with their line, order, product and operation (all required) and
-    workshop (optional): the shared base of the route reports."""
-    items = _existing_items(t).select(
-        F.col("id").alias("order_item_id"), "order_id", "product_id"
-    )
+    workshop (optional): the shared base of the route reports.
+
+    `lines` may pass a ready `step_lines(t)`, or rows with its product, operation and workshop
+    ids. With `order`, the rows are dealt out in ranges of it as soon as the product is known."""
     ops = t.operations.select(
         F.col("id").alias("operation_id"), F.col("name").alias("operation"), "default_minutes"
     )
+    rows = (lines if lines is not None else step_lines(t)).join(_names(t.catalog, "product"), "product_id")
     return (
-        t.route_steps.withColumnRenamed("id", "route_step_id")
-        .join(items, "order_item_id")
-        .join(_names(t.catalog, "product"), "product_id")
+        (rows.repartitionByRange(*order) if order else rows)
         .join(ops, "operation_id")
         .join(_names(t.workshops, "workshop"), "workshop_id", "left")
-        .withColumnRenamed("order_item_id", "item_id")
     )
 
 
-def production_route(t, ctx: DataFrame | None = None) -> DataFrame:
+def production_route(t, lines: DataFrame | None = None) -> DataFrame:
     """Every step of every order line with its operation, workshop, status and plan.
-    `ctx` may pass a ready `step_context(t)` shared by several reports."""
+    `lines` may pass a ready `step_lines(t)` shared by several reports."""
+    order = ["order_id", "item_id", "step_no", "route_step_id"]
+    lines = (lines if lines is not None else step_lines(t)).repartitionByRange(*order)
     return (
-        (ctx if ctx is not None else step_context(t))
-        .orderBy("order_id", "item_id", "step_no", "route_step_id")
+        step_context(t, lines)
+        .orderBy(*order)
         .select(
             "order_id", "item_id", "product", "step_no", "operation", "workshop",
             F.col("status").alias("step_status"), "planned_minutes", "planned_start",
@@ -89,16 +100,19 @@ def production_route(t, ctx: DataFrame | None = None) -> DataFrame:
     )
 
 
-def operation_history(t, ctx: DataFrame | None = None) -> DataFrame:
+def operation_history(t, lines: DataFrame | None = None) -> DataFrame:
     """Every recorded attempt at a step: machine, operator, times and result."""
-    steps = (ctx if ctx is not None else step_context(t)).select("route_step_id", "order_id", "product", "step_no", "operation")
+    steps = (lines if lines is not None else step_lines(t)).select(
+        "route_step_id", "order_id", "step_no", "product_id", "operation_id", "workshop_id"
+    )
     equipment = t.equipment.select(F.col("id").alias("equipment_id"), F.col("name").alias("equipment"))
     users = t.users.select(F.col("id").alias("operator_id"), F.col("full_name").alias("operator"))
+    order = [F.col("order_id"), F.col("product").asc_nulls_last(), F.col("step_no"), F.col("id")]
     return (
-        t.operation_logs.join(steps, "route_step_id")
+        step_context(t, t.operation_logs.join(steps, "route_step_id"), order)
         .join(equipment, "equipment_id", "left")
         .join(users, "operator_id", "left")
-        .orderBy(F.col("order_id"), F.col("product").asc_nulls_last(), "step_no", "id")
+        .orderBy(*order)
         .select(
             "order_id", "product", "step_no", "operation", "equipment", "operator",
             "started_at", "finished_at", "status", "result_note",
@@ -106,10 +120,10 @@ def operation_history(t, ctx: DataFrame | None = None) -> DataFrame:
     )
 
 
-def open_steps(t, ctx: DataFrame | None = None) -> DataFrame:
+def open_steps(t, lines: DataFrame | None = None) -> DataFrame:
     """Every running or planned step of each order, running steps first."""
     return (
-        (ctx if ctx is not None else step_context(t))
+        step_context(t, lines)
         .where(F.col("status").isin("IN_PROGRESS", "PLANNED"))
         .orderBy(
             "order_id", F.col("product").asc_nulls_last(),
@@ -123,10 +137,12 @@ def status_history(t) -> DataFrame:
     """Status changes of existing orders with the author's full name."""
     orders = t.shop_orders.select(F.col("id").alias("order_id"))
     users = t.users.select(F.col("id").alias("changed_by"), F.col("full_name").alias("author"))
+    order = ["order_id", "changed_at"]
     return (
         t.order_status_history.join(orders, "order_id", "left_semi")
+        .repartitionByRange(*order)
         .join(users, "changed_by", "left")
-        .orderBy("order_id", "changed_at")
+        .orderBy(*order)
         .select("order_id", "status", "changed_at", F.col("author").alias("changed_by"), "comment")
     )
 
@@ -265,11 +281,11 @@ def top_products(t) -> DataFrame:
     )
 
 
-def overdue_steps(t, as_of, ctx: DataFrame | None = None) -> DataFrame:
+def overdue_steps(t, as_of, lines: DataFrame | None = None) -> DataFrame:
     """Unfinished steps planned to finish before `as_of`, with hours of delay."""
     now = ts_literal(as_of)
     return (
-        (ctx if ctx is not None else step_context(t))
+        step_context(t, lines)
         .where(
             F.col("planned_finish").isNotNull()
             & (F.col("planned_finish") < now)

@@ -21,17 +21,17 @@ REPORTS = (
 
 def report_frames(t, as_of, rate: int, summary_path: str) -> dict[str, DataFrame]:
     """The sixteen reports as DataFrames; the stored order summary is refreshed
-    first so `order_stats` reads the current version. The step join shared by four
-    route reports (steps, lines, orders, products, operations, workshops) is built
-    once and checkpointed, so its large joins run once for the whole bundle."""
+    first so `order_stats` reads the current version. The join of large tables shared by
+    four route reports (steps, lines, orders) is checkpointed, so it runs once for the
+    whole bundle; each report looks up the names of products, operations and workshops."""
     D.refresh_order_stats(t.shop_orders, summary_path)
-    ctx = R.step_context(t).checkpoint(eager=True)
+    lines = R.step_lines(t).checkpoint(eager=True)
     return {
         "order_list": R.order_list(t),
         "order_contents": R.order_contents(t),
-        "production_route": R.production_route(t, ctx),
-        "operation_history": R.operation_history(t, ctx),
-        "open_steps": R.open_steps(t, ctx),
+        "production_route": R.production_route(t, lines),
+        "operation_history": R.operation_history(t, lines),
+        "open_steps": R.open_steps(t, lines),
         "status_history": R.status_history(t),
         "overdue_orders": R.overdue_orders(t, as_of),
         "equipment_load": R.equipment_load(t),
@@ -39,7 +39,7 @@ def report_frames(t, as_of, rate: int, summary_path: str) -> dict[str, DataFrame
         "workshop_summary": R.workshop_summary(t),
         "top_products": R.top_products(t),
         "order_stats": D.order_stats(t.spark, summary_path),
-        "overdue_steps": R.overdue_steps(t, as_of, ctx),
+        "overdue_steps": R.overdue_steps(t, as_of, lines),
         "overdue_orders_by_priority": R.overdue_orders_by_priority(t, as_of),
         "wip_cost_by_order": R.wip_cost_by_order(t, rate),
         "wip_cost_by_workshop": R.wip_cost_by_workshop(t, rate),

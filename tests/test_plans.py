@@ -48,3 +48,10 @@ def test_jobs_run_on_odd_rows(spark, data_dir, name):
     """Odd rows raise no error, and a second run gives the same rows."""
     first, second = (Counter(map(str, getattr(jobs, name)(spark, f"{data_dir}/odd").collect())) for _ in range(2))
     assert first == second
+
+
+@pytest.mark.parametrize("name, lookups", [("production_route", 3), ("operation_history", 4), ("status_history", 1), ("order_contents", 2)])
+def test_names_are_looked_up_after_rows_are_dealt_out(spark, data_dir, name, lookups):
+    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.1")._jdf.queryExecution().executedPlan().toString()
+    above, *below = plan.split("rangepartitioning")
+    assert above.count("BroadcastHashJoin") == lookups and len(below) == 1

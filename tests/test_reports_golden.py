@@ -1,9 +1,14 @@
 """The production reports on the hand-made shop, rows in order."""
 
+import itertools
+
+import pytest
+from pyspark.sql import functions as F
+
 from ordermill.operators import dashboard as D
 from ordermill.operators import reports as R
 
-from tests.shop_fixture import AS_OF, d, shop, ts
+from tests.shop_fixture import AS_OF, ROWS, d, shop, ts
 
 
 def ids(df, col="id"):
@@ -99,3 +104,34 @@ def test_empty_tables_give_no_report_rows(spark):
     t = shop(spark, shop_orders=[], order_items=[], route_steps=[], operation_logs=[])
     for df in (R.order_list(t), R.production_route(t), R.wip_cost_by_order(t), R.overdue_steps(t, AS_OF)):
         assert df.count() == 0
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_route_reports_with_repeated_and_missing_directory_rows(spark, broadcast):
+    """A repeated id gives one row per name; the order holds whether names are broadcast or not."""
+    rows = {
+        "catalog": [(1, "product", "Shaft"), (1, "product", "Axle"), (2, "product", None)],
+        "operations": [(1, "Turn", 30), (2, "Mill", 5), (2, "Cut", 5)], "workshops": [(1, "Hall"), (1, "Yard")],
+        "equipment": [(1, "Lathe", 1), (1, "Drill", 1)], "users": [],
+        "order_items": [(i, 1 + i % 4, 1 + i % 3, None, 1, None) for i in range(20)],
+        "route_steps": [(i, i % 22, i % 5, 1 + i % 3, (None, 1, 9)[i % 3], "DONE", i, None, None) for i in range(90)],
+        "operation_logs": [(i, i % 95, (None, 1, 9)[i % 3], 1, None, None, "DONE", str(i)) for i in range(150)],
+    }
+    names = lambda table, key, at=-1: [r[at] for r in rows[table] if r[0] == key]
+    orders = {r[0] for r in ROWS["shop_orders"]}
+    route, history = [], []
+    for step, line, number, operation, workshop, status, minutes, *_ in rows["route_steps"]:
+        for order, product in [r[1:3] for r in rows["order_items"] if r[0] == line and r[1] in orders]:
+            for found in itertools.product(names("catalog", product), names("operations", operation, 1), names("workshops", workshop) or [None]):
+                route.append((order, line, found[0], number, *found[1:], status, minutes, None, None))
+                for log, of, machine, *_, note in rows["operation_logs"]:
+                    if of == step:
+                        history += [(order, found[0], number, found[1], m, None, None, None, "DONE", note) for m in names("equipment", machine, 1) or [None]]
+    t = shop(spark, **rows)
+    if broadcast:
+        t = t.override(**{name: F.broadcast(getattr(t, name)) for name in ("catalog", "operations", "workshops", "equipment", "users")})
+    got_route, got_history = ([tuple(r) for r in report(t).collect()] for report in (R.production_route, R.operation_history))
+    assert sorted(got_route, key=repr) == sorted(route, key=repr) and sorted(got_history, key=repr) == sorted(history, key=repr)
+    assert [(r[0], r[1], r[3]) for r in got_route] == sorted((r[0], r[1], r[3]) for r in route)
+    place = lambda r: (r[0], r[1] is None, r[1] or "", r[2], int(r[-1]))
+    assert [place(r) for r in got_history] == sorted(map(place, history))
